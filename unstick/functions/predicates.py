@@ -33,6 +33,11 @@ def in_case(case: str | None) -> Column:
     return F.col("comentario") == F.lit(case or None)
 
 
+def has_key(entity_id: int | None, origin: str | None) -> Column:
+    """The registration has this id and origin. A missing id or origin matches nothing."""
+    return (F.col("entity_id") == F.lit(entity_id)) & (F.col("sistema_origem") == F.lit(origin))
+
+
 def is_valid_change() -> Column:
     """The feed message is an upsert or a delete, and says for whom and when. Never null."""
     known_type = F.expr(f"change_type IN ('{codes.UPSERT}', '{codes.DELETE}')")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from unstick import defaults
 from unstick.functions.times import seconds_between, timestamp
-from unstick.models.training import FEATURES, REQUEST_COLUMNS, saved_model, with_features
+from unstick.models.training import FEATURES, REQUEST_COLUMNS, saved_model, with_features, with_prediction
 from unstick.operators.answers import with_later_answers
 from unstick.sources.runs import RunStore
 from unstick.sources.schemas import ANSWERS, TRACKING, Table
@@ -48,11 +48,9 @@ def predict_answer_delay(
         requests = with_features(materialize(waits))
         training = requests.where(F.col("first_answered_at") < timestamp(train_before))
         regression = LinearRegression(weightCol="weight", regParam=1e-3, tol=1e-5, solver="l-bfgs")
-        return (
-            saved_model(run, regression, _totals(training))
-            .transform(requests.where(F.col("request_date") >= timestamp(train_before)))
-            .withColumn("predicted_seconds", F.expr("round(expm1(greatest(prediction, 0)), 3)"))
-        )
+        model = saved_model(run, regression, _totals(training))
+        seconds = F.expr("round(expm1(greatest(prediction, 0)), 3) AS predicted_seconds")
+        return with_prediction(requests.where(F.col("request_date") >= timestamp(train_before)), model, seconds)
 
     run.save("scores", lambda: {SCORES: score()})
     run.save("quality", lambda: {QUALITY: quality(run.read(SCORES))})

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from unstick import defaults
 from unstick.functions.predicates import filled, is_unanswered
 from unstick.functions.times import timestamp
-from unstick.models.training import FEATURES, REQUEST_COLUMNS, saved_model, with_features
+from unstick.models.training import FEATURES, REQUEST_COLUMNS, saved_model, with_features, with_prediction
 from unstick.operators.joins import lookup
-from unstick.operators.ordered import before, with_running
+from unstick.operators.ordered import before, with_running_in_slices
 from unstick.sources.runs import RunStore
 from unstick.sources.schemas import TRACKING, Table
 from unstick.sources.tables import Source, open_tables
@@ -47,15 +46,15 @@ def predict_no_answer(
     """
     tracking = open_tables(spark, source, check=[TRACKING]).read(TRACKING)
     requests = with_features(tracking.select(*REQUEST_COLUMNS, is_unanswered().alias("unanswered")))
-    sent = F.col("request_date")
-    training = requests.where(sent < timestamp(train_before))
-    scored = requests.where((sent >= timestamp(train_before)) & (sent < timestamp(score_before)))
+    is_training = F.col("request_date") < timestamp(train_before)
 
     run = RunStore(spark, out_dir).run(run_id)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5, family="binomial")
-    model = saved_model(run, regression, _totals(training))
-    run.save("number_effects", lambda: {NUMBER_EFFECTS: _number_effects(_with_log_odds(training, model))})
-    run.save("scores", lambda: {SCORES: _with_risk(_with_log_odds(scored, model), run.read(NUMBER_EFFECTS))})
+    model = saved_model(run, regression, _totals(requests.where(is_training)))
+    log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
+    rated = with_prediction(requests.where(F.col("request_date") < timestamp(score_before)), model, log_odds)
+    run.save("number_effects", lambda: {NUMBER_EFFECTS: _number_effects(rated.where(is_training))})
+    run.save("scores", lambda: {SCORES: _with_risk(rated.where(~is_training), run.read(NUMBER_EFFECTS))})
     run.save("quality", lambda: {QUALITY: quality(run.read(SCORES))})
     return run.publish().read(SCORES)
 
@@ -65,7 +64,7 @@ def quality(scores: DataFrame) -> DataFrame:
     levels = scores.groupBy("risk").agg(
         F.count_if("unanswered").alias("failed"), F.expr("count_if(NOT unanswered) AS answered")
     )
-    ranked = with_running(levels, [], ["risk"], answered_below=before(F.sum, "answered"))
+    ranked = with_running_in_slices(levels, [], ["risk"], answered_below=before(F.sum, "answered"))
     return ranked.selectExpr(
         "coalesce(sum(failed + answered), 0) AS scored_rows",
         "coalesce(sum(failed), 0) AS unanswered",
@@ -83,11 +82,6 @@ def _totals(training: DataFrame) -> DataFrame:
     return counts.unionByName(prior, allowMissingColumns=True)
 
 
-def _with_log_odds(requests: DataFrame, model: PipelineModel) -> DataFrame:
-    log_odds = vector_to_array(F.col("rawPrediction"))[1]
-    return model.transform(requests).select(*REQUEST_COLUMNS, "unanswered", log_odds.alias("log_odds"))
-
-
 def _number_effects(training: DataFrame) -> DataFrame:
     """How much more often each number failed than expected: one Newton step on a random intercept.
 

@@ -6,13 +6,15 @@ import uuid
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unstick.functions import codes
 from unstick.functions.text import is_placeholder, is_well_formed
+from unstick.operators.joins import lookup
 from unstick.sources.runs import Run
 from unstick.sources.schemas import STATUS_COLUMNS, TRACKING
+from unstick.sources.workspace import materialize
 
 # What is known about a request at the moment that it is sent.
 REQUEST_COLUMNS = {name: kind for name, kind in TRACKING.columns.items() if name not in STATUS_COLUMNS}
@@ -64,3 +66,12 @@ def saved_model(run: Run, estimator: Estimator, totals: DataFrame) -> PipelineMo
         return name
 
     return PipelineModel.load(f"{run.store.folder.path}/{run.remember('model', fit_and_save)}")
+
+
+def with_prediction(requests: DataFrame, model: PipelineModel, prediction: Column) -> DataFrame:
+    """Add `prediction`, an expression over the model's output columns.
+
+    The model runs once per combination of features, because it is slow per row and the combinations are few.
+    """
+    combinations = model.transform(requests.select(*FEATURES).distinct()).select(*FEATURES, prediction)
+    return lookup(requests, materialize(combinations), FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from unstick.functions.predicates import filled
 from unstick.operators.joins import lookup
-from unstick.operators.ordered import after, with_running
+from unstick.operators.ordered import after, count_copies, with_running
 from unstick.sources.schemas import STATUS_COLUMNS
 
 
@@ -50,18 +50,14 @@ def with_later_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """
     sends = requests.selectExpr("*", "request_date AS moment", "false AS is_answer")
     replies = answers.selectExpr("request_id", "answered_at AS moment", "true AS is_answer")
-    timeline = (
-        sends.unionByName(replies, allowMissingColumns=True)
-        .where(filled("request_id", "moment"))
-        .groupBy(*sends.columns)
-        .count()
-    )
+    timeline = sends.unionByName(replies, allowMissingColumns=True).where(filled("request_id", "moment"))
     tie_breakers = [column for column in requests.columns if column not in ("request_id", "request_date")]
     scanned = with_running(
         timeline,
         ["request_id"],
         ["moment", "is_answer", *tie_breakers],
+        collapse=count_copies,
         first_answered_at=after(F.min, F.expr("if(is_answer, moment, NULL)")),
-        answers=after(F.sum, F.expr("if(is_answer, count, NULL)")),
+        answers=after(F.sum, F.expr("if(is_answer, copies, NULL)")),
     )
-    return scanned.where("NOT is_answer").drop("moment", "is_answer", "count")
+    return scanned.where("NOT is_answer").drop("moment", "is_answer", "copies")

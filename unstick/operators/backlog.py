@@ -88,13 +88,18 @@ def _pending_establishments(tables: Tables, policy: RetryPolicy, deduplicate: bo
     )
 
 
+def candidates(matches: DataFrame) -> DataFrame:
+    """The matches that a sweep may resend, each with the request that it would cite."""
+    return matches.where("sendable").drop("gate_pairs", "sendable")
+
+
 def resend_queue(matches: DataFrame) -> DataFrame:
     """The resends that are due, without a cap.
 
     Resending an id stamps all its rows, so an id that matches several tax numbers goes out only under the
     one with the oldest request. All its rows under that number do.
     """
-    sendable = matches.where("sendable").drop("gate_pairs", "sendable")
+    sendable = candidates(matches)
     first_numbers = (
         sendable.groupBy("branch", "entity_id")
         .agg(F.expr("min(struct(request_date, third_party_number)) AS first"))

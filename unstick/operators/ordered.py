@@ -1,8 +1,8 @@
-"""Order-dependent results (running totals, neighbours, positions) without one task per key.
+"""Order-dependent results (running totals, neighbours, positions) without one task per hot key.
 
-A window partitioned by tax number hands the placeholder number's whole history to a single task. Here the
-rows are cut into slices of equal size by range instead, so a hot key spans many slices. Each slice is
-scanned alone, and one summary row per slice carries the result across the cuts.
+A window partitioned by tax number hands the placeholder number's whole history to a single task. Here only
+the ordinary keys get such a window. The rows of hot keys are cut into slices of equal size by range, each
+slice is scanned alone, and one summary row per slice carries the result across the cuts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ TOP_K_LIMIT = 10_000
 # Copies of one row that a single task makes at a time.
 _COPIES_PER_CHUNK = 10_000
 
+# Hot keys are spotted in a sample of this share of the rows, and must occur in it at least this often.
+_SAMPLE_SHARE = 0.01
+_MIN_SIGHTINGS = 5
+
 _MERGE = {
     F.min: F.least,
     F.max: F.greatest,
@@ -53,14 +57,49 @@ def after(aggregate: Callable[[Column | str], Column], value: Column | str) -> R
     return Running(aggregate, value, F.desc)
 
 
-def with_running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    **columns: Running,
+) -> DataFrame:
     """Add running aggregates per `key`, along the ascending SQL expressions in `order`.
 
-    No two rows may be equal in key and order, so collapse copies first. Nulls in the key group like values,
-    and an empty key makes the whole table one sequence.
+    No two rows may be equal in key and order. If some are, pass the aggregation that merges them as
+    `collapse`; it then shares the window's shuffle. Nulls in the key group like values. `rows` is read up to
+    three times, so it should be little more than a scan.
     """
+
+    def in_one_window(ordinary: DataFrame) -> DataFrame:
+        values = {name: running.over(running.value, key, order) for name, running in columns.items()}
+        return collapse(ordinary.repartition(*key)).withColumns(values)
+
+    is_hot = _hot_key_test(rows, key)
+    if is_hot is None:
+        return in_one_window(rows)
+    hot = with_running_in_slices(collapse(rows.where(is_hot)), key, order, **columns)
+    return in_one_window(rows.where(~is_hot)).unionByName(hot)
+
+
+def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition for the keys that would overfill a shuffle partition, or None if there are none.
+
+    There cannot be more of them than partitions. The sample only chooses between two exact methods.
+    """
+    key_hash = f"xxhash64({', '.join(key)})"
+    sightings = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
+    fair_share = sightings.selectExpr(f"sum(count) / {_shuffle_partitions(rows)}").scalar()
+    hot = sightings.where((F.col("count") > fair_share) & (F.col("count") >= _MIN_SIGHTINGS)).collect()
+    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})") if hot else None
+
+
+def with_running_in_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """`with_running` for a table of a few large keys. An empty key makes the whole table one sequence."""
     if not key:
-        return with_running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
+        return with_running_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
     ranged = rows.repartitionByRange(*key, *map(F.expr, order))
     # Range bounds are sampled anew on every evaluation, so the slices are fixed before they are read twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -103,9 +142,8 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
         "*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_CHUNK}L)) AS _chunk"
     )
     # The partition count is explicit because adaptive execution would merge the small chunk rows again.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(partitions, *chunks.columns)
+        chunks.repartition(_shuffle_partitions(rows), *chunks.columns)
         .selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {_COPIES_PER_CHUNK}, copies) - 1)) AS copy")
         .drop("_chunk", "copies")
     )
@@ -116,14 +154,19 @@ def with_rows_before(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
     Rows that tie in key and order must be copies of each other.
     """
-    counted = with_running(count_copies(rows), key, order, rows_before=before(F.sum, "copies"))
+    counted = with_running_in_slices(count_copies(rows), key, order, rows_before=before(F.sum, "copies"))
     return counted.fillna({"rows_before": 0})
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows in `order`, however large `count` is. Rows that tie must be copies."""
     if count <= TOP_K_LIMIT:
-        return rows.orderBy(*map(F.expr, order)).limit(count)
+        # The result is one partition anyway. Saying so stops a later write from turning this into a full sort.
+        return rows.orderBy(*map(F.expr, order)).limit(count).coalesce(1)
     counted = with_rows_before(rows, [], order)
     fitting = counted.withColumn("copies", F.expr(f"CAST(least(copies, {count} - rows_before) AS BIGINT)"))
     return repeat_rows(fitting).select(*rows.columns)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

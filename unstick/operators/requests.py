@@ -7,7 +7,7 @@ shuffles, so the placeholder number costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unstick.functions import codes
@@ -56,35 +56,31 @@ def waiting_requests(tracking: DataFrame, policy: RetryPolicy) -> DataFrame:
     `unanswered_rows` counts those requests, as the backlog gate does. `open_rows` counts the ones whose
     sender the sweeps cover, and `request_id`, the highest among these, is the one to resend.
     """
-    unanswered, covered = is_unanswered(), policy.covers("subsystem_source")
-    per_type = []
-    for number_type in codes.TYPE_CODES:
-        waiting = unanswered & (F.col("third_party_type") == number_type)
-        is_open = waiting & covered
-        per_type.append(
-            F.struct(
-                F.lit(number_type).alias("third_party_type"),
-                F.count_if(waiting).alias("unanswered_rows"),
-                F.count_if(is_open).alias("open_rows"),
-                F.max(F.when(is_open, F.col("request_id"))).alias("request_id"),
-            )
-        )
-    return (
+    number_type = F.col("third_party_type")
+    waiting_type = F.when(is_unanswered() & number_type.isin(*codes.TYPE_CODES), number_type)
+    covered = policy.covers("subsystem_source")
+    instants = (
         recent(tracking, policy)
-        .groupBy(*NUMBER_AND_DATE)
-        .agg(F.array(*per_type).alias("types"))
-        .groupBy("third_party_number")
-        .agg(F.max("request_date").alias("request_date"), F.max_by("types", "request_date").alias("types"))
-        .selectExpr(*NUMBER_AND_DATE, "inline(types)")
-        .where("unanswered_rows > 0")
+        .groupBy(*NUMBER_AND_DATE, waiting_type.alias("third_party_type"))
+        .agg(
+            F.count("*").alias("unanswered_rows"),
+            F.count_if(covered).alias("open_rows"),
+            F.max(F.when(covered, F.col("request_id"))).alias("request_id"),
+        )
     )
+    return at_newest_date(instants).where(filled("third_party_type"))
+
+
+def at_newest_date(instants: DataFrame) -> DataFrame:
+    """As `newest_rows`, in one shuffle, for a table that has only a few rows per number and date.
+
+    Spark applies the rank limit before the shuffle as well, so each task passes on just its own newest
+    rows of a number, however many dates the number has.
+    """
+    newest_first = Window.partitionBy("third_party_number").orderBy(F.desc("request_date"))
+    return instants.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def only_open(waiting: DataFrame) -> DataFrame:
     """The waiting requests that a sweep may resend."""
     return waiting.where("open_rows > 0")
-
-
-def attempts(tracking: DataFrame) -> DataFrame:
-    """One row per number and instant, `answered` if any request sent then was."""
-    return dated(tracking).groupBy(*NUMBER_AND_DATE).agg(F.bool_or(is_answered()).alias("answered"))

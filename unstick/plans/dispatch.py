@@ -12,6 +12,7 @@ from unstick import defaults
 from unstick.functions import codes
 from unstick.functions.branches import BRANCHES, payload_fields
 from unstick.functions.policy import RetryPolicy
+from unstick.functions.predicates import has_key
 from unstick.functions.routing import picks_job
 from unstick.operators import replay
 from unstick.operators.backlog import gates, match_backlog, shut_gate_log
@@ -73,24 +74,33 @@ class Call:
         return COMMANDS.conform(command)
 
 
-def dispatch(tables: Tables, commands: DataFrame | Call, run: Run, all_routes: bool = False) -> Run:
-    """Run the commands, and publish their outbox rows, rejects and log lines together as `run`.
+def command_outputs(tables: Tables, commands: DataFrame | Call, all_routes: bool = False) -> Outputs:
+    """What the commands put in each outbox, and their rejects.
 
     A command without a route is rejected and does not stop the others. An unknown option does nothing.
     """
+    worklist, pending = tables.read(WORKLIST), tables.pending()
     if isinstance(commands, Call):
+        # The arguments of a single call are constants, with which the scans can skip most of their files.
+        worklist = tables.listed(commands.case)
+        if not commands.case:
+            pending = pending.where(has_key(commands.entity_id, commands.origin))
         commands = commands.as_commands(tables.spark)
     commands = COMMANDS.empty_as_null(commands)
-    worklist = tables.read(WORKLIST)
-    messages, contracts, bureau = (commands.where(picks_job(job)) for job in ("messages", "contracts", "bureau"))
-    requests = replay.command_requests(bureau, tables.pending(), worklist)
-    outputs = {
-        MESSAGE_OUTBOX: replay.route_messages(replay.command_keys(messages, worklist)),
-        CONTRACT_OUTBOX: replay.route_contracts(replay.command_keys(contracts, worklist), all_routes),
+    message_keys = replay.command_keys(commands.where(picks_job("messages")), worklist)
+    contract_keys = replay.command_keys(commands.where(picks_job("contracts")), worklist)
+    requests = replay.command_requests(commands.where(picks_job("bureau")), pending, worklist)
+    return {
+        MESSAGE_OUTBOX: replay.route_messages(message_keys),
+        CONTRACT_OUTBOX: replay.route_contracts(contract_keys, all_routes),
         BUREAU_OUTBOX: requests.withColumns(payload_fields()),
         REJECTS: replay.route_rejects(commands, worklist, all_routes),
     }
-    return publish_with_log(run, outputs)
+
+
+def dispatch(tables: Tables, commands: DataFrame | Call, run: Run, all_routes: bool = False) -> Run:
+    """Run the commands, and publish their outbox rows, rejects and log lines together as `run`."""
+    return publish_with_log(run, command_outputs(tables, commands, all_routes))
 
 
 def publish_with_log(run: Run, outputs: Outputs) -> Run:

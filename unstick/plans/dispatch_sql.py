@@ -60,11 +60,19 @@ SELECT NULL, unnest(['sweep_customer_cnpj', 'sweep_customer_cpf', 'sweep_establi
 WHERE {_CAP_ROWS} <> 1
 """
 
+
+def log_message(branch: str) -> str:
+    return f"""concat(
+        CASE {branch} WHEN 'customer_cpf' THEN 'R_CURSOR_C_CPF'
+                      WHEN 'customer_cnpj' THEN 'R_CURSOR_C_CNPJ'
+                      ELSE 'R_CURSOR_ESTAB' END,
+        '.REQUEST: ', request_id
+    )"""
+
+
 RUN_LOG = f"""
 SELECT command_id, if(chamado IS NULL, 'bureau_by_key', 'bureau_by_case') AS job, 'request' AS kind,
-       concat(CASE route WHEN 'customer_cpf' THEN 'R_CURSOR_C_CPF'
-                         WHEN 'customer_cnpj' THEN 'R_CURSOR_C_CNPJ'
-                         ELSE 'R_CURSOR_ESTAB' END, '.REQUEST: ', request_id) AS message
+       {log_message("route")} AS message
 FROM ({DISPATCH_COMMANDS}) JOIN {COMMANDS} USING (command_id) WHERE outbox = 'bureau'
 UNION ALL
 SELECT NULL, 'sweep_' || branch, 'gate', '0' FROM ({BACKLOG_GATES}) WHERE backlog_count = 0 AND {_CAP_ROWS} = 1

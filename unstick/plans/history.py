@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +11,26 @@ from pyspark.sql import functions as F
 from unstick import defaults
 from unstick.functions.predicates import is_unanswered
 from unstick.operators.answers import merge_answers, unmatched_answers
-from unstick.plans.sweeps import Sweep, run_sweeps
-from unstick.sources.history import HistoryStore
+from unstick.plans.sweeps import Sweep, SweepOptions, run_sweeps
+from unstick.sources.history import HISTORY, HistoryStore
 from unstick.sources.runs import RunStore
 from unstick.sources.schemas import ANSWERS, QUARANTINED_ANSWERS, TRACKING
 from unstick.sources.tables import Source, open_tables
 
-# The load that copies the input history into a new store. Later jobs on the same store find it done.
-FIRST_LOAD = "history-first-load"
-
 
 def merge_bureau_answers(
     spark: SparkSession, source: Source, *, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Publish the history with the delivered answers merged in, so that sweeps stop resending them.
 
-    Answers that match no request go to quarantine.
+    The result is stored by day, because the join scatters the dates that a sweep prunes by. Answers that
+    match no request go to quarantine.
     """
     tables = open_tables(spark, source, check=[TRACKING, ANSWERS])
     tracking, answers = tables.read(TRACKING), tables.read(ANSWERS)
-    outputs = {
-        TRACKING: merge_answers(tracking, answers),
-        QUARANTINED_ANSWERS: unmatched_answers(tracking, answers),
-    }
-    return RunStore(spark, out_dir).publish(run_id, outputs).read(TRACKING)
+    quarantine = {QUARANTINED_ANSWERS: unmatched_answers(tracking, answers)}
+    run = HistoryStore(RunStore(spark, out_dir)).replace_all(run_id, merge_answers(tracking, answers), quarantine)
+    return run.read(HISTORY).drop("request_day")
 
 
 def enter_resends(history: HistoryStore, sweep: Sweep) -> None:
@@ -44,14 +41,14 @@ def enter_resends(history: HistoryStore, sweep: Sweep) -> None:
     history.append(f"history-of-{sweep.run.run_id}", rows)
 
 
-def record_resends(spark: SparkSession, source: Source, **options) -> DataFrame:
+def record_resends(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Run the day's sweeps, enter their requests in the stored history, and return that history.
 
-    Takes the options of `run_sweeps`. With the id of a published run, it only enters that run.
+    With the id of a published run, it only enters that run.
     """
     sweep = run_sweeps(spark, source, **options)
     history = HistoryStore(sweep.run.store)
-    history.append(FIRST_LOAD, sweep.tables.read(TRACKING))
+    history.start_from(sweep.tables.read(TRACKING))
     enter_resends(history, sweep)
     return history.read().drop("request_day")
 
@@ -70,7 +67,7 @@ def store_tracking_by_day(
     """
     tracking = open_tables(spark, source, check=[TRACKING]).read(TRACKING)
     history = HistoryStore(RunStore(spark, out_dir))
-    history.append(FIRST_LOAD, tracking)
+    history.start_from(tracking)
     history.replace_days(run_id, tracking, [reload_day])
     return (
         history.read()

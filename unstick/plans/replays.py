@@ -6,6 +6,8 @@ Each job publishes one run in `out_dir` and returns that run's outbox. Calling i
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from unstick.functions.branches import payload_fields
 from unstick.functions.routing import is_by_key, picks_job
 from unstick.operators import replay
 from unstick.plans.dispatch import Call, publish_with_log
-from unstick.sources.runs import Run, RunStore
+from unstick.sources.runs import Run, RunOptions, RunStore
 from unstick.sources.schemas import (
     BUREAU_OUTBOX,
     BUREAU_PAYLOAD,
@@ -98,7 +100,7 @@ def contracts_by_key(
     return RunStore(spark, out_dir).publish(run_id, outputs).read(CONTRACT_OUTBOX).drop("case_tag")
 
 
-def contracts_by_key_all_routes(spark: SparkSession, source: Source, **options) -> DataFrame:
+def contracts_by_key_all_routes(spark: SparkSession, source: Source, **options: Unpack[RunOptions]) -> DataFrame:
     """`contracts_by_key` with all three handlers open to single keys."""
     return contracts_by_key(spark, source, all_routes=True, **options)
 

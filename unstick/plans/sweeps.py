@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property, partial, reduce
+from threading import Lock
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from unstick.operators.joins import lookup
 from unstick.operators.ordered import first_rows
 from unstick.operators.requests import waiting_requests
 from unstick.operators.stamps import apply_stamps, sent_ids, stamped_ids
-from unstick.sources.runs import Outputs, Run, RunStore
+from unstick.sources.runs import Outputs, Run, RunOptions, RunStore
 from unstick.sources.schemas import (
     BUREAU_OUTBOX,
     BUREAU_PAYLOAD,
@@ -44,7 +46,7 @@ from unstick.sources.schemas import (
     Table,
 )
 from unstick.sources.tables import Source, Tables, one_row, open_tables
-from unstick.sources.workspace import materialize
+from unstick.sources.workspace import materialize, side_by_side
 
 # The bureau outbox of a drain, which readers of the plain outbox see as well.
 BUREAU_OUTBOX_BY_RUN = Table(
@@ -54,6 +56,14 @@ BUREAU_OUTBOX_BY_RUN = Table(
 _SHORT_REQUEST = ("branch", "entity_id", "org_id", "third_party_number", "request_id")
 
 
+class SweepOptions(RunOptions, total=False):
+    """The keyword arguments of `run_sweeps`, which the jobs built on it pass on."""
+
+    policy: RetryPolicy
+    deduplicate_establishments: bool
+    max_sends: int | None
+
+
 @dataclass
 class Sweep:
     """The sweeps of some branches, in order, as one run that can be restarted at any point.
@@ -78,6 +88,8 @@ class Sweep:
         clock = self.run.remember("clock", self.policy.now.isoformat)
         self.policy = self.policy.at(datetime.fromisoformat(clock))
         self._staged = [table for table in STAGED if any(branch.staged is table for branch in self.branches)]
+        self._matching = Lock()
+        self._matched: DataFrame | None = None
 
     def save_requests(self) -> Sweep:
         """Decide and save what each branch sends. Readers see nothing of it until `finish`."""
@@ -85,8 +97,7 @@ class Sweep:
             setting = one_row(self.tables.spark, **self._cap)
             self.run.save("rejects", lambda: {REJECTS: cap_rejects(setting, self.branches)})
         else:
-            for branch in self.branches:
-                self.run.save(branch.name, partial(self._sweep, branch))
+            side_by_side(self.tables.spark, [partial(self._sweep_table, staged) for staged in self._staged])
         return self
 
     def finish(self) -> Sweep:
@@ -117,17 +128,23 @@ class Sweep:
         cap = cap_setting(self.tables.read(WORKLIST)).first()
         return {"max_sends": int(cap.max_sends), "error_code": cap.error_code, "cap_rows": cap.cap_rows}
 
-    @cached_property
     def _matches(self) -> DataFrame:
         """The only pass over the large tables before stamping, shared by all the branches."""
-        return materialize(
-            match_backlog(self.tables, self.policy, self.branches, self.deduplicate_establishments, self.waiting)
-        )
-
-    def _sweep(self, branch: Branch) -> Outputs:
-        matches = self._matches.where(F.col("branch") == branch.name)
-        earlier = self.branches[: self.branches.index(branch)]
-        if any(other.staged is branch.staged for other in earlier):
+        with self._matching:
+            if self._matched is None:
+                options = (self.branches, self.deduplicate_establishments, self.waiting)
+                self._matched = materialize(match_backlog(self.tables, self.policy, *options))
+        return self._matched
+
+    def _sweep_table(self, staged: StagedTable) -> None:
+        """The sweeps of one table run in order. They have no effect on those of the other."""
+        branches = [branch for branch in self.branches if branch.staged is staged]
+        for branch in branches:
+            self.run.save(branch.name, partial(self._sweep, branch, is_first=branch is branches[0]))
+
+    def _sweep(self, branch: Branch, is_first: bool) -> Outputs:
+        matches = self._matches().where(F.col("branch") == branch.name)
+        if not is_first:
             # No survivor rule reads the stamp, so an earlier sweep's stamps do nothing but remove its ids.
             just_sent = sent_ids(self.run.read(BUREAU_OUTBOX), branch.staged)
             matches = lookup(matches, just_sent, ["entity_id"], "anti")
@@ -171,22 +188,22 @@ def run_sweeps(
     out_dir: str | None = None,
     run_id: str | None = None,
 ) -> Sweep:
-    """Sweep the branches as one published run. The jobs below take the same keyword options."""
+    """Sweep the branches as one published run."""
     run = RunStore(spark, out_dir).run(run_id)
     return Sweep(open_tables(spark, source), run, policy, branches, deduplicate_establishments, max_sends).finish()
 
 
-def sweep_customer_cnpj(spark: SparkSession, source: Source, **options) -> DataFrame:
+def sweep_customer_cnpj(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Resend the unanswered requests of pending company customers, and return the requests."""
     return run_sweeps(spark, source, [CUSTOMER_CNPJ], **options).requests()
 
 
-def sweep_customer_cpf(spark: SparkSession, source: Source, **options) -> DataFrame:
+def sweep_customer_cpf(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Resend the unanswered requests of pending person customers, and return the requests."""
     return run_sweeps(spark, source, [CUSTOMER_CPF], **options).requests()
 
 
-def sweep_establishment(spark: SparkSession, source: Source, **options) -> DataFrame:
+def sweep_establishment(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Resend the unanswered requests of pending establishments, once for every id of a tax number.
 
     The gate counts only each number's highest id, so it can be shut although other ids are due.
@@ -194,22 +211,22 @@ def sweep_establishment(spark: SparkSession, source: Source, **options) -> DataF
     return run_sweeps(spark, source, [ESTABLISHMENT], **options).requests()
 
 
-def sweep_establishment_deduplicated(spark: SparkSession, source: Source, **options) -> DataFrame:
+def sweep_establishment_deduplicated(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """`sweep_establishment`, resending only for the highest pending id of each tax number."""
-    return sweep_establishment(spark, source, deduplicate_establishments=True, **options)
+    return sweep_establishment(spark, source, **{**options, "deduplicate_establishments": True})
 
 
-def daily_sweep_run(spark: SparkSession, source: Source, **options) -> DataFrame:
+def daily_sweep_run(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Run the day's three sweeps, each with the full cap. An id sent as a company is not sent as a person."""
     return run_sweeps(spark, source, BRANCHES, **options).requests()
 
 
-def stamp_customers(spark: SparkSession, source: Source, **options) -> DataFrame:
+def stamp_customers(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Run both customer sweeps, and return the stamped customer snapshot."""
     return run_sweeps(spark, source, CUSTOMER_BRANCHES, **options).snapshot(CUSTOMERS)
 
 
-def stamp_establishments(spark: SparkSession, source: Source, **options) -> DataFrame:
+def stamp_establishments(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Run the establishment sweep, and return the stamped establishment snapshot."""
     return run_sweeps(spark, source, [ESTABLISHMENT], **options).snapshot(ESTABLISHMENTS)
 

@@ -14,7 +14,7 @@ from unstick.functions.predicates import filled, is_answered, is_unanswered
 from unstick.functions.times import day, each_day, hour_start
 from unstick.operators.joins import lookup
 from unstick.operators.ordered import after, with_running
-from unstick.operators.requests import attempts
+from unstick.operators.requests import NUMBER_AND_DATE, dated
 from unstick.sources.schemas import ANSWERS, TRACKING
 from unstick.sources.tables import Source, one_row, open_tables
 from unstick.sources.workspace import materialize
@@ -88,11 +88,18 @@ def daily_outstanding_requests(
 
 
 def _unanswered_runs(tracking: DataFrame) -> DataFrame:
-    """Each number's attempts, cut after every answered one: `failures` in a row, then `resolved_date`."""
+    """Each number's attempts, cut after every answered one: `failures` in a row, then `resolved_date`.
+
+    An attempt is all of a number's requests of one instant, and is answered if any of them was.
+    """
     answered_date = F.expr("if(answered, request_date, NULL)")
     failed_date = F.expr("if(answered, NULL, request_date)")
     scanned = with_running(
-        attempts(tracking), ["third_party_number"], ["request_date"], next_answer=after(F.min, answered_date)
+        dated(tracking).select(*NUMBER_AND_DATE, is_answered().alias("answered")),
+        ["third_party_number"],
+        ["request_date"],
+        collapse=lambda rows: rows.groupBy(*NUMBER_AND_DATE).agg(F.bool_or("answered").alias("answered")),
+        next_answer=after(F.min, answered_date),
     )
     return scanned.groupBy(
         "third_party_number", F.coalesce(answered_date, "next_answer").alias("resolved_date")

@@ -80,23 +80,22 @@ def reconcile_tax_numbers(
 def request_id_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Pending registrations whose noted request id, which a replay would cite, is not their number's newest."""
     tables = open_tables(spark, source)
-    noted = (
-        tables.pending()
-        .where(filled("entity_id", "cnpj"))
-        .select("entity_type", "entity_id", "cnpj", "request_id")
-        .distinct()
-    )
+    tracking = tables.read(TRACKING).withColumnRenamed("third_party_number", "cnpj")
+    pending = tables.pending().where(filled("entity_id", "cnpj"))
+    noted = pending.select("entity_type", "entity_id", "cnpj", "request_id").distinct()
     sends = materialize(
-        tables.read(TRACKING)
-        .groupBy(F.col("third_party_number").alias("cnpj"), "request_id")
+        lookup(tracking, pending.select("request_id").distinct(), ["request_id"], "semi")
+        .groupBy("cnpj", "request_id")
         .agg(F.max("request_date").alias("sent_at"))
     )
     known_ids = sends.selectExpr("request_id", "true AS id_known").distinct()
     newest = (
-        sends.where(filled("sent_at")).groupBy("cnpj").agg(F.max(F.struct("sent_at", "request_id")).alias("newest"))
+        tracking.where(filled("request_date"))
+        .groupBy("cnpj")
+        .agg(F.max(F.struct("request_date", "request_id")).alias("newest"))
     )
     rows = lookup(noted, sends.withColumn("pair_known", F.lit(True)), ["cnpj", "request_id"])
-    rows = lookup(rows, newest, ["cnpj"]).where("(sent_at = newest.sent_at) IS NOT TRUE")
+    rows = lookup(rows, newest, ["cnpj"]).where("(sent_at = newest.request_date) IS NOT TRUE")
     return lookup(rows, known_ids, ["request_id"]).selectExpr(
         *noted.columns,
         "CASE WHEN request_id IS NULL THEN 'missing' WHEN id_known IS NULL THEN 'unknown'"
@@ -119,15 +118,11 @@ def requests_around_update(spark: SparkSession, source: Source) -> DataFrame:
     requests = dated(tables.read(TRACKING)).selectExpr(
         "third_party_number AS cnpj", "request_date AS moment", "true AS is_request", "request_id"
     )
-    timeline = (
-        changes.unionByName(requests, allowMissingColumns=True)
-        .groupBy(*changes.columns)
-        .agg(F.max("request_id").alias("request_id"))
-    )
     scanned = with_running(
-        timeline,
+        changes.unionByName(requests, allowMissingColumns=True),
         ["cnpj"],
         ["moment", "is_request", "entity_id"],
+        collapse=lambda rows: rows.groupBy(*changes.columns).agg(F.max("request_id").alias("request_id")),
         previous_request_date=before(F.max, F.expr("if(is_request, moment, NULL)")),
         next_request=after(F.min, F.expr("if(is_request, struct(moment, request_id), NULL)")),
     )
@@ -151,12 +146,11 @@ def pending_spells(spark: SparkSession, source: Source) -> DataFrame:
         .read(FEED)
         .where(is_valid_change())
         .select(*REGISTRATION_KEY, *CHANGE_ORDER, is_pending_change().alias("is_pending"))
-        .distinct()
     )
     change = F.struct(*CHANGE_ORDER)
     ending = after(F.min, F.when(~F.col("is_pending"), change))
     return (
-        with_running(changes, REGISTRATION_KEY, CHANGE_ORDER, ending=ending)
+        with_running(changes, REGISTRATION_KEY, CHANGE_ORDER, collapse=lambda rows: rows.distinct(), ending=ending)
         .where("is_pending")
         .groupBy(*REGISTRATION_KEY, "ending")
         .agg(F.min(change).alias("opening"), F.count("*").alias("changes"))

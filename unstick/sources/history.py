@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unstick.functions import times
-from unstick.sources.runs import Part, RunStore
-from unstick.sources.schemas import TRACKING, Table
+from unstick.sources.runs import Outputs, Part, Run, RunStore
+from unstick.sources.schemas import STAGED, TRACKING, WORKLIST, Table
+from unstick.sources.tables import Tables
 
 HISTORY = Table("request_history", {**TRACKING.columns, "request_day": "date"}, ("request_day",))
 
@@ -20,40 +21,69 @@ _UNDATED = "request_day=__HIVE_DEFAULT_PARTITION__"
 
 
 class HistoryStore:
-    """A history made of published loads. A load adds rows, or takes over some days from the earlier loads.
+    """A history made of published loads. A load adds rows, or takes over days from the earlier loads.
 
-    Replaced files stay where they are, so a sweep that is reading a day is never disturbed.
+    Replaced files stay where they are, so a sweep that is reading a day is never disturbed. A load under a
+    run id that is already published does nothing.
     """
 
     def __init__(self, store: RunStore):
         self._store = store
 
-    def append(self, load_id: str | None, tracking: DataFrame) -> None:
-        """Add rows without rewriting any. A load id that was used before adds nothing."""
-        self._load(load_id, tracking, replaces=[])
+    @property
+    def is_empty(self) -> bool:
+        return not any(run.parts(HISTORY) for run in self._store.runs())
 
-    def replace_days(self, load_id: str | None, tracking: DataFrame, days: Sequence[date]) -> None:
+    def start_from(self, tracking: DataFrame) -> None:
+        """Store `tracking`, unless a history is stored already."""
+        if self.is_empty:
+            self.replace_all("history-first-load", tracking)
+
+    def append(self, run_id: str | None, tracking: DataFrame) -> Run:
+        """Add rows without rewriting any."""
+        return self._load(run_id, tracking, {"all": False, "days": []})
+
+    def replace_days(self, run_id: str | None, tracking: DataFrame, days: Sequence[date]) -> Run:
         """Make the given days hold exactly their rows of `tracking`, leaving all other days alone."""
-        self._load(load_id, tracking.where(F.to_date("request_date").isin(*map(times.day, days))), days)
+        # The range is what lets the scan skip files; the list then picks the days within it.
+        day = F.to_date("request_date")
+        wanted = day.between(times.day(min(days)), times.day(max(days))) & day.isin(*map(times.day, days))
+        return self._load(run_id, tracking.where(wanted), {"all": False, "days": list(map(_folder, days))})
+
+    def replace_all(self, run_id: str | None, tracking: DataFrame, alongside: Outputs | None = None) -> Run:
+        """Make `tracking` the whole history, publishing the tables in `alongside` with it."""
+        return self._load(run_id, tracking, {"all": True, "days": []}, alongside)
 
     def read(self, since: date | None = None) -> DataFrame:
         """The whole history with its `request_day`, or only the folders of the days from `since` on."""
         parts_by_day: dict[str, list[Part]] = defaultdict(list)
         for run in self._store.runs():
             for part in run.parts(HISTORY):
-                for day in run.remember("replaced_days", list):
+                replaces = run.recall("replaces")
+                for day in list(parts_by_day) if replaces["all"] else replaces["days"]:
                     parts_by_day.pop(day, None)
                 for day in self._store.folder.children(part["path"]):
                     parts_by_day[day].append({**part, "path": f"{part['path']}/{day}"})
         wanted = [day for day in parts_by_day if since is None or (day != _UNDATED and day >= _folder(since))]
         return self._store.read_parts(HISTORY, [part for day in wanted for part in parts_by_day[day]])
 
-    def _load(self, load_id: str | None, tracking: DataFrame, replaces: Sequence[date]) -> None:
+    def _load(self, run_id: str | None, tracking: DataFrame, replaces: dict, alongside: Outputs | None = None) -> Run:
         # Rebalancing merges a day's late rows into few files, and still splits a heavy day over many tasks.
         rows = tracking.withColumn("request_day", F.to_date("request_date")).hint("rebalance", "request_day")
-        run = self._store.run(load_id)
-        run.remember("replaced_days", lambda: [_folder(day) for day in replaces])
-        run.save("rows", lambda: {HISTORY: rows}).publish()
+        run = self._store.run(run_id)
+        run.remember("replaces", lambda: replaces)
+        return run.save("rows", lambda: {HISTORY: rows, **(alongside or {})}).publish()
+
+
+def with_published_updates(tables: Tables, store: RunStore) -> Tables:
+    """The inputs, each replaced by its newest version in the store where a job has published one.
+
+    No job changes its input, so this is how tomorrow's sweep gets to see today's stamps and resends.
+    """
+    versions = {table.name: store.latest(table) for table in (*STAGED, WORKLIST)}
+    history = HistoryStore(store)
+    versions[TRACKING.name] = None if history.is_empty else history.read()
+    return tables.replacing(**{name: rows for name, rows in versions.items() if rows is not None})
 
 
 def _folder(day: date) -> str:

@@ -31,6 +31,13 @@ Outputs = Mapping[Table, DataFrame]
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
+class RunOptions(TypedDict, total=False):
+    """Where a job publishes, and under which id. Repeating a published id adds nothing."""
+
+    out_dir: str | None
+    run_id: str | None
+
+
 class Part(TypedDict):
     """One written folder of a table; `path` is relative to the output folder."""
 
@@ -119,9 +126,14 @@ class Run:
 
     def remember(self, name: str, compute: Callable[[], Any]) -> Any:
         """A JSON value that is computed on the first attempt and stays the same on every restart."""
-        path = f"progress/{self.run_id}/{name}.json"
-        value = self.store.folder.read(path)
-        return self.store.folder.write_once(path, compute()) if value is None else value
+        value = self.recall(name)
+        if value is None:
+            value = self.store.folder.write_once(f"progress/{self.run_id}/{name}.json", compute())
+        return value
+
+    def recall(self, name: str) -> Any | None:
+        """What `remember` holds under a name, if anything."""
+        return self.store.folder.read(f"progress/{self.run_id}/{name}.json")
 
     def save(self, step: str, build: Callable[[], Outputs]) -> Run:
         """Write the tables of a step, unless an earlier attempt did or the run is already published."""
@@ -137,7 +149,7 @@ class Run:
         return self
 
     def parts(self, table: Table) -> list[Part]:
-        steps = self._manifest["steps"] if self.published else self._steps
+        steps = self._manifest["steps"] if self.published else self._steps.copy()
         return [part for parts in steps.values() for part in parts if part["table"] == table.name]
 
     def read(self, table: Table) -> DataFrame:

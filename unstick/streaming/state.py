@@ -14,7 +14,7 @@ from unstick import defaults
 from unstick.functions.policy import RetryPolicy
 from unstick.functions.predicates import is_pending_change
 from unstick.operators.feed import CHANGE_ORDER, current_changes
-from unstick.operators.requests import NUMBER_AND_DATE, dated
+from unstick.operators.requests import NUMBER_AND_DATE, at_newest_date, dated
 from unstick.sources.runs import RunStore
 from unstick.sources.schemas import FEED, REGISTRATION_KEY, TRACKING, Table
 from unstick.sources.tables import Source, open_tables
@@ -63,17 +63,12 @@ class RequestState:
 
     @staticmethod
     def _keep_newest(summaries: DataFrame) -> DataFrame:
-        return (
-            summaries.groupBy(*NUMBER_AND_DATE)
-            .agg(
-                F.sum("tied_rows").alias("tied_rows"),
-                F.bool_or("resendable").alias("resendable"),
-                F.max("request_id").alias("request_id"),
-            )
-            .groupBy("third_party_number")
-            .agg(F.max(F.struct("request_date", "tied_rows", "resendable", "request_id")).alias("newest"))
-            .select("third_party_number", "newest.*")
+        instants = summaries.groupBy(*NUMBER_AND_DATE).agg(
+            F.sum("tied_rows").alias("tied_rows"),
+            F.bool_or("resendable").alias("resendable"),
+            F.max("request_id").alias("request_id"),
         )
+        return at_newest_date(instants)
 
 
 def stream_request_state(
