@@ -18,10 +18,8 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # The tables are tiny, so the time goes into compiling and into opening shuffle files.
-            "spark.sql.artifact.isolation.enabled": "false",
+            # The tables are tiny, so one shuffle file per task is cheaper than one per partition.
             "spark.shuffle.sort.bypassMergeThreshold": "1",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -17,7 +17,9 @@ def test_every_job_is_offered(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-@pytest.mark.parametrize("line", ["daily_sweep_run in", "bureau_by_case in --out-dir out", "forecast_unanswered_requests in"])
+@pytest.mark.parametrize(
+    "line", ["daily_sweep_run in", "bureau_by_case in --out-dir out", "forecast_unanswered_requests in"]
+)
 def test_example_defaults_do_not_apply(line):
     with pytest.raises(SystemExit):
         build_parser().parse_args(line.split())

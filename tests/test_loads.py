@@ -8,7 +8,7 @@ from tests.support import CLOCK, answer, at, bag, cap, change, customer, establi
 from unstick import RetryPolicy, RunStore, Tables
 from unstick.plans import intake
 from unstick.plans.history import enter_resends, merge_bureau_answers, record_resends
-from unstick.plans.sweeps import Sweep
+from unstick.plans.sweep_run import Sweep
 from unstick.sources.history import HistoryStore, with_published_updates
 from unstick.sources.schemas import QUARANTINED_ANSWERS, TRACKING, WORKLIST
 
@@ -27,7 +27,8 @@ def test_uploads_are_loaded_or_quarantined_and_never_taken_twice(spark, given, o
 
     store = RunStore(spark, out_dir)
     assert taken.count() == len(lines)
-    assert rows(store.read(intake.UPLOADED_WORKLIST)) == [(None, None, None, Decimal("-2.5")), (7, " TEP", "CASE-1", None)]
+    loaded = rows(store.read(intake.UPLOADED_WORKLIST))
+    assert loaded == [(None, None, None, Decimal("-2.5")), (7, " TEP", "CASE-1", None)]
     reasons = ["bad_fields", "bad_id", "bad_id", "bad_cap"]
     expected = [(place, "list.csv", texts[place], reason) for place, reason in enumerate(reasons, start=4)]
     assert rows(store.read(intake.QUARANTINED_LINES)) == expected
@@ -80,10 +81,10 @@ def test_the_feed_keeps_stamps_and_applying_it_again_changes_nothing(spark, give
 
 
 def test_a_recovery_case_lists_only_lost_unlisted_keys_and_only_once(spark, given, out_dir):
-    stale = {"last_update_date": at("01-01 00:00")}
+    stale, missed = {"last_update_date": at("01-01 00:00")}, {"program_update_date": at("01-29 09:00")}
     folder = given(
         staged_customers=[customer(entity_id=entity_id, **stale) for entity_id in (1, 2, 3)],
-        staged_establishments=[establishment(entity_id=2), establishment(entity_id=4, program_update_date=at("01-29 09:00"))],
+        staged_establishments=[establishment(entity_id=2), establishment(entity_id=4, **missed)],
         worklist=[listing(3), listing(1, case=None), cap(5)],
     )
     added = intake.build_recovery_case(spark, folder, case="CASE-9", out_dir=out_dir)
@@ -98,7 +99,7 @@ def test_one_day_of_the_history_is_replaced_and_a_look_back_opens_only_its_days(
         return Tables(spark, given(request_tracking=requests)).read(TRACKING)
 
     history = HistoryStore(RunStore(spark, out_dir))
-    dates = {"undated": None, "old": "01-02 10:00", "kept": "01-24 00:00", "gone": "01-29 10:00", "stale": "01-30 10:00"}
+    dates = {"undated": None, "old": "01-02", "kept": "01-24", "gone": "01-29 10:00", "stale": "01-30 10:00"}
     history.start_from(tracking(*(request(name, date=text) for name, text in dates.items())))
     files = set(Path(out_dir).rglob("*.parquet"))
     reloaded = tracking(request("late", date="01-30 23:59:59"), request("ignored", date="01-24 10:00"))

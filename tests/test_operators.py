@@ -44,7 +44,8 @@ def test_running_aggregates_carry_across_the_slices_of_hot_keys(spark):
     draw = random.Random(0)
     keys = [1] * 2500 + [None] * 2500 + [draw.randrange(2, 300) for _ in range(1000)]
     # Values are rare, so that some slices have none and the carry has to skip them.
-    records = [(key, step, draw.randrange(100) if step % 900 == 7 or step > 5500 else None) for step, key in enumerate(keys)]
+    values = {step: draw.randrange(100) for step in [*range(7, 5500, 900), *range(5501, 6000)]}
+    records = [(key, step, values.get(step)) for step, key in enumerate(keys)]
     table = frame(spark, records * 2, "key", "step", "value")
     scanned = with_running(
         table,

@@ -28,11 +28,17 @@ def test_a_run_is_published_whole_or_not_at_all(spark, out_dir):
     assert store.runs() == [] and store.read(LEFT).isEmpty()
 
     store.publish("1", {LEFT: good, RIGHT: good})
-    store.publish("1", {LEFT: spark.range(100)})
+    store.publish("1", {LEFT: spark.range(100), RIGHT: failing})
     assert rows(store.read(LEFT)) == [(0,), (1,), (2,)]
     assert rows(store.read(RIGHT)) == [(0, "007"), (1, "007"), (2, "007")]
 
 
+def test_a_run_id_cannot_be_reused_for_other_work(spark, out_dir):
+    RunStore(spark, out_dir).publish("today", {LEFT: spark.range(1)})
+    with pytest.raises(ValueError, match="already used for other work"):
+        RunStore(spark, out_dir).publish("today", {RIGHT: spark.range(1)})
+
+
 def test_runs_add_up_and_the_latest_is_the_last_published(spark, out_dir):
     store = RunStore(spark, out_dir)
     store.publish("z", {LEFT: spark.range(1), RIGHT: spark.range(0)})
@@ -49,7 +55,7 @@ def test_of_two_racing_attempts_the_first_to_finish_stands(spark, out_dir):
         RunStore(spark, out_dir).publish("race", {LEFT: spark.range(1)})
         return {LEFT: spark.range(7, 8)}
 
-    slow = RunStore(spark, out_dir).run("race").save("outputs", overtaken).publish()
+    slow = RunStore(spark, out_dir).run("race").save(LEFT.name, overtaken).publish()
     assert rows(slow.read(LEFT)) == rows(RunStore(spark, out_dir).read(LEFT)) == [(0,)]
     assert not list(Path(out_dir).rglob("*draft*"))
 

@@ -11,10 +11,10 @@ from unstick.sources.runs import Run
 from unstick.sources.schemas import ANSWERS, FEED, QUARANTINED_ANSWERS, TRACKING, WORKLIST
 from unstick.sources.workspace import side_by_side
 from unstick.streaming import live_table
-from unstick.streaming.monitors import AnswerTimeouts, RequestBursts
+from unstick.streaming.monitors import AnswerTimeouts, RequestBursts, stream_answer_timeouts, stream_request_bursts
 from unstick.streaming.outboxes import start_answer_ingest, stream_route_contracts
 from unstick.streaming.runner import read_inbox
-from unstick.streaming.state import PendingCustomers
+from unstick.streaming.state import PendingCustomers, stream_pending_customers, stream_request_state
 
 
 @pytest.fixture
@@ -45,7 +45,7 @@ def test_every_stream_survives_stops_before_and_after_publishing(spark, odd_dir,
         return run
 
     monkeypatch.setattr(Run, "publish", publish_or_stop)
-    monkeypatch.setattr(live_table, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(live_table, "FOLD_EVERY", 2)
 
     def stop_twice_and_finish(job):
         out_dir = tmp_path / job.__name__
@@ -58,6 +58,18 @@ def test_every_stream_survives_stops_before_and_after_publishing(spark, odd_dir,
     side_by_side(spark, [lambda job=job: stop_twice_and_finish(job) for job in jobs_of("Streams").values()])
 
 
+def test_many_small_batches_are_folded_without_changing_the_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(live_table, "FOLD_EVERY", 2)
+
+    def compare(job):
+        result = job(spark, odd_dir, batches=7)
+        assert_matches_sql(result, sql_of(job), odd_dir)
+        assert len({Path(path).parent for path in result.inputFiles()}) == 3
+
+    jobs = [stream_request_state, stream_pending_customers, stream_request_bursts, stream_answer_timeouts]
+    side_by_side(spark, [lambda job=job: compare(job) for job in jobs])
+
+
 def test_a_late_row_joins_two_bursts(spark, arrive, out_dir):
     bursts = RequestBursts(RunStore(spark, out_dir))
     times = ("01-29 10:00", "01-29 11:00", "01-29 11:00", "01-29 11:30", "01-29 12:00:00.000001")
@@ -82,7 +94,7 @@ def test_an_answer_counts_whether_it_arrives_before_its_request_or_long_after(sp
 
 
 def test_an_older_change_does_not_undo_a_delete(spark, arrive, out_dir, monkeypatch):
-    monkeypatch.setattr(live_table, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(live_table, "FOLD_EVERY", 2)
     pending = PendingCustomers(RunStore(spark, out_dir))
     steps = [(change(1, "01-28 10:00"), [(1,)]), (change(2, "01-30 10:00", "D"), []), (change(3, "01-29 10:00"), [])]
     for message, expected in steps:

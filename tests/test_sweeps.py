@@ -10,8 +10,9 @@ from unstick import RetryPolicy, RunStore, Tables
 from unstick.functions.branches import BRANCHES, CUSTOMER_BRANCHES, CUSTOMER_CNPJ, ESTABLISHMENT
 from unstick.operators import ordered
 from unstick.operators.stamps import apply_stamps, stamped_ids
-from unstick.plans import sweeps
-from unstick.plans.sweeps import Sweep, run_sweeps
+from unstick.plans import sweep_run, sweeps
+from unstick.plans.sweep_run import OvertakenError, Sweep
+from unstick.plans.sweeps import run_sweeps
 from unstick.reports.queues import sweep_cap
 from unstick.sources.history import with_published_updates
 from unstick.sources.schemas import BUREAU_OUTBOX, CUSTOMERS, ESTABLISHMENTS, REJECTS, RUN_LOG, STAMPED_IDS
@@ -241,14 +242,23 @@ def test_a_restart_finishes_what_the_first_attempt_decided(spark, given, backlog
     assert stamps == [(10, CLOCK), (11, None), (12, CLOCK), (12, CLOCK)]
 
 
+def test_a_stopped_run_cannot_finish_after_another_sent_its_requests(spark, backlog, out_dir):
+    store = RunStore(spark, out_dir)
+    Sweep(Tables(spark, backlog), store.run("stopped"), POLICY, [ESTABLISHMENT]).save_requests()
+    sweeps.sweep_establishment(spark, backlog, out_dir=out_dir, run_id="replacement")
+    with pytest.raises(OvertakenError, match="replacement"):
+        sweeps.sweep_establishment(spark, backlog, out_dir=out_dir, run_id="stopped")
+    assert store.read(BUREAU_OUTBOX).count() == 1
+
+
 def test_a_stop_between_two_sweeps_does_not_repeat_the_first(spark, backlog, out_dir, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(sweeps, "sent_ids", lambda *_: 1 / 0)
+        broken.setattr(sweep_run, "sent_ids", lambda *_: 1 / 0)
         run_sweeps(spark, backlog, CUSTOMER_BRANCHES, out_dir=out_dir, run_id="day")
 
     sweep = run_sweeps(spark, backlog, CUSTOMER_BRANCHES, out_dir=out_dir, run_id="day")
     assert rows(sweep.requests(), "branch", "entity_id") == FIRST_DAY[:2]
-    assert len(list(Path(out_dir).glob("data/bureau/*/attempt=*"))) == 1
+    assert len(list(Path(out_dir).glob("data/bureau/*/attempt=*/branch=customer_cnpj"))) == 1
 
 
 def test_consecutive_days_resume_at_the_first_unfinished_one(spark, backlog, out_dir):

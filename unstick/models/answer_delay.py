@@ -53,7 +53,7 @@ def predict_answer_delay(
         return with_prediction(requests.where(F.col("request_date") >= timestamp(train_before)), model, seconds)
 
     run.save("scores", lambda: {SCORES: score()})
-    run.save("quality", lambda: {QUALITY: quality(run.read(SCORES))})
+    run.write({QUALITY: quality(run.read(SCORES))})
     return run.publish().read(SCORES)
 
 

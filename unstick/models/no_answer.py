@@ -53,8 +53,8 @@ def predict_no_answer(
     model = saved_model(run, regression, _totals(requests.where(is_training)))
     log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
     rated = with_prediction(requests.where(F.col("request_date") < timestamp(score_before)), model, log_odds)
-    run.save("number_effects", lambda: {NUMBER_EFFECTS: _number_effects(rated.where(is_training))})
-    run.save("scores", lambda: {SCORES: _with_risk(rated.where(~is_training), run.read(NUMBER_EFFECTS))})
+    run.write({NUMBER_EFFECTS: _number_effects(rated.where(is_training))})
+    run.write({SCORES: _with_risk(rated.where(~is_training), run.read(NUMBER_EFFECTS))})
     run.save("quality", lambda: {QUALITY: quality(run.read(SCORES))})
     return run.publish().read(SCORES)
 

@@ -14,7 +14,7 @@ from unstick.functions.predicates import is_pending
 from unstick.operators.joins import lookup
 from unstick.operators.requests import waiting_requests
 from unstick.operators.survivors import surviving_customers, with_establishment_survivors
-from unstick.sources.schemas import CUSTOMERS, ESTABLISHMENTS, TRACKING
+from unstick.sources.schemas import CUSTOMERS, ESTABLISHMENTS
 from unstick.sources.tables import Tables
 
 # Oldest request first. The remaining terms only make the choice under a cap repeatable.
@@ -37,7 +37,7 @@ def match_backlog(
     Pass `waiting` to reuse a `waiting_requests` summary whose look-back contains the policy's.
     """
     if waiting is None:
-        waiting = waiting_requests(tables.read(TRACKING), policy)
+        waiting = waiting_requests(tables.lookback(policy), policy)
     else:
         waiting = waiting.where(policy.in_lookback("request_date"))
     staged = {branch.staged for branch in branches}

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unstick.operators.joins import lookup
+from unstick.operators.sketches import SMALLEST_SHARE, frequent_values
 from unstick.sources.workspace import materialize
 
-# Up to this many rows, "first n" is a top-k, whose last step merges n rows per partition in one task.
-TOP_K_LIMIT = 10_000
+# A top-k ends in one task that merges k rows from every partition. It is used only up to this many in all.
+TOP_K_LIMIT = 200_000
 
 # Copies of one row that a single task makes at a time.
 _COPIES_PER_CHUNK = 10_000
@@ -85,13 +86,13 @@ def with_running(
 def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition for the keys that would overfill a shuffle partition, or None if there are none.
 
-    There cannot be more of them than partitions. The sample only chooses between two exact methods.
+    They number at most twice the partitions. The sample only chooses between two exact methods.
     """
     key_hash = f"xxhash64({', '.join(key)})"
-    sightings = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
-    fair_share = sightings.selectExpr(f"sum(count) / {_shuffle_partitions(rows)}").scalar()
-    hot = sightings.where((F.col("count") > fair_share) & (F.col("count") >= _MIN_SIGHTINGS)).collect()
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})") if hot else None
+    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
+    frequent = frequent_values(sample, "key_hash", max(1 / _shuffle_partitions(rows), SMALLEST_SHARE))
+    hot = frequent.where(F.col("estimate") >= _MIN_SIGHTINGS).collect()
+    return F.expr(f"{key_hash} IN ({', '.join(f'{row.value}L' for row in hot)})") if hot else None
 
 
 def with_running_in_slices(
@@ -160,7 +161,7 @@ def with_rows_before(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows in `order`, however large `count` is. Rows that tie must be copies."""
-    if count <= TOP_K_LIMIT:
+    if count * _shuffle_partitions(rows) <= TOP_K_LIMIT:
         # The result is one partition anyway. Saying so stops a later write from turning this into a full sort.
         return rows.orderBy(*map(F.expr, order)).limit(count).coalesce(1)
     counted = with_rows_before(rows, [], order)

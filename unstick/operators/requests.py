@@ -23,15 +23,6 @@ def dated(tracking: DataFrame) -> DataFrame:
     return tracking.where(filled(*NUMBER_AND_DATE))
 
 
-def recent(tracking: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """The dated rows inside the look-back.
-
-    A lower bound on the date cannot change a maximum that passes it, so this may come before "newest",
-    where it lets the scan skip the rest of the history.
-    """
-    return dated(tracking).where(policy.in_lookback("request_date"))
-
-
 def newest_rows(tracking: DataFrame) -> DataFrame:
     """Every row at its number's newest date, ties and copies included."""
     rows = dated(tracking)
@@ -60,7 +51,8 @@ def waiting_requests(tracking: DataFrame, policy: RetryPolicy) -> DataFrame:
     waiting_type = F.when(is_unanswered() & number_type.isin(*codes.TYPE_CODES), number_type)
     covered = policy.covers("subsystem_source")
     instants = (
-        recent(tracking, policy)
+        dated(tracking)
+        .where(policy.in_lookback("request_date"))
         .groupBy(*NUMBER_AND_DATE, waiting_type.alias("third_party_type"))
         .agg(
             F.count("*").alias("unanswered_rows"),

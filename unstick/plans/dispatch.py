@@ -105,8 +105,8 @@ def dispatch(tables: Tables, commands: DataFrame | Call, run: Run, all_routes: b
 
 def publish_with_log(run: Run, outputs: Outputs) -> Run:
     """Publish the outputs together with one log line per bureau request, made from the written outbox."""
-    run.save("outboxes", lambda: outputs)
-    return run.save("log", lambda: {RUN_LOG: replay.request_log(run.read(BUREAU_OUTBOX))}).publish()
+    run.write(outputs)
+    return run.write({RUN_LOG: replay.request_log(run.read(BUREAU_OUTBOX))}).publish()
 
 
 def all_outboxes(published: Run | RunStore) -> DataFrame:

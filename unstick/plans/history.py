@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from unstick import defaults
 from unstick.functions.predicates import is_unanswered
 from unstick.operators.answers import merge_answers, unmatched_answers
-from unstick.plans.sweeps import Sweep, SweepOptions, run_sweeps
+from unstick.plans.sweep_run import Sweep
+from unstick.plans.sweeps import SweepOptions, run_sweeps
 from unstick.sources.history import HISTORY, HistoryStore
 from unstick.sources.runs import RunStore
 from unstick.sources.schemas import ANSWERS, QUARANTINED_ANSWERS, TRACKING

@@ -65,13 +65,13 @@ def load_worklist_uploads(
     uploads = open_tables(spark, source, check=[UPLOADS]).stored(UPLOADS)
     store = RunStore(spark, out_dir)
     new_lines = uploads.join(store.read(PARSED_LINES), "line_id", "anti")
-    run = store.run(run_id).save("parse", lambda: {PARSED_LINES: parse_upload_lines(new_lines)})
+    run = store.run(run_id).write({PARSED_LINES: parse_upload_lines(new_lines)})
     parsed = run.read(PARSED_LINES).withColumnRenamed("outcome", "reason")
     outputs = {
         UPLOADED_WORKLIST: parsed.where("reason = 'loaded'"),
         QUARANTINED_LINES: parsed.where("reason NOT IN ('loaded', 'skipped')"),
     }
-    run.save("sort", lambda: outputs).publish()
+    run.write(outputs).publish()
     return store.read(PARSED_LINES).select("line_id", "outcome", *WORKLIST.columns)
 
 
@@ -124,9 +124,9 @@ def build_recovery_case(
     )
     listed = worklist.where(filled("comentario")).select(*key).distinct()
     unlisted = lookup(lost, listed, key, "anti").withColumn("comentario", F.lit(case))
-    run = RunStore(spark, out_dir).run(run_id).save("rows", lambda: {RECOVERY_ROWS: unlisted})
+    run = RunStore(spark, out_dir).run(run_id).write({RECOVERY_ROWS: unlisted})
     added = run.read(RECOVERY_ROWS)
-    run.save("worklist", lambda: {WORKLIST: worklist.union(added)}).publish()
+    run.write({WORKLIST: worklist.union(added)}).publish()
     return added
 
 

@@ -3,55 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import cached_property, partial, reduce
-from threading import Lock
+from datetime import timedelta
+from functools import reduce
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unstick import defaults
-from unstick.functions.branches import (
-    BRANCHES,
-    CUSTOMER_BRANCHES,
-    CUSTOMER_CNPJ,
-    CUSTOMER_CPF,
-    ESTABLISHMENT,
-    Branch,
-    payload_fields,
-)
+from unstick.functions.branches import BRANCHES, CUSTOMER_BRANCHES, CUSTOMER_CNPJ, CUSTOMER_CPF, ESTABLISHMENT, Branch
 from unstick.functions.policy import RetryPolicy
-from unstick.operators.backlog import SENDING_ORDER, match_backlog, resend_queue, shut_gate_log
-from unstick.operators.cap import cap_rejects, cap_setting
-from unstick.operators.drain import split_into_runs
-from unstick.operators.joins import lookup
-from unstick.operators.ordered import first_rows
 from unstick.operators.requests import waiting_requests
-from unstick.operators.stamps import apply_stamps, sent_ids, stamped_ids
-from unstick.sources.runs import Outputs, Run, RunOptions, RunStore
-from unstick.sources.schemas import (
-    BUREAU_OUTBOX,
-    BUREAU_PAYLOAD,
-    CUSTOMERS,
-    ESTABLISHMENTS,
-    REJECTS,
-    RUN_LOG,
-    STAGED,
-    STAMPED_IDS,
-    TRACKING,
-    WORKLIST,
-    StagedTable,
-    Table,
-)
-from unstick.sources.tables import Source, Tables, one_row, open_tables
-from unstick.sources.workspace import materialize, side_by_side
-
-# The bureau outbox of a drain, which readers of the plain outbox see as well.
-BUREAU_OUTBOX_BY_RUN = Table(
-    BUREAU_OUTBOX.name, {**BUREAU_OUTBOX.columns, "run_number": "int"}, ("run_number", "branch")
-)
+from unstick.plans.sweep_run import BUREAU_OUTBOX_BY_RUN, Drain, Sweep
+from unstick.sources.runs import RunOptions, RunStore
+from unstick.sources.schemas import CUSTOMERS, ESTABLISHMENTS, STAGED, TRACKING
+from unstick.sources.tables import Source, open_tables
+from unstick.sources.workspace import materialize
 
 _SHORT_REQUEST = ("branch", "entity_id", "org_id", "third_party_number", "request_id")
 
@@ -64,119 +31,6 @@ class SweepOptions(RunOptions, total=False):
     max_sends: int | None
 
 
-@dataclass
-class Sweep:
-    """The sweeps of some branches, in order, as one run that can be restarted at any point.
-
-    Each branch's requests are saved as a step of their own. The stamps are then made from the saved
-    requests, and everything is published at once. A restart skips the saved steps and keeps the first
-    attempt's clock and cap, so it can neither resend nor stamp anything else than that attempt decided.
-
-    `max_sends` overrides the worklist's cap. `waiting` is a `waiting_requests` summary to use in place of
-    the history; its look-back must not start later than this run's.
-    """
-
-    tables: Tables
-    run: Run
-    policy: RetryPolicy
-    branches: Sequence[Branch] = BRANCHES
-    deduplicate_establishments: bool = False
-    max_sends: int | None = None
-    waiting: DataFrame | None = None
-
-    def __post_init__(self) -> None:
-        clock = self.run.remember("clock", self.policy.now.isoformat)
-        self.policy = self.policy.at(datetime.fromisoformat(clock))
-        self._staged = [table for table in STAGED if any(branch.staged is table for branch in self.branches)]
-        self._matching = Lock()
-        self._matched: DataFrame | None = None
-
-    def save_requests(self) -> Sweep:
-        """Decide and save what each branch sends. Readers see nothing of it until `finish`."""
-        if self._cap["error_code"]:
-            setting = one_row(self.tables.spark, **self._cap)
-            self.run.save("rejects", lambda: {REJECTS: cap_rejects(setting, self.branches)})
-        else:
-            side_by_side(self.tables.spark, [partial(self._sweep_table, staged) for staged in self._staged])
-        return self
-
-    def finish(self) -> Sweep:
-        """Do whatever is left of the run, and publish requests and stamps together."""
-        self.save_requests()
-        if not self._cap["error_code"]:
-            self.run.save("stamps", self._stamp)
-        self.run.publish()
-        return self
-
-    def requests(self) -> DataFrame:
-        """The saved requests, each with the `entity_id` that it was sent for."""
-        return self.run.read(BUREAU_OUTBOX).select(*BUREAU_PAYLOAD, "entity_id")
-
-    def snapshot(self, staged: StagedTable) -> DataFrame:
-        """A staged table as the finished run left it."""
-        return self.run.read(staged) if self.run.parts(staged) else self.tables.read(staged)
-
-    @cached_property
-    def _cap(self) -> dict:
-        return self.run.remember("cap", self._check_inputs_and_cap)
-
-    def _check_inputs_and_cap(self) -> dict:
-        if self.max_sends is not None:
-            self.tables.check(TRACKING, *self._staged)
-            return {"max_sends": max(self.max_sends, 0), "error_code": None}
-        self.tables.check(WORKLIST, TRACKING, *self._staged)
-        cap = cap_setting(self.tables.read(WORKLIST)).first()
-        return {"max_sends": int(cap.max_sends), "error_code": cap.error_code, "cap_rows": cap.cap_rows}
-
-    def _matches(self) -> DataFrame:
-        """The only pass over the large tables before stamping, shared by all the branches."""
-        with self._matching:
-            if self._matched is None:
-                options = (self.branches, self.deduplicate_establishments, self.waiting)
-                self._matched = materialize(match_backlog(self.tables, self.policy, *options))
-        return self._matched
-
-    def _sweep_table(self, staged: StagedTable) -> None:
-        """The sweeps of one table run in order. They have no effect on those of the other."""
-        branches = [branch for branch in self.branches if branch.staged is staged]
-        for branch in branches:
-            self.run.save(branch.name, partial(self._sweep, branch, is_first=branch is branches[0]))
-
-    def _sweep(self, branch: Branch, is_first: bool) -> Outputs:
-        matches = self._matches().where(F.col("branch") == branch.name)
-        if not is_first:
-            # No survivor rule reads the stamp, so an earlier sweep's stamps do nothing but remove its ids.
-            just_sent = sent_ids(self.run.read(BUREAU_OUTBOX), branch.staged)
-            matches = lookup(matches, just_sent, ["entity_id"], "anti")
-        backlog_count, sendable_rows = matches.selectExpr("sum(gate_pairs)", "count_if(sendable)").first()
-        if not backlog_count:
-            gate = one_row(self.tables.spark, branch=branch.name, backlog_count=0)
-            return {RUN_LOG: shut_gate_log(gate)}
-        return self._send(resend_queue(matches), min(self._cap["max_sends"], sendable_rows))
-
-    def _send(self, queue: DataFrame, max_sends: int) -> Outputs:
-        return {BUREAU_OUTBOX: first_rows(queue, SENDING_ORDER, max_sends).withColumns(payload_fields())}
-
-    def _stamp(self) -> Outputs:
-        requests = self.run.read(BUREAU_OUTBOX)
-        snapshots, changed = {}, []
-        for staged in self._staged:
-            rows = self.tables.read(staged)
-            snapshots[staged] = apply_stamps(rows, staged, requests, self.policy)
-            changed.append(stamped_ids(rows, staged, requests, self.policy))
-        return {**snapshots, STAMPED_IDS: reduce(DataFrame.union, changed)}
-
-
-class Drain(Sweep):
-    """A sweep repeated under one clock, each time with the full cap, until it has nothing left to send.
-
-    It is meant for the customer branches, whose gate cannot shut while anything is due.
-    """
-
-    def _send(self, queue: DataFrame, max_sends: int) -> Outputs:
-        return {BUREAU_OUTBOX_BY_RUN: split_into_runs(queue, max_sends).withColumns(payload_fields())}
-
-
 def run_sweeps(
     spark: SparkSession,
     source: Source,
@@ -299,10 +153,10 @@ def sweep_consecutive_days(
     """
     if days < 1:
         raise ValueError("days must be at least 1")
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, check=[TRACKING])
     store = RunStore(spark, out_dir)
     # The first day's look-back contains all the later ones, so the history is read only once.
-    waiting = materialize(waiting_requests(tables.read(TRACKING), policy))
+    waiting = materialize(waiting_requests(tables.lookback(policy), policy))
     sent = []
     for offset in range(days):
         day = policy.at(policy.now + timedelta(days=offset))

@@ -20,10 +20,10 @@ from unstick.functions.policy import RetryPolicy
 from unstick.functions.predicates import filled, is_answered, is_pending
 from unstick.operators.answers import with_later_answers
 from unstick.operators.joins import lookup
-from unstick.operators.requests import newest_dates, newest_rows, only_open, recent, waiting_requests
+from unstick.operators.requests import dated, newest_dates, newest_rows, only_open, waiting_requests
 from unstick.operators.stamps import rows_to_stamp
 from unstick.operators.survivors import CUSTOMER_GROUP, customer_survivor_ids
-from unstick.plans.sweeps import Sweep
+from unstick.plans.sweep_run import Sweep
 from unstick.sources.runs import RunStore
 from unstick.sources.schemas import ANSWERS, CUSTOMERS, TRACKING
 from unstick.sources.tables import Source, Tables, open_tables
@@ -37,7 +37,7 @@ def customer_skip_reasons(
     tables = open_tables(spark, source)
     pending = tables.pending(CUSTOMERS)
     typed = pending.withColumn("branch", sweep_branch()).withColumn("third_party_type", number_type())
-    open_numbers = only_open(waiting_requests(tables.read(TRACKING), policy)).selectExpr(
+    open_numbers = only_open(waiting_requests(tables.lookback(policy), policy)).selectExpr(
         "third_party_number AS cnpj", "third_party_type", "open_rows"
     )
     rows = lookup(typed, customer_survivor_ids(pending), CUSTOMER_GROUP)
@@ -88,7 +88,7 @@ def masked_requests(spark: SparkSession, source: Source, *, policy: RetryPolicy
     )
     resendable = policy.resendable()
     return (
-        recent(open_tables(spark, source).read(TRACKING), policy)
+        dated(open_tables(spark, source).lookback(policy))
         .groupBy("third_party_number")
         .agg(
             F.count_if(resendable).alias("hidden_rows"),
@@ -162,11 +162,11 @@ def needless_resends(
     """Open requests that the bureau did answer, although the answer never reached the history."""
     tables = open_tables(spark, source)
     open_rows = materialize(
-        newest_rows(recent(tables.read(TRACKING), policy))
+        newest_rows(tables.lookback(policy))
         .where(policy.resendable() & filled("request_id"))
         .select("third_party_number", "request_id", "request_date")
     )
-    answers = (
+    answers = materialize(
         lookup(tables.read(ANSWERS), open_rows.select("request_id").distinct(), ["request_id"], "semi")
         .where(is_answered())
         .select("answer_id", "request_id", "answered_at")

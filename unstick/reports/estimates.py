@@ -1,9 +1,8 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per task instead of every tax number."""
+"""Estimates from mergeable sketches, which shuffle a fixed amount per task instead of every tax number."""
 
 from __future__ import annotations
 
 from itertools import combinations
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +11,13 @@ from unstick.functions import codes
 from unstick.functions.predicates import filled, is_unanswered
 from unstick.functions.times import seconds_between
 from unstick.operators.answers import with_later_answers
+from unstick.operators.sketches import frequent_values, merge_group
 from unstick.sources.schemas import ANSWERS, CUSTOMERS, ESTABLISHMENTS, TRACKING
 from unstick.sources.tables import Source, open_tables
 
 # A theta sketch of 2^15 entries is exact up to that many values, and has a standard error of 0.55% beyond.
 _LOG_ENTRIES = 15
 
-# Tasks' sketches are first merged in this many groups, so that no single task merges them all.
-_MERGE_GROUPS = 256
-
-
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
-
 
 def approx_lookback_numbers(
     spark: SparkSession, source: Source, *, lookback_days: int = codes.LOOKBACK_DAYS
@@ -34,7 +27,7 @@ def approx_lookback_numbers(
         open_tables(spark, source)
         .read(TRACKING)
         .where(filled("third_party_number", "request_date") & is_unanswered())
-        .groupBy(F.to_date("request_date").alias("sent_day"), _merge_group())
+        .groupBy(F.to_date("request_date").alias("sent_day"), merge_group())
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg("third_party_number", _LOG_ENTRIES).alias("sketch"))
         .groupBy("sent_day")
         .agg(F.sum("rows").alias("rows"), F.theta_union_agg("sketch", _LOG_ENTRIES).alias("sketch"))
@@ -73,28 +66,9 @@ def approx_answer_delays(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_heavy_numbers(spark: SparkSession, source: Source, *, min_share: float = 0.001) -> DataFrame:
-    """The tax numbers that hold `min_share` of the history or more, with their estimated row counts.
-
-    The frequent-items sketch is sized to be off by less than a quarter of that share. Reporting from three
-    quarters of it therefore misses no such number, and includes none that holds under half the share.
-    """
-    tracked = ceil(16 / min_share)
-    candidates = ceil(2 / min_share)
-    return (
-        open_tables(spark, source)
-        .read(TRACKING)
-        .where(filled("third_party_number"))
-        .groupBy(_merge_group())
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(third_party_number, {tracked}) AS sketch"))
-        # Grouping by a constant gives no row for an empty history, where there is no sketch to combine.
-        .groupBy(F.lit(True))
-        .agg(F.sum("rows").alias("total_requests"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {candidates})) AS (third_party_number, requests)",
-            "total_requests",
-        )
-        .where(F.col("requests") >= F.col("total_requests") * (0.75 * min_share))
-    )
+    """The tax numbers that hold about `min_share` of the history or more, with their estimated row counts."""
+    heavy = frequent_values(open_tables(spark, source).read(TRACKING), "third_party_number", min_share)
+    return heavy.toDF("third_party_number", "requests", "total_requests")
 
 
 def approx_number_overlap(spark: SparkSession, source: Source) -> DataFrame:
@@ -120,7 +94,7 @@ def approx_number_overlap(spark: SparkSession, source: Source) -> DataFrame:
         )
 
     return (
-        numbers.groupBy(_merge_group())
+        numbers.groupBy(merge_group())
         .agg(*(F.theta_sketch_agg(name, _LOG_ENTRIES).alias(name) for name in sets))
         .agg(*(F.theta_union_agg(name, _LOG_ENTRIES).alias(name) for name in sets))
         .select(F.inline(F.array(*(overlap(*pair) for pair in combinations(sets, 2)))))

@@ -39,7 +39,7 @@ def latest_requests(spark: SparkSession, source: Source) -> DataFrame:
 
 def open_requests(spark: SparkSession, source: Source, *, policy: RetryPolicy = defaults.POLICY) -> DataFrame:
     """The one request per tax number and type that a sweep may resend, and how many rows tied for that."""
-    waiting = waiting_requests(open_tables(spark, source).read(TRACKING), policy)
+    waiting = waiting_requests(open_tables(spark, source).lookback(policy), policy)
     return only_open(waiting).selectExpr(
         "third_party_number", "third_party_type", "request_date", "request_id", "open_rows AS tied_rows"
     )
@@ -97,7 +97,7 @@ def sweep_dry_run(spark: SparkSession, source: Source, *, policy: RetryPolicy =
     """Per sweep, taken alone: open numbers, the gate's count, and how many rows are due, sent and left."""
     tables = open_tables(spark, source)
     max_sends = int(cap_setting(tables.read(WORKLIST)).first().max_sends)
-    waiting = materialize(waiting_requests(tables.read(TRACKING), policy))
+    waiting = materialize(waiting_requests(tables.lookback(policy), policy))
     matches = materialize(match_backlog(tables, policy, BRANCHES, waiting=waiting))
     open_numbers = (
         only_open(waiting)

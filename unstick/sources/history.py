@@ -72,7 +72,7 @@ class HistoryStore:
         rows = tracking.withColumn("request_day", F.to_date("request_date")).hint("rebalance", "request_day")
         run = self._store.run(run_id)
         run.remember("replaces", lambda: replaces)
-        return run.save("rows", lambda: {HISTORY: rows, **(alongside or {})}).publish()
+        return run.write({HISTORY: rows, **(alongside or {})}).publish()
 
 
 def with_published_updates(tables: Tables, store: RunStore) -> Tables:

@@ -63,7 +63,7 @@ class RunStore:
 
     def publish(self, run_id: str | None, outputs: Outputs) -> Run:
         """Publish a run of a single step."""
-        return self.run(run_id).save("outputs", lambda: outputs).publish()
+        return self.run(run_id).write(outputs).publish()
 
     def run_ids(self) -> list[str]:
         """The ids of the published runs."""
@@ -136,11 +136,17 @@ class Run:
         return self.store.folder.read(f"progress/{self.run_id}/{name}.json")
 
     def save(self, step: str, build: Callable[[], Outputs]) -> Run:
-        """Write the tables of a step, unless an earlier attempt did or the run is already published."""
+        """Build and write the tables of a step, unless an earlier attempt did."""
         if not self.published:
             self._steps[step] = self.remember(step, lambda: self._write_all(build()))
+        elif step not in self._manifest["steps"]:
+            raise ValueError(f"run id {self.run_id} was already used for other work in {self.store.folder.path}")
         return self
 
+    def write(self, outputs: Outputs) -> Run:
+        """`save` for tables that cost nothing to declare, as a step named after them."""
+        return self.save("-".join(table.name for table in outputs), lambda: outputs)
+
     def publish(self) -> Run:
         """Make the saved steps visible to readers, all at once."""
         if not self.published:
@@ -157,9 +163,9 @@ class Run:
         return self.store.read(table, [self])
 
     def _write_all(self, outputs: Outputs) -> list[Part]:
-        return side_by_side(self.store.spark, [partial(self._write, *output) for output in outputs.items()])
+        return side_by_side(self.store.spark, [partial(self._write_table, *output) for output in outputs.items()])
 
-    def _write(self, table: Table, rows: DataFrame) -> Part:
+    def _write_table(self, table: Table, rows: DataFrame) -> Part:
         path = f"data/{table.name}/run_id={self.run_id}/attempt=a{uuid.uuid4().hex}"
         table.conform(rows).write.partitionBy(*table.split_by).parquet(f"{self.store.folder.path}/{path}")
         return Part(table=table.name, path=path, split_by=list(table.split_by))

@@ -9,8 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unstick.functions.policy import RetryPolicy
 from unstick.functions.predicates import in_case, is_pending
-from unstick.sources.schemas import INPUTS, STAGED, WORKLIST, StagedTable, Table
+from unstick.functions.times import day
+from unstick.sources.schemas import INPUTS, STAGED, TRACKING, WORKLIST, StagedTable, Table
 from unstick.sources.workspace import side_by_side
 
 # The worklist is a scratch table, and some installations keep its numbers in text columns.
@@ -68,6 +70,17 @@ class Tables:
         """The worklist rows of one support case."""
         return self.read(WORKLIST, in_case(case))
 
+    def lookback(self, policy: RetryPolicy) -> DataFrame:
+        """The requests inside the look-back. Of a history split by `request_day`, only those days are opened.
+
+        A lower bound on the date cannot change a maximum that passes it, so this may come before "newest".
+        """
+        history = self._frames.get(TRACKING.name)
+        if history is not None and "request_day" in history.columns:
+            days = history.where(F.col("request_day") >= day(policy.lookback_start))
+            return TRACKING.empty_as_null(TRACKING.conform(days))
+        return self.read(TRACKING, policy.in_lookback("request_date"))
+
     def registrations(self, *staged: StagedTable, where: Column | None = None) -> DataFrame:
         """Rows of the given staged tables (both by default), identified by `entity_type` and `entity_id`."""
         return reduce(

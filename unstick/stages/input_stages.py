@@ -42,13 +42,17 @@ def empty_as_null(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
 
     def count_blanks(table: Table) -> DataFrame:
-        texts = [name for name, kind in table.columns.items() if kind == "string"]
-        return (
-            tables.stored(table)
-            .unpivot([], texts, "column_name", "text")
-            .groupBy(F.lit(table.name).alias("table_name"), "column_name")
-            .agg(F.expr("count_if(text IS NULL) AS null_values"), F.expr("count_if(text = '') AS empty_values"))
-        )
+        counts = [
+            F.struct(
+                F.lit(table.name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.count_if(F.isnull(name)).alias("null_values"),
+                F.count_if(F.col(name) == "").alias("empty_values"),
+            )
+            for name, kind in table.columns.items()
+            if kind == "string"
+        ]
+        return tables.stored(table).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
     return reduce(DataFrame.union, map(count_blanks, (WORKLIST, *STAGED, TRACKING)))
 
@@ -97,7 +101,7 @@ def filter_unanswered(spark: SparkSession, source: Source) -> DataFrame:
 
 def filter_lookback(spark: SparkSession, source: Source, *, policy: RetryPolicy = defaults.POLICY) -> DataFrame:
     """The requests inside the look-back."""
-    return open_tables(spark, source).read(TRACKING, policy.in_lookback("request_date"))
+    return open_tables(spark, source).lookback(policy)
 
 
 def run_clock(spark: SparkSession, source: Source, *, policy: RetryPolicy = defaults.POLICY) -> DataFrame:

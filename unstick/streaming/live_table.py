@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,24 +14,28 @@ from unstick.sources.runs import Outputs, Run
 from unstick.sources.schemas import Table
 from unstick.streaming.runner import BatchRuns
 
-# Every so many batches, the changes are folded into a full copy. This bounds what a reader has to merge.
-COMPACT_EVERY = 20
+# Every 16th batch merges the last 16 batches' changes with its own, every 256th the last 256, and so on, so that
+# rewrites per row and folders per read grow only logarithmically. Tables already stored depend on this value.
+FOLD_EVERY = 16
 
 
 def last_version(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """The merge rule of an upserted table: a key's row from the latest batch, unless that is `deleted`."""
+    """The merge rule of an upserted table: each key's row from the latest batch."""
 
     def merge(changes: DataFrame) -> DataFrame:
         values = [column for column in changes.columns if column not in key]
         latest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
-        return latest.select(*key, "latest.*").where("deleted IS NOT TRUE")
+        return latest.select(*key, "latest.*")
 
     return merge
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch publishes only the rows that it changed, and `merge` reduces those to one per key."""
+    """Each batch publishes only the rows that it changed, and `merge` reduces those to one per key.
+
+    A change whose `deleted` column is true removes its key.
+    """
 
     batches: BatchRuns
     table: Table
@@ -39,7 +43,7 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the newest published batch."""
-        return self._merged(self._stored(self.batches.last_batch()))
+        return self._current(self._stored(self.batches.last_batch()))
 
     def follow(
         self,
@@ -55,34 +59,43 @@ class LiveTable:
 
         return self.batches.start(stream, save_batch, output_mode, every)
 
-    def rows_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys` as a batch finds them. Only those rows are merged."""
-        return self._merged(lookup(self._stored(batch_id - 1), keys.distinct(), keys.columns, "semi"))
+    def rows_before(self, batch_id: int, keys: DataFrame, recent: Column) -> DataFrame:
+        """The rows that match `keys` and `recent`, as a batch finds them. Only those rows are merged.
+
+        `recent` lets the scan skip old files. If a row passes it, all the row's later versions must too.
+        """
+        stored = self._stored(batch_id - 1).where(recent)
+        return self._current(lookup(stored, keys.distinct(), keys.columns, "semi"))
 
     def updated(self, batch_id: int, changes: DataFrame) -> Outputs:
         """What a batch has to save to apply its changes."""
-        changes = self._changes.conform(changes.withColumn("batch_id", F.lit(batch_id)))
-        if (batch_id + 1) % COMPACT_EVERY:
-            return {self._changes: changes}
-        whole = self._merged(self._stored(batch_id - 1).union(changes))
-        return {self._full_copy: whole.withColumn("batch_id", F.lit(batch_id))}
+        version = F.lit(batch_id)
+        first_folded = _first_folded(batch_id)
+        if first_folded < batch_id:
+            own = self._changes.conform(changes.withColumn("batch_id", version))
+            changes = self.merge(self._stored(batch_id - 1, first_folded).union(own))
+        changes = self._changes.conform(changes.withColumn("batch_id", version))
+        # A delete needs no record when there is no earlier batch for it to override.
+        return {self._changes: changes.where("deleted IS NOT TRUE") if first_folded == 0 else changes}
 
     @property
     def _changes(self) -> Table:
-        return Table(f"{self.table.name}_changes", self._full_copy.columns)
-
-    @property
-    def _full_copy(self) -> Table:
         return Table(self.table.name, {**self.table.columns, "deleted": "boolean", "batch_id": "bigint"})
 
-    def _merged(self, stored: DataFrame) -> DataFrame:
-        return self.merge(stored).select(*self.table.columns)
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._changes.conform(self.merge(stored)).where("deleted IS NOT TRUE").drop("deleted", "batch_id")
 
-    def _stored(self, last_batch: int) -> DataFrame:
-        """The newest full copy up to a batch, and all changes since."""
+    def _stored(self, last_batch: int, first_batch: int = 0) -> DataFrame:
         runs = []
-        for batch_id in range(last_batch, -1, -1):
-            runs.append(self.batches.run(batch_id))
-            if runs[-1].parts(self._full_copy):
-                return self.batches.store.read(self._changes, runs).union(runs[-1].read(self._full_copy))
+        while last_batch >= first_batch:
+            runs.append(self.batches.run(last_batch))
+            last_batch = _first_folded(last_batch) - 1
         return self.batches.store.read(self._changes, runs)
+
+
+def _first_folded(batch_id: int) -> int:
+    """The earliest batch whose changes this batch's run contains."""
+    span = 1
+    while (batch_id + 1) % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    return batch_id + 1 - span

@@ -6,7 +6,7 @@ session and while the stream runs. The `stream_*` jobs feed an existing table th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +37,12 @@ ANSWER_SPANS = Table(
 )
 
 
+def _earliest(rows: DataFrame, moment: str) -> Column:
+    """A batch's earliest moment as a literal, which a scan can skip files by."""
+    text = rows.selectExpr(f"CAST(min({moment}) AS STRING)").first()[0]
+    return F.lit(text).cast("timestamp_ntz")
+
+
 class RequestRates:
     """Requests and missing answers per sender, in windows of an hour that start every 15 minutes."""
 
@@ -96,7 +102,8 @@ class RequestBursts:
             F.count_if("failed").alias("unanswered"),
             F.lit(True).alias("is_new"),
         )
-        stored = self._live.rows_before(batch_id, rows.select("third_party_number"))
+        in_reach = F.col("last_date") >= _earliest(rows, "request_date") - F.expr(f"INTERVAL {self._GAP}")
+        stored = self._live.rows_before(batch_id, rows.select("third_party_number"), in_reach)
         pieces = slots.drop("window").unionByName(stored.withColumn("is_new", F.lit(False)))
 
         in_order = Window.partitionBy("third_party_number").orderBy("first_date", "is_new")
@@ -156,18 +163,21 @@ class AnswerTimeouts:
 
     def _save_batch(self, events: DataFrame, run: Run, batch_id: int) -> None:
         touched = events.select("request_id")
+        since = _earliest(events, "coalesce(request_date, answered_at)")
         new_spans = self._widest_spans(
             events.where(filled("answered_at")).selectExpr(
                 "request_id", "to_date(answered_at) AS answer_day", "answered_at AS earliest", "answered_at AS latest"
             )
         )
-        spans = self._spans.rows_before(batch_id, touched).union(new_spans)
+        # Stored requests are already known not to be met by stored answers, so older spans cannot matter.
+        spans = self._spans.rows_before(batch_id, touched, F.col("answer_day") >= F.to_date(since)).union(new_spans)
+        unmet = self._unmet.rows_before(batch_id, touched, F.col("deadline") >= since)
 
         request = list(ANSWER_TIMEOUTS.columns)
         arrived = events.where(filled("request_date")).selectExpr(
             "request_id", "request_date", "request_date + INTERVAL 24 HOURS AS deadline", "false AS stored"
         )
-        requests = arrived.union(self._unmet.rows_before(batch_id, touched).selectExpr(*request, "true"))
+        requests = arrived.union(unmet.selectExpr(*request, "true"))
         both_days = F.explode(F.array(F.to_date("request_date"), F.to_date("deadline")))
         judged = (
             lookup(requests.withColumn("answer_day", both_days), spans, ["request_id", "answer_day"])
@@ -178,9 +188,7 @@ class AnswerTimeouts:
             )
         )
         changes = judged.where("(met AND stored) OR NOT (met OR stored)").withColumnRenamed("met", "deleted")
-        run.save(
-            "changes", lambda: {**self._unmet.updated(batch_id, changes), **self._spans.updated(batch_id, new_spans)}
-        )
+        run.write({**self._unmet.updated(batch_id, changes), **self._spans.updated(batch_id, new_spans)})
 
     @staticmethod
     def _widest_spans(spans: DataFrame) -> DataFrame:

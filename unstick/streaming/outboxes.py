@@ -6,6 +6,10 @@ table, waits for the end, and returns what the store then holds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +46,7 @@ def start_contract_routing(worklist: DataFrame, store: RunStore, every: str | No
     """Hand each row that is listed under a case to the contract handler for its origin."""
     return BatchRuns(store, "route-contracts").start(
         route_contracts(listed_keys(worklist)),
-        lambda rows, run, _: run.save("outbox", lambda: {CONTRACT_OUTBOX: rows}),
+        lambda rows, run, _: run.write({CONTRACT_OUTBOX: rows}),
         every=every,
     )
 
@@ -73,12 +77,19 @@ def start_answer_ingest(answers: DataFrame, store: RunStore, every: str | None =
         rows.persist().count()
         try:
             outputs = {ANSWERS: rows.where("reason IS NULL"), QUARANTINED_ANSWERS: rows.where("reason IS NOT NULL")}
-            run.save("answers", lambda: outputs)
+            run.write(outputs)
         finally:
             rows.unpersist()
 
-    first_copies = answers.dropDuplicates(["answer_id"]).withColumn("reason", reason)
-    return BatchRuns(store, "ingest-answers").start(first_copies, land, every=every)
+    # Unlike an aggregation, streaming de-duplication has no step before its shuffle. Without this one, a
+    # storm of redeliveries of one answer would all go to the same task.
+    def drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, first_rows = np.unique(chunk["answer_id"].to_numpy(), return_index=True)
+            yield chunk.take(first_rows)
+
+    first_copies = answers.mapInArrow(drop_nearby_copies, answers.schema).dropDuplicates(["answer_id"])
+    return BatchRuns(store, "ingest-answers").start(first_copies.withColumn("reason", reason), land, every=every)
 
 
 def stream_ingest_answers(
