@@ -7,6 +7,7 @@ import pytest
 from tests.support import CLOCK, answer, at, bag, cap, change, customer, establishment, listing, request, rows
 from unstick import RetryPolicy, RunStore, Tables
 from unstick.plans import intake
+from unstick.plans.cycle import refresh_and_sweep
 from unstick.plans.history import enter_resends, merge_bureau_answers, record_resends
 from unstick.plans.sweep_run import Sweep
 from unstick.sources.history import HistoryStore, with_published_updates
@@ -118,6 +119,24 @@ def test_a_run_enters_the_history_once(spark, given, out_dir):
     assert rows(history, "request_id", "request_date") == [(1, at("01-29 10:00")), (1, CLOCK), (1, CLOCK)]
 
 
+def test_the_daily_cycle_resends_until_an_answer_or_a_change_settles_the_matter(spark, given, out_dir):
+    inputs = {
+        "request_tracking": [request(number, place) for place, number in enumerate("ABCD")],
+        "staged_customers": [customer(number, place) for place, number in enumerate("ABCD")],
+        "worklist": [cap(5)],
+    }
+    first_day = given(**inputs, bureau_answers=[answer(1, 0)])
+    assert rows(refresh_and_sweep(spark, first_day, out_dir=out_dir), "entity_id") == [(1,), (2,), (3,)]
+
+    second_day = given(**inputs, bureau_answers=[answer(2, 1)], customer_feed=[change(1, "02-01", "D", entity_id=2)])
+    for _ in range(2):
+        sent = refresh_and_sweep(spark, second_day, policy=RetryPolicy(at("02-01 12:00")), out_dir=out_dir)
+        assert rows(sent, "entity_id") == [(3,)]
+    history = updated(spark, second_day, out_dir).read(TRACKING)
+    statuses = bag(history, "third_party_number", "status_higienizacao")
+    assert statuses == {("A", "OK"): 1, ("B", "OK"): 2, ("C", None): 2, ("D", None): 3}
+
+
 def test_an_unpublished_run_cannot_enter_the_history(spark, empty_dir, out_dir):
     store = RunStore(spark, out_dir)
     with pytest.raises(ValueError, match="not published"):

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from unstick.models import answer_delay, forecast, no_answer
-from unstick.plans import delivery, dispatch, history, intake, replays, sweeps
+from unstick.plans import cycle, delivery, dispatch, history, intake, replays, sweeps
 from unstick.reports import blind_spots, bureau, cases, estimates, queues, registrations
 from unstick.stages import input_stages, replay_stages, sweep_stages
 from unstick.streaming import monitors, outboxes, state
@@ -17,7 +17,7 @@ Job = Callable[..., DataFrame]
 
 SECTIONS = {
     "Support": (dispatch, replays, delivery),
-    "Sweeps": (sweeps,),
+    "Sweeps": (sweeps, cycle),
     "Loads": (intake, history),
     "Reports": (queues, blind_spots, cases, registrations, bureau, estimates),
     "Streams": (outboxes, state, monitors),

@@ -30,7 +30,9 @@ def split_into_runs(queue: DataFrame, max_sends: int) -> DataFrame:
     most_runs = -(-placed.count() // max_sends)
     starts = _run_starts(hops.where("start >= 0"), most_runs)
     slots = repeat_rows(starts.withColumn("copies", F.lit(max_sends).cast("bigint")))
-    return placed.join(slots.selectExpr("start + copy AS position", "run_number"), "position").drop("position")
+    # Spark would judge the slots by the size of `starts` and broadcast them, but there is one per sent row.
+    numbered = slots.selectExpr("start + copy AS position", "run_number").hint("merge")
+    return placed.join(numbered, "position").drop("position")
 
 
 def _run_starts(hops: DataFrame, most_runs: int) -> DataFrame:

@@ -98,7 +98,7 @@ def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
 def with_running_in_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """`with_running` for a table of a few large keys. An empty key makes the whole table one sequence."""
+    """`with_running` for a table whose keys are known to be few. An empty key makes it all one sequence."""
     if not key:
         return with_running_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
     ranged = rows.repartitionByRange(*key, *map(F.expr, order))
@@ -106,13 +106,9 @@ def with_running_in_slices(
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_key = [*key, "_slice"]
 
-    # A key that crosses a cut opens the slice after it. Both broadcasts are bounded by the slice count:
-    # there is one opening key per slice, and these keys have at most two summary rows per slice.
-    opening_keys = sliced.groupBy("_slice").agg(F.min(F.struct(*key)).alias("key")).select("key.*")
-    summaries = (
-        lookup(sliced, F.broadcast(opening_keys), key, "semi", nulls_match=True)
-        .groupBy(*slice_key)
-        .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+    # A cut splits at most one key, so there are no more summary rows to broadcast than keys plus slices.
+    summaries = sliced.groupBy(*slice_key).agg(
+        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
     carried = summaries.select(
         *slice_key,
@@ -153,7 +149,7 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
 def with_rows_before(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The distinct rows, with their `copies` and the number of the key's rows ahead in `rows_before`.
 
-    Rows that tie in key and order must be copies of each other.
+    The keys must be few, and rows that tie in key and order must be copies of each other.
     """
     counted = with_running_in_slices(count_copies(rows), key, order, rows_before=before(F.sum, "copies"))
     return counted.fillna({"rows_before": 0})

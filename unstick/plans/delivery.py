@@ -22,7 +22,7 @@ from unstick.sources.schemas import COMMANDS, OUTBOXES, STAGED, WORKLIST, Table
 from unstick.sources.tables import Source, open_tables
 from unstick.sources.workspace import materialize, side_by_side
 
-# Takes the rows of one outbox, each with its `delivery_key` and `destination`, and returns once all are in.
+# Takes the rows of one run and outbox, each with its `delivery_key` and `destination`, and returns once all are in.
 Endpoint = Callable[[DataFrame], None]
 
 RECEIPTS = Table(
@@ -39,13 +39,17 @@ RECEIPTS = Table(
 
 
 def folder_endpoint(path: str) -> Endpoint:
-    """An endpoint that drops rows into a folder per destination, for a receiver that polls files."""
+    """An endpoint that drops rows into a folder per run and destination, for a receiver that polls files."""
 
     def deliver_to_folder(rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        if Folder(spark, path).children("."):
-            rows = rows.join(spark.read.schema(rows.schema).parquet(path), "delivery_key", "anti")
-        rows.write.mode("append").partitionBy("destination").parquet(path)
+        spark, first = rows.sparkSession, rows.first()
+        if first is None:
+            return
+        run_folder = f"source_run={first.source_run}"
+        if Folder(spark, path).exists(run_folder):
+            taken = spark.read.schema("delivery_key string").parquet(f"{path}/{run_folder}")
+            rows = rows.join(taken, "delivery_key", "anti")
+        rows.write.mode("append").partitionBy("source_run", "destination").parquet(path)
 
     return deliver_to_folder
 
