@@ -20,7 +20,8 @@ from unstick.sources.workspace import materialize
 # A top-k ends in one task that merges k rows from every partition. It is used only up to this many in all.
 TOP_K_LIMIT = 200_000
 
-# Copies of one row that a single task makes at a time.
+# A row is repeated where it lies up to the first count, and otherwise in chunks of the second.
+_COPIES_IN_PLACE = 100
 _COPIES_PER_CHUNK = 10_000
 
 # Hot keys are spotted in a sample of this share of the rows, and must occur in it at least this often.
@@ -135,12 +136,13 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
 
     Large counts are cut into chunks that are spread over the cluster before they are expanded.
     """
-    chunks = rows.where("copies > 0").selectExpr(
+    few = rows.where(f"copies BETWEEN 1 AND {_COPIES_IN_PLACE}").selectExpr("*", "0L AS _chunk")
+    many = rows.where(f"copies > {_COPIES_IN_PLACE}").selectExpr(
         "*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_CHUNK}L)) AS _chunk"
     )
     # The partition count is explicit because adaptive execution would merge the small chunk rows again.
     return (
-        chunks.repartition(_shuffle_partitions(rows), *chunks.columns)
+        few.union(many.repartition(_shuffle_partitions(rows), *many.columns))
         .selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {_COPIES_PER_CHUNK}, copies) - 1)) AS copy")
         .drop("_chunk", "copies")
     )
