@@ -19,7 +19,7 @@ def with_component(rows: DataFrame, node: str, link: str) -> DataFrame:
     anchors = rows.groupBy(link).agg(F.min(node).alias("anchor"), F.max(node).alias("other"))
     ties = lookup(rows, anchors.where("anchor <> other"), [link], "inner")
     labels = _label_nodes(ties.selectExpr(f"{node} AS a", "anchor AS b"), seed=0)
-    return _relabel(rows.withColumn("component", F.col(node)), "component", labels)
+    return relabel(rows.withColumn("component", F.col(node)), "component", labels)
 
 
 def _label_nodes(edges: DataFrame, seed: int) -> DataFrame | None:
@@ -27,12 +27,12 @@ def _label_nodes(edges: DataFrame, seed: int) -> DataFrame | None:
     edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if edges.isEmpty():
         return None
-    merged = materialize(_merge_neighbours(edges, seed))
-    contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
-    return _relabel(merged, "label", _label_nodes(contracted, seed + 1))
+    merged = materialize(merge_neighbours(edges, seed))
+    contracted = relabel(relabel(edges, "a", merged), "b", merged)
+    return relabel(merged, "label", _label_nodes(contracted, seed + 1))
 
 
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with its lowest neighbour, or with that neighbour's lowest if it is lower still.
 
     A star collapses at once and a chain shrinks to about a third. Nodes are ranked by a hash that changes
@@ -46,7 +46,8 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return two_steps.selectExpr("node", "least(near, far).node AS label")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame | None) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame | None) -> DataFrame:
+    """Replace the nodes in `column` by their labels in (node, label), where they have one."""
     if labels is None:
         return rows
     labelled = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), [column])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from unstick.operators.joins import lookup
 from unstick.operators.sketches import SMALLEST_SHARE, frequent_values
-from unstick.sources.workspace import materialize
+from unstick.sources.workspace import materialize, shuffle_partitions
 
 # A top-k ends in one task that merges k rows from every partition. It is used only up to this many in all.
 TOP_K_LIMIT = 200_000
@@ -91,7 +91,7 @@ def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """
     key_hash = f"xxhash64({', '.join(key)})"
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
-    frequent = frequent_values(sample, "key_hash", max(1 / _shuffle_partitions(rows), SMALLEST_SHARE))
+    frequent = frequent_values(sample, "key_hash", max(1 / shuffle_partitions(rows), SMALLEST_SHARE))
     hot = frequent.where(F.col("estimate") >= _MIN_SIGHTINGS).collect()
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.value}L' for row in hot)})") if hot else None
 
@@ -142,7 +142,7 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     )
     # The partition count is explicit because adaptive execution would merge the small chunk rows again.
     return (
-        few.union(many.repartition(_shuffle_partitions(rows), *many.columns))
+        few.union(many.repartition(shuffle_partitions(rows), *many.columns))
         .selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {_COPIES_PER_CHUNK}, copies) - 1)) AS copy")
         .drop("_chunk", "copies")
     )
@@ -159,13 +159,9 @@ def with_rows_before(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows in `order`, however large `count` is. Rows that tie must be copies."""
-    if count * _shuffle_partitions(rows) <= TOP_K_LIMIT:
+    if count * shuffle_partitions(rows) <= TOP_K_LIMIT:
         # The result is one partition anyway. Saying so stops a later write from turning this into a full sort.
         return rows.orderBy(*map(F.expr, order)).limit(count).coalesce(1)
     counted = with_rows_before(rows, [], order)
     fitting = counted.withColumn("copies", F.expr(f"CAST(least(copies, {count} - rows_before) AS BIGINT)"))
     return repeat_rows(fitting).select(*rows.columns)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
