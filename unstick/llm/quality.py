@@ -23,11 +23,16 @@ _SHAPE = "".join(
     "a" if sign.islower() or not sign.isascii() else "A" if sign.isupper() else "0" if sign.isdigit() else sign
     for sign in map(chr, range(256))
 ).encode()
+_STEM_BYTES = 6
 _REPETITION_FEATURES = (b"<repeated words>", b"<stuttered words>")
 
 # A feature gets a weight only if chance alone would tie it this strongly to the grade less often than this.
 _SCREENING_LEVEL = 1e-3
 
+# Imagined sightings of every feature, and the contrast that is granted to a feature which every text has.
+_SMOOTHING = 3
+_CONTRAST_OF_MEASURES = 4
+
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
@@ -50,16 +55,17 @@ class QualityModel:
 
 
 def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes and values for a text's words, the trigrams of its shape, and how much it repeats itself.
+    """32-bit hashes and values for a text's words, their stems, the trigrams of its shape, and its repetitiveness.
 
-    Words and trigrams count by the square root of their share, so that length alone does not move the score.
+    All count by the square root of their share, so that length alone does not move the score.
     """
     words = plain_words(text)
     if not words:
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
     counts = Counter(words)
-    named = np.fromiter(map(xxh32_intdigest, [*counts, *_REPETITION_FEATURES]), np.uint32)
     repetition = [(1 - len(counts) / len(words)) ** 2, sum(map(eq, words, words[1:])) / len(words)]
+    counts.update([word[:_STEM_BYTES] + b"-" for word in words if len(word) > _STEM_BYTES])
+    named = np.fromiter(map(xxh32_intdigest, [*counts, *_REPETITION_FEATURES]), np.uint32)
 
     shape = np.frombuffer(b"\n" + text.translate(_SHAPE) + b"\n", np.uint8)
     shape = shape[np.append((shape[:-1] != shape[1:]) | (shape[1:] != ord("a")), True)].astype(np.uint32)
@@ -73,8 +79,8 @@ def train_quality_model(
     documents: DataFrame,
     ratings: DataFrame,
     max_ratings: int = 20_000,
-    max_features: int = 400,
-    penalty: float = 0.1,
+    max_features: int = 1_000,
+    penalty: float = 25.0,
     steps: int = 200,
     text: str = "text",
 ) -> QualityModel:
@@ -109,13 +115,12 @@ def train_quality_model(
     table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     entries = table["entries"].combine_chunks()
     found, values = (field.to_numpy() for field in entries.flatten().flatten())
-    feature = np.searchsorted(hashes, found)
-    # In units of its usual value, a rare word is penalised no more than a common shape.
-    usual = np.maximum(np.bincount(feature, values) / np.bincount(feature), 1e-3)
-    matrix = (pc.list_parent_indices(entries).to_numpy(), feature, values / usual[feature])
+    row, feature = pc.list_parent_indices(entries).to_numpy(), np.searchsorted(hashes, found)
     levels = np.searchsorted(grades, table["grade"].to_numpy())
+    scales = _feature_scales(feature, values, levels[row], np.bincount(levels))
+    matrix = (row, feature, values * scales[feature])
     weights, thresholds = fit_cumulative_link(matrix, len(hashes), levels, penalty, steps)
-    return QualityModel(grades, thresholds, hashes, weights / usual)
+    return QualityModel(grades, thresholds, hashes, weights * scales)
 
 
 def grade_documents(
@@ -159,3 +164,16 @@ def _telling_features(examples: DataFrame, totals: dict[int, int], most: int) ->
     # Every text has the measures of repetition, so their presence says nothing about them.
     always = np.array([xxh32_intdigest(name) for name in _REPETITION_FEATURES], np.uint32).view(np.int32)
     return np.union1d(always, np.array([row.hash for row in telling.take(max(most - len(always), 0))], np.int32))
+
+
+def _feature_scales(feature: np.ndarray, values: np.ndarray, level: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Factors that even out the features' usual values, and spare those from the penalty that set grades far apart.
+
+    Without them, many common features that differ a little between grades would outweigh one rare word that
+    decides. The contrast is the largest log ratio of a feature's smoothed frequencies in two grades.
+    """
+    seen = np.bincount(feature)
+    hits = np.bincount(feature * len(totals) + level, minlength=len(seen) * len(totals)).reshape(len(seen), -1)
+    contrast = np.ptp(np.log(hits / totals + _SMOOTHING / totals.sum()), axis=1)
+    contrast[seen >= totals.sum()] = _CONTRAST_OF_MEASURES
+    return contrast**2 / np.maximum(np.bincount(feature, values) / seen, 1e-3)
