@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Hashable, Sequence
 from itertools import pairwise
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -46,9 +47,10 @@ def ordinary_p_value(token: str, encoding: str) -> float:
     alphabet, effective_symbols = ENCODINGS[encoding]
     middle = (len(alphabet) - 1) / 2
     centred = [alphabet.index(symbol) - middle for symbol in token]
-    battery = [_uniformity(token, alphabet), _runs(centred), _serial_correlation(centred, len(alphabet))]
+    halves, kinds = [place > 0 for place in centred], _kinds(token)
+    battery = [_uniformity(token, alphabet), _runs(halves), _runs(kinds), _serial_correlation(centred, len(alphabet))]
     # Most symbols of a short token occur once or never; pooled by kind they still show a word for what it is.
-    single_tests = [*battery, _uniformity(_kinds(token), _kinds(alphabet))]
+    single_tests = [*battery, _uniformity(kinds, _kinds(alphabet))]
     if any(degrees and chi_squared_cdf(value, degrees) > 1 - _REJECTION_LEVEL for value, degrees in single_tests):
         return 1.0
     value, degrees = map(sum, zip(*battery))
@@ -62,11 +64,13 @@ def _uniformity(token: str, alphabet: str) -> tuple[float, int]:
     return squares * len(alphabet) / len(token) - len(token), len(offered) - 1
 
 
-def _runs(centred: list[float]) -> tuple[float, int]:
-    """The squared z-score of the number of runs within the lower or the upper half of the alphabet."""
-    steps = len(centred) - 1
-    changes = sum(left * right < 0 for left, right in pairwise(centred))
-    return (2 * changes - steps) ** 2 / steps, 1
+def _runs(classes: Sequence[Hashable]) -> tuple[float, int]:
+    """The squared z-score of the number of runs, given how often each class occurs (Wald and Wolfowitz)."""
+    size, counts = len(classes), Counter(classes).values()
+    squares, cubes = (sum(count**power for count in counts) for power in (2, 3))
+    variance = (squares * (squares + size * (size + 1)) - 2 * size * cubes - size**3) / (size**2 * (size - 1))
+    changes = sum(left != right for left, right in pairwise(classes))
+    return ((changes - size + squares / size) ** 2 / variance, 1) if variance else (0.0, 0)
 
 
 def _serial_correlation(centred: list[float], symbols: int) -> tuple[float, int]:
