@@ -18,16 +18,20 @@ class KdTree:
     """Halves one or more points along their widest axis until no leaf has more than `leaf_size`, at least 2."""
 
     def __init__(self, points: np.ndarray, leaf_size: float):
-        self._points = points
         self._splits: list[tuple[np.ndarray, np.ndarray]] = []
-        self._leaves = [np.arange(len(points))]
+        leaves = [np.arange(len(points))]
         for _ in range(max(0, math.ceil(math.log2(len(points) / leaf_size)))):
-            axes = [points[leaf].var(axis=0).argmax() for leaf in self._leaves]
-            ordered = (leaf[points[leaf, axis].argsort(kind="stable")] for leaf, axis in zip(self._leaves, axes))
-            self._leaves = [half for leaf in ordered for half in np.array_split(leaf, 2)]
-            self._splits.append((np.array(axes), points[[upper[0] for upper in self._leaves[1::2]], axes]))
-        self._low = np.array([points[leaf].min(axis=0) for leaf in self._leaves])
-        self._high = np.array([points[leaf].max(axis=0) for leaf in self._leaves])
+            axes = [points[leaf].var(axis=0).argmax() for leaf in leaves]
+            ordered = (leaf[points[leaf, axis].argsort(kind="stable")] for leaf, axis in zip(leaves, axes))
+            leaves = [half for leaf in ordered for half in np.array_split(leaf, 2)]
+            self._splits.append((np.array(axes), points[[upper[0] for upper in leaves[1::2]], axes]))
+
+        # All leaves are padded to the size of the first. The padding has no distance, so it is never in reach.
+        self._rows = np.array([np.resize(leaf, len(leaves[0])) for leaf in leaves])
+        self._points = points[self._rows]
+        is_padding = np.arange(len(leaves[0])) >= np.array([[len(leaf)] for leaf in leaves])
+        self._squares = np.where(is_padding, np.nan, (self._points**2).sum(axis=2))
+        self._low, self._high = self._points.min(axis=1), self._points.max(axis=1)
 
     def locator(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from any points to the numbers of their leaves. It holds the splits, but not the points."""
@@ -51,11 +55,9 @@ class KdTree:
         closed, step = bounds.argsort(), 4
         rows, distances = np.zeros(0, np.int64), np.zeros(0)
         while (closed := closed[bounds[closed] <= reach()]).size or rows.size:
-            opened = np.concatenate([rows[:0], *(self._leaves[leaf] for leaf in closed[:step])])
-            closed, step = closed[step:], step * 8
-            offsets = self._points.take(opened, axis=0) - point
-            rows = np.concatenate([rows, opened])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
+            opened, closed, step = closed[:step], closed[step:], step * 8
+            squares = self._squares[opened] - self._points[opened] @ (2 * point) + point @ point
+            rows, distances = np.append(rows, self._rows[opened]), np.append(distances, squares)
             within = np.flatnonzero(distances <= reach())
             order = within[distances[within].argsort()]
             rows, distances = rows[order], distances[order]

@@ -26,7 +26,7 @@ from unstick.operators.joins import lookup
 from unstick.sources.workspace import materialize
 
 _LEAF_POINTS = 256
-_VERIFIED_AT_ONCE = 512
+_VERIFIED_AT_ONCE = 1024
 _MIN_SAMPLE_PER_CELL = 16
 
 # Rounding must not put a copy of the k-th best out of reach, or ties could go to the wrong id.
@@ -199,11 +199,10 @@ def _search_block(queries: pa.Table, rows: pa.Table, projection: _Projection, co
     askers, hits, scores = [], [], []
     if len(queries) and len(rows):
         rows = rows.sort_by("id")
-        ids, vectors = rows["id"].to_numpy(), projection.dense(rows["vector"])
-        tree = KdTree(projection.of_rows(vectors), _LEAF_POINTS)
+        block = _Block(rows["id"].to_numpy(), projection.dense(rows["vector"]), projection)
         asked = zip(projection.dense(queries["vector"]), queries["query_id"].to_numpy(), queries["floor"].to_numpy())
         for number, (query, own_id, floor) in enumerate(asked):
-            best, best_scores = _search_tree(tree, vectors, ids != own_id, query, floor, projection, count)
+            best, best_scores = block.search(query, own_id, floor, count)
             askers += [number] * len(best)
             hits += best.tolist()
             scores += best_scores.tolist()
@@ -212,28 +211,33 @@ def _search_block(queries: pa.Table, rows: pa.Table, projection: _Projection, co
     return found.append_column("score", pa.array(scores, pa.float64()))
 
 
-def _search_tree(
-    tree: KdTree,
-    vectors: np.ndarray,
-    allowed: np.ndarray,
-    query: np.ndarray,
-    floor: float,
-    projection: _Projection,
-    count: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Verify projected neighbours until the stopping test holds. `floor` rises with the k-th best score."""
-    length = np.linalg.norm(query)
-    best, scores = np.zeros(0, np.int64), np.zeros(0)
-    point = projection.of_queries(query[None])[0]
-    for batch in tree.nearest_first(point, lambda: projection.reach(floor, length), _VERIFIED_AT_ONCE):
-        # Unlike a matrix product, this sums every row in the same order, so that copies tie exactly.
-        verified = np.einsum("ij,j->i", vectors.take(batch, axis=0), query)
-        if (good := (verified >= floor) & allowed[batch]).any():
-            best, scores = np.concatenate([best, batch[good]]), np.concatenate([scores, verified[good]])
-            leading = np.lexsort((best, -scores))[:count]
-            best, scores = best[leading], scores[leading]
-            floor = scores[-1] if len(best) == count else floor
-    return best, scores
+class _Block:
+    """Vectors in the order of their ids, with a kd-tree of their projections."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: _Projection):
+        self._ids, self._vectors, self._projection = ids, vectors, projection
+        self._tree = KdTree(projection.of_rows(vectors), _LEAF_POINTS)
+        self._rough = (vectors / projection.longest).astype(np.float32)
+        self._rough_error = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
+    def search(self, query: np.ndarray, own_id: object, floor: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Verify projected neighbours until the stopping test holds. `floor` rises with the k-th best score."""
+        projection, length = self._projection, np.linalg.norm(query)
+        point, rough_query = projection.of_queries(query[None])[0], (query / length).astype(np.float32)
+        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        for batch in self._tree.nearest_first(point, lambda: projection.reach(floor, length), _VERIFIED_AT_ONCE):
+            # Single precision settles all rows but those that come within its error of the floor.
+            rough_floor = floor / (length * projection.longest) - self._rough_error
+            close = batch[self._rough.take(batch, axis=0) @ rough_query >= rough_floor]
+            if close.size:
+                # Unlike a matrix product, this sums every row in the same order, so that copies tie exactly.
+                exact = np.einsum("ij,j->i", self._vectors[close], query)
+                good = (exact >= floor) & (self._ids[close] != own_id)
+                best, scores = np.concatenate([best, close[good]]), np.concatenate([scores, exact[good]])
+                leading = np.lexsort((best, -scores))[:count]
+                best, scores = best[leading], scores[leading]
+                floor = scores[-1] if len(best) == count else floor
+        return best, scores
 
 
 def _points(projection: _Projection, project: Callable[[np.ndarray], np.ndarray]) -> Column:
