@@ -1,5 +1,7 @@
 """The models are judged on the weeks that they did not learn from."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +99,13 @@ def test_the_forecast_keeps_the_weekly_pattern_and_ignores_an_outage(spark, give
     monday = request(date="01-22 00:00")["request_date"].date()
     forecast = forecast_unanswered_requests(spark, given(request_tracking=history), first_day=monday)
     assert [row[-1] for row in rows(forecast)] == [4, 4, 4, 4, 4, 1, 0] + [0] * 7
+
+
+def test_the_forecast_learns_from_the_oldest_days_too(spark, given):
+    def forecast(per_day):
+        days = (datetime(2023, 11, 1) + timedelta(days) for days, count in enumerate(per_day) for _ in range(count))
+        history = [request(request_date=day) for day in days]
+        return rows(forecast_unanswered_requests(spark, given(request_tracking=history)), "forecast")
+
+    last_eight_weeks = [2] * 18 + [6] * 38
+    assert forecast([1] * 19 + last_eight_weeks) != forecast([9] * 19 + last_eight_weeks)

@@ -12,7 +12,8 @@ from unstick.functions import codes
 from unstick.functions.predicates import is_unanswered
 from unstick.functions.times import day, each_day
 from unstick.sources.schemas import TRACKING
-from unstick.sources.tables import Source, one_row, open_tables
+from unstick.sources.tables import Source, open_tables
+from unstick.sources.workspace import materialize
 
 
 def forecast_unanswered_requests(
@@ -21,15 +22,13 @@ def forecast_unanswered_requests(
     *,
     first_day: date = defaults.TRAIN_BEFORE,
     days: int = 7,
-    training_weeks: int = 8,
 ) -> DataFrame:
-    """Per type and day from `first_day`, the unanswered requests forecast from the weeks before, and the actual.
+    """Per type and day from `first_day`, the unanswered requests forecast from all days before, and the actual.
 
     The forecast is a weekday profile times a straight trend. Both come from medians, because an outage
     multiplies a day's count and would drag a mean along.
     """
-    start, end = first_day - timedelta(weeks=training_weeks), first_day + timedelta(days=days - 1)
-    counts = _daily_counts(open_tables(spark, source).read(TRACKING), start, end)
+    counts = _daily_counts(open_tables(spark, source).read(TRACKING), first_day, first_day + timedelta(days=days - 1))
 
     # The windows run over one row per type and day.
     of_type = Window.partitionBy("third_party_type")
@@ -61,18 +60,18 @@ def forecast_unanswered_requests(
     )
 
 
-def _daily_counts(tracking: DataFrame, start: date, end: date) -> DataFrame:
-    """The unanswered requests of each type and day as `actual`, with zeros for the days that have none."""
-    calendar = (
-        one_row(tracking.sparkSession, actual=0)
-        .withColumn("third_party_type", F.explode(F.lit(list(codes.TYPE_CODES))))
-        .withColumn("request_day", each_day(day(start), day(end)))
-    )
-    return (
+def _daily_counts(tracking: DataFrame, first_day: date, end: date) -> DataFrame:
+    """The unanswered requests of each type and day as `actual`, zeros included, from the oldest through `end`."""
+    counts = materialize(
         tracking.where(F.col("third_party_type").isin(*codes.TYPE_CODES) & is_unanswered())
-        .selectExpr("third_party_type", "to_date(request_date) AS request_day", "1 AS actual")
-        .where(F.col("request_day").between(day(start), day(end)))
-        .unionByName(calendar)
+        .selectExpr("third_party_type", "to_date(request_date) AS request_day")
+        .where(F.col("request_day") <= day(end))
         .groupBy("third_party_type", "request_day")
-        .agg(F.sum("actual").alias("actual"))
+        .agg(F.count("*").alias("actual"))
+    )
+    calendar = (
+        counts.agg(F.least(F.min("request_day"), day(first_day)).alias("start"))
+        .withColumn("third_party_type", F.explode(F.lit(list(codes.TYPE_CODES))))
+        .select("third_party_type", each_day(F.col("start"), day(end)), F.lit(0))
     )
+    return counts.union(calendar).groupBy("third_party_type", "request_day").agg(F.sum("actual").alias("actual"))
