@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import bag, rows
-from unstick.operators import components, ordered
-from unstick.operators.joins import lookup
+from unstick.operators import components, joins, ordered
+from unstick.operators.joins import fan_out, lookup
 from unstick.operators.ordered import after, before, first_rows, repeat_rows, with_running
 from unstick.operators.overlap import shared_counts
 
@@ -40,6 +40,16 @@ def test_lookup(spark, how, nulls_match, expected):
     assert rows(lookup(left, facts, ["key"], how, nulls_match)) == expected
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_tiling_does_not_change_a_join(spark, monkeypatch, nulls_match):
+    monkeypatch.setattr(joins, "PARTNERS_PER_TILE", 3)
+    left = [(key, value % 4) for key in (1, 2, 3, None) for value in range(6)]
+    right = [(key, place) for place, key in enumerate([1] * 20 + [2, 4] + [None] * 7)]
+    joined = fan_out(frame(spark, left, "key", "value"), frame(spark, right, "key", "partner"), ["key"], nulls_match)
+    pairs = [(key, value, partner) for key, value in left for its, partner in right if key == its]
+    assert bag(joined) == Counter(pair for pair in pairs if nulls_match or pair[0] is not None)
+
+
 def test_running_aggregates_carry_across_the_slices_of_hot_keys(spark):
     draw = random.Random(0)
     keys = [1] * 2500 + [None] * 2500 + [draw.randrange(2, 300) for _ in range(1000)]
@@ -91,8 +101,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, monkeypatch
     scattered = [(draw.randrange(2000, 2200), draw.randrange(2000, 2200)) for _ in range(220)]
     records = chain + hub + scattered + [(5000, None), (5001, None), (None, 1000)]
     passes = []
-    merge = components._merge_neighbours
-    monkeypatch.setattr(components, "_merge_neighbours", lambda *step: passes.append(step) or merge(*step))
+    merge = components.merge_neighbours
+    monkeypatch.setattr(components, "merge_neighbours", lambda *step: passes.append(step) or merge(*step))
 
     found = {}
     labelled = components.with_component(frame(spark, records, "member", "link"), "member", "link")

@@ -79,9 +79,9 @@ def _pending_customers(tables: Tables, policy: RetryPolicy) -> DataFrame:
 
 def _pending_establishments(tables: Tables, policy: RetryPolicy, deduplicate: bool) -> DataFrame:
     """The gate counts only a number's highest id, of any status, while the sweep takes every id."""
+    pending = tables.registrations(ESTABLISHMENTS, where=is_pending() & policy.covers("sistema_origem"))
     return (
-        with_establishment_survivors(tables.registrations(ESTABLISHMENTS))
-        .where(is_pending() & policy.covers("sistema_origem"))
+        with_establishment_survivors(tables.registrations(ESTABLISHMENTS), pending)
         .withColumnRenamed("is_highest", "in_gate")
         .withColumn("in_sweep", F.col("is_highest_pending") if deduplicate else F.lit(True))
         .drop("is_highest_pending")

@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys adaptive execution can split."""
+"""Equi-joins whose hot keys are split over tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unstick.functions.predicates import filled
+from unstick.sources.workspace import materialize, shuffle_partitions
+
+PARTNERS_PER_TILE = 64
 
 
 def lookup(
@@ -28,3 +31,26 @@ def lookup(
     fact_keys = {key: f"_fact_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {fact_key}" for key, fact_key in fact_keys.items()))
     return rows.join(facts.withColumnsRenamed(fact_keys), same_keys, how).drop(*fact_keys.values())
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """An inner `lookup` for keys that may have very many rows on both sides. No two `partners` may be equal.
+
+    Spark sizes and splits a join by its input, and so misses a key that is small going in and huge coming out.
+    The partners of such a key are therefore cut into tiles, and its rows are spread out and copied once per tile.
+    No input row then makes more than about a tile of output. `partners` is read up to three times.
+    """
+    counts = partners.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {PARTNERS_PER_TILE}) AS _tiles"))
+    crowded = (counts if nulls_match else counts.where(filled(*keys))).where("_tiles > 1")
+    if crowded.isEmpty():
+        return lookup(rows, partners, keys, "inner", nulls_match)
+    crowded, tiles = materialize(crowded), "coalesce(_tiles, 1)"
+    copied = (
+        lookup(rows, crowded, keys, nulls_match=nulls_match)
+        .repartition(shuffle_partitions(rows))
+        .selectExpr(*rows.columns, f"explode(sequence(0L, {tiles} - 1)) AS _tile")
+    )
+    tiled = lookup(partners, crowded, keys, nulls_match=nulls_match).selectExpr(
+        *partners.columns, f"pmod(xxhash64({', '.join(partners.columns)}), {tiles}) AS _tile"
+    )
+    return lookup(copied, tiled, [*keys, "_tile"], "inner", nulls_match).drop("_tile")

@@ -102,9 +102,7 @@ def with_running_in_slices(
     """`with_running` for a table whose keys are known to be few. An empty key makes it all one sequence."""
     if not key:
         return with_running_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
-    ranged = rows.repartitionByRange(*key, *map(F.expr, order))
-    # Range bounds are sampled anew on every evaluation, so the slices are fixed before they are read twice.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = _in_slices(rows, [*key, *order])
     slice_key = [*key, "_slice"]
 
     # A cut splits at most one key, so there are no more summary rows to broadcast than keys plus slices.
@@ -162,6 +160,19 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     if count * shuffle_partitions(rows) <= TOP_K_LIMIT:
         # The result is one partition anyway. Saying so stops a later write from turning this into a full sort.
         return rows.orderBy(*map(F.expr, order)).limit(count).coalesce(1)
-    counted = with_rows_before(rows, [], order)
-    fitting = counted.withColumn("copies", F.expr(f"CAST(least(copies, {count} - rows_before) AS BIGINT)"))
-    return repeat_rows(fitting).select(*rows.columns)
+    sliced = _in_slices(count_copies(rows), order)
+    # Slices before the cut are taken whole and those after it are dropped, so only one has to be sorted.
+    for cut, size in sorted(sliced.groupBy("_slice").agg(F.sum("copies")).collect()):
+        if size > count:
+            fitting = F.least("copies", count - F.zeroifnull(before(F.sum, "copies").over("copies", ["_slice"], order)))
+            edge = materialize(sliced.where(f"_slice = {cut}").withColumn("copies", fitting).where("copies > 0"))
+            sliced = sliced.where(f"_slice < {cut}").union(edge)
+            break
+        count -= size
+    return repeat_rows(sliced).select(*rows.columns)
+
+
+def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut rows into one range per shuffle partition, numbered in `_slice`."""
+    # Range bounds are sampled anew on every evaluation, so the slices are fixed before they are read twice.
+    return materialize(rows.repartitionByRange(*map(F.expr, order)).withColumn("_slice", F.spark_partition_id()))

@@ -33,14 +33,15 @@ def surviving_customers(customers: DataFrame) -> DataFrame:
     return lookup(customers, survivors, [*CUSTOMER_GROUP, "entity_id"], "semi")
 
 
-def with_establishment_survivors(establishments: DataFrame) -> DataFrame:
+def with_establishment_survivors(establishments: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The rows that have an id and a number, flagged by how the id compares within the number.
 
     `is_highest` compares with all its rows and `is_highest_pending` with its pending ones, whatever their
-    origin, type or dates. Pass the whole table, and filter afterwards.
+    origin, type or dates. Pass the whole table, and as `wanted` the part of it to return.
     """
-    rows = establishments.where(filled("entity_id", "cnpj"))
-    highest = rows.groupBy("cnpj").agg(
+    identified = filled("entity_id", "cnpj")
+    rows = (establishments if wanted is None else wanted).where(identified)
+    highest = establishments.where(identified).groupBy("cnpj").agg(
         F.max("entity_id").alias("highest"),
         F.max(F.when(is_pending(), F.col("entity_id"))).alias("highest_pending"),
     )

@@ -11,7 +11,7 @@ from unstick.functions.predicates import filled, is_answered, is_pending, is_pen
 from unstick.functions.text import is_placeholder, is_well_formed, number_core
 from unstick.operators.components import with_component
 from unstick.operators.feed import CHANGE_ORDER
-from unstick.operators.joins import lookup
+from unstick.operators.joins import fan_out, lookup
 from unstick.operators.ordered import after, before, with_running
 from unstick.operators.requests import dated
 from unstick.sources.schemas import CUSTOMERS, FEED, REGISTRATION_KEY, TRACKING
@@ -22,7 +22,8 @@ from unstick.sources.workspace import materialize
 def misspelt_tax_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of a staged and a requested spelling of one tax number, which the sweeps' exact match misses.
 
-    Rows are counted per spelling first, so only distinct spellings are ever paired.
+    Rows are counted per spelling first, so only distinct spellings are ever paired, and a core with many
+    spellings is paired in tiles.
     """
 
     def spellings(rows: DataFrame, number: str, count_name: str) -> DataFrame:
@@ -31,9 +32,9 @@ def misspelt_tax_numbers(spark: SparkSession, source: Source) -> DataFrame:
 
     tables = open_tables(spark, source)
     staged = spellings(tables.registrations(), "cnpj", "registrations")
-    requested = spellings(tables.read(TRACKING), "third_party_number", "requests")
+    requested = materialize(spellings(tables.read(TRACKING), "third_party_number", "requests"))
     return (
-        staged.join(requested, "core")
+        fan_out(staged, requested, ["core"])
         .where("cnpj <> third_party_number")
         .select("cnpj", "third_party_number", "registrations", "requests")
     )

@@ -16,7 +16,6 @@ from unstick.functions.policy import RetryPolicy
 from unstick.functions.predicates import is_pending
 from unstick.operators.backlog import SENDING_ORDER, candidates, gates, match_backlog, resend_queue
 from unstick.operators.cap import cap_setting
-from unstick.operators.joins import lookup
 from unstick.operators.ordered import first_rows
 from unstick.operators.survivors import with_establishment_survivors
 from unstick.sources.schemas import ESTABLISHMENTS, WORKLIST
@@ -78,7 +77,8 @@ def first_doc_per_entity(
 def backlog_gate(spark: SparkSession, source: Source, *, policy: RetryPolicy = defaults.POLICY) -> DataFrame:
     """The queued resends of the branches whose gate is open."""
     matches = materialize(match_backlog(open_tables(spark, source), policy, BRANCHES))
-    return lookup(resend_queue(matches), gates(matches, BRANCHES).where("has_backlog = 1"), ["branch"], "semi")
+    open_branches = [gate.branch for gate in gates(matches, BRANCHES).collect() if gate.has_backlog]
+    return resend_queue(matches.where(F.col("branch").isin(open_branches)))
 
 
 def cap_resends(spark: SparkSession, source: Source, *, policy: RetryPolicy = defaults.POLICY) -> DataFrame:
