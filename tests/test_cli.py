@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import at, cap, customer, listing, request, rows
+from tests.support import at, cap, command, customer, listing, request, rows
 from unstick import RunStore
 from unstick.catalog import all_jobs
 from unstick.cli import build_parser, run_job
@@ -38,3 +38,10 @@ def test_a_sweep_sees_the_stamps_of_the_one_before(spark, given, out_dir):
     assert run(spark, f"{line}08:00").count() == 1
     assert run(spark, f"{line}09:00").count() == 0
     assert rows(RunStore(spark, out_dir).latest(CUSTOMERS), "program_update_date") == [(at("02-01 08:00"),)]
+
+
+def test_a_sweeps_outbox_is_delivered_without_running_any_command(spark, given, out_dir):
+    rest = {"staged_customers": [customer()], "worklist": [cap(5)], "support_commands": [command(1, 1, 7, "NGAT")]}
+    run(spark, f"daily_sweep_run {given(request_tracking=[request()], **rest)} --out-dir {out_dir} --clock 2024-01-31")
+    assert run(spark, f"deliver {out_dir} --outbox messages").isEmpty()
+    assert rows(run(spark, f"deliver {out_dir}"), "outbox", "destination") == [("bureau", "customer_cnpj")]

@@ -1,12 +1,21 @@
 import json
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
-from tests.support import command, customer, listing, rows
+from tests.support import assert_matches_sql, cap, command, customer, listing, request, rows
 from unstick import RunStore
-from unstick.plans.delivery import client_endpoint, deliver, deliver_outboxes, folder_endpoints
-from unstick.plans.replays import messages_by_case
+from unstick.plans.delivery import (
+    DeliveryError,
+    client_endpoint,
+    deliver,
+    deliver_outboxes,
+    deliver_sweep_requests,
+    folder_endpoints,
+)
+from unstick.plans.dispatch import dispatch_commands
+from unstick.plans.replays import contracts_by_key, messages_by_case
+from unstick.plans.sweeps_sql import DAILY_SWEEP_RUN
 
 
 @pytest.fixture
@@ -59,3 +68,42 @@ def test_a_client_gets_each_run_once(spark, folder, out_dir, tmp_path):
 def test_an_unknown_outbox_is_refused(spark, out_dir):
     with pytest.raises(ValueError, match="no outbox named invoices"):
         deliver(RunStore(spark, out_dir), {"invoices": print})
+
+
+def test_a_command_is_sent_once_whichever_jobs_come_across_it(spark, given, out_dir):
+    commands = [command(command_id, 1, command_id, "NGAT") for command_id in range(3)]
+    contracts_by_key(spark, given(support_commands=commands[:1]), out_dir=out_dir)
+    folder = given(support_commands=commands[:2])
+    assert rows(dispatch_commands(spark, folder, out_dir=out_dir), "command_id") == [(1,)]
+    assert rows(deliver_outboxes(spark, folder, out_dir=out_dir), "command_id") == [(0,), (1,)]
+    receipts = deliver_outboxes(spark, given(support_commands=commands), out_dir=out_dir)
+    assert rows(receipts, "command_id") == [(0,), (1,), (2,)]
+    assert spark.read.parquet(f"{out_dir}/delivered/contracts").count() == 3
+
+
+def test_each_request_of_a_sweep_gets_one_receipt_with_its_whole_payload(spark, odd_dir, out_dir):
+    deliver_sweep_requests(spark, odd_dir, out_dir=out_dir)
+    receipts = deliver_sweep_requests(spark, odd_dir, out_dir=out_dir)
+    assert_matches_sql(receipts.drop("delivery_key", "source_run"), DAILY_SWEEP_RUN, odd_dir)
+    assert receipts.select("delivery_key").distinct().count() == receipts.count() > 0
+
+
+def test_after_a_clients_failure_only_requests_without_a_receipt_are_offered(spark, given, out_dir, tmp_path):
+    folder = given(request_tracking=[request()], staged_customers=[customer()] * 5, worklist=[cap(9)])
+    inbox = tmp_path / "bureau"
+    inbox.mkdir()
+
+    def client(capacity):
+        def send(row):
+            if len(list(inbox.iterdir())) >= capacity:
+                raise ConnectionError("the bureau went away")
+            (inbox / row.delivery_key).touch(exist_ok=False)
+
+        return lambda: nullcontext(send)
+
+    with pytest.raises(DeliveryError, match="3 bureau rows .* went away"):
+        deliver_sweep_requests(spark, folder, client=client(2), out_dir=out_dir)
+    assert deliver(RunStore(spark, out_dir), {}).count() == 2
+    receipts = deliver_sweep_requests(spark, folder, client=client(9), out_dir=out_dir)
+    assert rows(receipts, "delivery_key") == sorted((path.name,) for path in inbox.iterdir())
+    assert receipts.count() == 5

@@ -10,8 +10,9 @@ from unstick.plans import intake
 from unstick.plans.cycle import refresh_and_sweep
 from unstick.plans.history import enter_resends, merge_bureau_answers, record_resends
 from unstick.plans.sweep_run import Sweep
-from unstick.sources.history import HistoryStore, with_published_updates
+from unstick.sources.history import HistoryStore
 from unstick.sources.schemas import QUARANTINED_ANSWERS, TRACKING, WORKLIST
+from unstick.sources.updates import with_published_updates
 
 
 def updated(spark, folder, out_dir):
@@ -101,7 +102,7 @@ def test_one_day_of_the_history_is_replaced_and_a_look_back_opens_only_its_days(
 
     history = HistoryStore(RunStore(spark, out_dir))
     dates = {"undated": None, "old": "01-02", "kept": "01-24", "gone": "01-29 10:00", "stale": "01-30 10:00"}
-    history.start_from(tracking(*(request(name, date=text) for name, text in dates.items())))
+    history.load(tracking(*(request(name, date=text) for name, text in dates.items())))
     files = set(Path(out_dir).rglob("*.parquet"))
     reloaded = tracking(request("late", date="01-30 23:59:59"), request("ignored", date="01-24 10:00"))
     history.replace_days("reload", reloaded, [date(2024, 1, 29), date(2024, 1, 30)])

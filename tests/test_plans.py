@@ -5,17 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLOCK, bag
+from tests.support import CLOCK, bag, command, customer, listing, request
 from unstick import RetryPolicy, RunStore, Tables
 from unstick.functions.branches import BRANCHES
+from unstick.operators import replay
 from unstick.operators.backlog import match_backlog
 from unstick.operators.joins import lookup
 from unstick.operators.ordered import before, with_running
 from unstick.plans.dispatch import Call, command_outputs
 from unstick.reports.bureau import top_unanswered_numbers
 from unstick.reports.queues import open_requests
-from unstick.sources.history import HistoryStore, with_published_updates
-from unstick.sources.schemas import BUREAU_OUTBOX, COMMANDS, TRACKING
+from unstick.reports.registrations import misspelt_tax_numbers
+from unstick.sources.history import HistoryStore
+from unstick.sources.schemas import BUREAU_OUTBOX, COMMANDS, MESSAGE_OUTBOX, TRACKING
+from unstick.stages.sweep_stages import backlog_gate
 
 
 @pytest.fixture
@@ -48,17 +51,32 @@ def test_the_three_sweeps_read_the_history_once_and_only_its_look_back(spark, od
 
 def test_a_sweep_prunes_the_days_of_a_stored_history(spark, odd_dir, out_dir, plan_of):
     tables, store, policy = Tables(spark, odd_dir), RunStore(spark, out_dir), RetryPolicy(CLOCK)
-    HistoryStore(store).start_from(tables.read(TRACKING))
-    matches = match_backlog(with_published_updates(tables, store), policy, BRANCHES)
+    history = HistoryStore(store)
+    history.load(tables.read(TRACKING))
+    matches = match_backlog(tables.replacing(request_tracking=history.read()), policy, BRANCHES)
     assert re.search(r"PartitionFilters: \[[^]]*request_day#\d+ >= 2024-01-24", plan_of(matches))
     assert bag(matches) == bag(match_backlog(tables, policy, BRANCHES))
 
 
-def test_a_single_call_pushes_its_arguments_into_the_scans(spark, odd_dir, plan_of):
+@pytest.fixture
+def bureau_plans(plan_of, monkeypatch):
+    """The plans of all the steps that make the bureau outbox of some commands."""
+    steps, materialize = [], replay.materialize
+    monkeypatch.setattr(replay, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+
+    def explain(tables, commands):
+        steps.clear()
+        steps.append(command_outputs(tables, commands)[BUREAU_OUTBOX])
+        return "".join(map(plan_of, steps))
+
+    return explain
+
+
+def test_a_single_call_pushes_its_arguments_into_the_scans(spark, odd_dir, bureau_plans):
     tables = Tables(spark, odd_dir)
-    by_key = plan_of(command_outputs(tables, Call("bureau", 7, "TEP"))[BUREAU_OUTBOX])
+    by_key = bureau_plans(tables, Call("bureau", 7, "TEP"))
     assert "EqualTo(cliente_id,7)" in by_key and "EqualTo(estabelecimento_id,7)" in by_key
-    by_case = plan_of(command_outputs(tables, Call("bureau", case="CASE-2"))[BUREAU_OUTBOX])
+    by_case = bureau_plans(tables, Call("bureau", case="CASE-2"))
     assert "EqualTo(comentario,CASE-2)" in by_case
 
 
@@ -100,3 +118,43 @@ def test_a_running_total_spreads_a_hot_key_over_many_tasks(one_third_hot, many_p
     tasks = scanned.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("place"))
     _, sizes, places = zip(*tasks.collect())
     assert max(filter(None, places)) == 99_999 and max(sizes) < 20_000
+
+
+def test_only_the_survivor_rule_reads_all_establishments(spark, odd_dir, plan_of):
+    plan = plan_of(match_backlog(Tables(spark, odd_dir), RetryPolicy(CLOCK), BRANCHES))
+    probe, survivors = scans(plan, "staged_establishments")
+    assert "EqualTo(status_processamento,SOLICITADA HIGIENIZACAO)" in probe and "EqualTo(sistema_origem,REPOM)" in probe
+    assert "sistema_origem" not in survivors
+
+
+def test_the_gate_does_not_shuffle_the_queue_by_branch(spark, odd_dir, plan_of, many_partitions):
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan_of(backlog_gate(spark, odd_dir)))
+    assert keys and all("entity_id" in key for key in keys)
+
+
+def test_the_bureau_outbox_scans_the_worklist_once(spark, odd_dir, bureau_plans):
+    tables = Tables(spark, odd_dir)
+    assert len(scans(bureau_plans(tables, tables.stored(COMMANDS)), "worklist")) == 1
+
+
+def rows_per_task(frame):
+    return [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize(("option", "outbox"), [(0, MESSAGE_OUTBOX), (2, BUREAU_OUTBOX)])
+def test_a_large_case_named_by_many_commands_is_spread_over_tasks(spark, given, many_partitions, option, outbox):
+    folder = given(
+        support_commands=[command(number, option, entity_type="CLIENTE", case="CASE-1") for number in range(15_000)],
+        worklist=map(listing, range(200)),
+        staged_customers=[customer(str(number), number) for number in range(200)],
+    )
+    tables = Tables(spark, folder)
+    sizes = rows_per_task(command_outputs(tables, tables.stored(COMMANDS), outboxes=[outbox])[outbox])
+    assert sum(sizes) == 3_000_000 and max(sizes) < 750_000
+
+
+def test_a_core_with_many_spellings_is_spread_over_tasks(spark, given, many_partitions):
+    spellings = [f"7{chr(0x4E00 + number)}" for number in range(3100)]
+    folder = given(request_tracking=map(request, spellings[100:]), staged_customers=map(customer, spellings[:100]))
+    sizes = rows_per_task(misspelt_tax_numbers(spark, folder))
+    assert sum(sizes) == 300_000 and max(sizes) < 90_000

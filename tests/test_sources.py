@@ -1,17 +1,23 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import listing, request, rows
+from tests.support import command, customer, listing, request, rows
 from unstick import RunStore, Tables
+from unstick.models.forecast import forecast_unanswered_requests
+from unstick.plans.casework import run_cases_and_sweeps
 from unstick.plans.intake import validate_inputs
-from unstick.plans.replays import contracts_by_case
+from unstick.plans.replays import bureau_by_case, contracts_by_case
 from unstick.plans.sweeps import daily_sweep_run
+from unstick.reports.queues import open_requests
+from unstick.sources import runs
 from unstick.sources.files import Folder
-from unstick.sources.schemas import INPUTS, TRACKING, Table
+from unstick.sources.schemas import INPUTS, TRACKING, WORKLIST, Table
 from unstick.sources.tables import SchemaError
 from unstick.sources.workspace import materialize, shared_dir, side_by_side
 
@@ -66,7 +72,7 @@ def test_a_run_id_cannot_leave_its_folder(spark, out_dir, run_id):
         RunStore(spark, out_dir).run(run_id)
 
 
-@pytest.mark.parametrize("job", [validate_inputs, daily_sweep_run])
+@pytest.mark.parametrize("job", [validate_inputs, daily_sweep_run, open_requests, forecast_unanswered_requests])
 def test_a_wrong_schema_stops_a_job_with_a_clear_message(spark, given, tmp_path, job):
     tables = Tables(spark, given(request_tracking=[request()]))
     broken = tables.stored(TRACKING).drop("status_higienizacao").withColumn("request_id", F.lit("1"))
@@ -85,6 +91,45 @@ def test_worklist_ids_may_be_text_and_fail_only_the_case_that_holds_a_bad_one(sp
         contracts_by_case(spark, tables, case="CASE-2")
 
 
+def test_a_worklist_file_of_text_fails_only_the_calls_that_use_a_bad_id(spark, given):
+    commands = [command(option, option, entity_type="CLIENTE", case="GOOD") for option in range(3)]
+    commands += [command(10 + option, option, entity_type="CLIENTE", case="BAD") for option in range(3)]
+    commands += [command(20, 0, entity_type="FATURA", case="BAD"), command(21, 1, case="HUGE")]
+    folder = given(support_commands=commands, request_tracking=[request()], staged_customers=[customer()])
+    # The ids of the last two rows are deliberately unreadable.
+    texts = [(None, None, None, " 2.5"), (" 010 ", "TEP", "GOOD", ""), ("", "TEP", "GOOD", None)]
+    texts += [("-7", "NGAT", "BAD", None), ("1e1", "REPOM", "BAD", None), ("9" * 19, "TEP", "HUGE", None)]
+    pq.write_table(pa.table(list(zip(*texts)), names=list(WORKLIST.columns)), f"{folder}/worklist.parquet")
+
+    assert rows(run_cases_and_sweeps(spark, folder)) == [
+        (None, "sweep_customer_cnpj", 1, None),
+        (None, "sweep_customer_cpf", 0, None),
+        (None, "sweep_establishment", 0, None),
+        (0, "messages_by_case", 2, None),
+        (1, "contracts_by_case", 2, None),
+        (2, "bureau_by_case", 1, None),
+        (10, "messages_by_case", 0, "INVALID_NUMBER"),
+        (11, "contracts_by_case", 1, None),
+        (12, "bureau_by_case", 0, "INVALID_NUMBER"),
+        (20, "messages_by_case", 0, "CASE_NOT_FOUND"),
+        (21, "contracts_by_case", 0, "INVALID_NUMBER"),
+    ]
+    assert bureau_by_case(spark, folder, case="GOOD").count() == 1
+    assert rows(contracts_by_case(spark, folder, case="BAD"), "contract_id") == [(-7,)]
+    with pytest.raises(PySparkException, match="valor1 is not a number: 1e1"):
+        bureau_by_case(spark, folder, case="BAD")
+
+
+def test_readers_take_most_manifests_from_the_index(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(runs, "INDEX_EVERY", 4)
+    for number in range(9):
+        RunStore(spark, out_dir).run(f"run-{8 - number}").publish()
+    opened, read = [], Folder.read
+    monkeypatch.setattr(Folder, "read", lambda folder, name: opened.append(name) or read(folder, name))
+    assert [run.run_id for run in RunStore(spark, out_dir).runs()] == [f"run-{8 - number}" for number in range(9)]
+    assert sorted(opened) == ["index/4.json", "index/8.json", "published/run-0.json"]
+
+
 def test_a_table_that_was_not_supplied_is_named(spark):
     with pytest.raises(ValueError, match="reads worklist"):
         contracts_by_case(spark, Tables(spark))

@@ -1,19 +1,34 @@
+import os
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import CLOCK, answer, assert_matches_sql, at, change, listing, request, rows, sql_of, write_rows
+from tests.odd_rows import odd_tables
+from tests.support import (
+    CLOCK,
+    answer,
+    assert_matches_sql,
+    at,
+    change,
+    command,
+    listing,
+    request,
+    rows,
+    sql_of,
+    write_rows,
+)
 from unstick import RetryPolicy, RunStore
 from unstick.catalog import jobs_of
+from unstick.plans.dispatch import dispatch_commands
 from unstick.sources.runs import Run
-from unstick.sources.schemas import ANSWERS, FEED, QUARANTINED_ANSWERS, TRACKING, WORKLIST
+from unstick.sources.schemas import ANSWERS, FEED, INPUTS, QUARANTINED_ANSWERS, STAGED, TRACKING, WORKLIST
 from unstick.sources.workspace import side_by_side
-from unstick.streaming import live_table
+from unstick.streaming import live_table, outboxes, runner
 from unstick.streaming.monitors import AnswerTimeouts, RequestBursts, stream_answer_timeouts, stream_request_bursts
-from unstick.streaming.outboxes import start_answer_ingest, stream_route_contracts
-from unstick.streaming.runner import read_inbox
+from unstick.streaming.outboxes import start_answer_ingest, stream_dispatch_commands, stream_route_contracts
+from unstick.streaming.runner import InputChangedError, read_inbox
 from unstick.streaming.state import PendingCustomers, stream_pending_customers, stream_request_state
 
 
@@ -112,10 +127,59 @@ def test_redelivered_answers_land_and_are_quarantined_once(spark, arrive, out_di
     assert quarantined == [(2, "no_request_id"), (3, "no_time"), (4, "no_status")]
 
 
-def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, arrive, tmp_path, out_dir):
-    for entity_id in range(2):
+@pytest.mark.parametrize("files", [0, 1, 2, 3])
+def test_a_folder_is_streamed_in_place_and_followed_whatever_it_held(spark, arrive, tmp_path, out_dir, files):
+    (tmp_path / "worklist.parquet").mkdir()
+    for entity_id in range(files):
         arrive(WORKLIST, listing(entity_id))
-    stream_route_contracts(spark, tmp_path, out_dir=out_dir, batches=2)
-    arrive(WORKLIST, listing(2))
-    assert rows(stream_route_contracts(spark, tmp_path, out_dir=out_dir), "contract_id") == [(0,), (1,), (2,)]
+    stream_route_contracts(spark, tmp_path, out_dir=out_dir)
+    arrive(WORKLIST, listing(files))
+    # A file that is moved in can be much older than the others.
+    os.utime(tmp_path / "worklist.parquet" / f"{files}.parquet", (10**9, 10**9))
+    routed = rows(stream_route_contracts(spark, tmp_path, out_dir=out_dir), "contract_id")
+    assert routed == [(entity_id,) for entity_id in range(files + 1)]
     assert not (Path(out_dir) / "inbox").exists()
+
+
+def test_every_stream_picks_up_a_file_added_to_a_folder_of_one(spark, odd_dir, tmp_path):
+    def in_two_deliveries(job):
+        folder, tables = tmp_path / job.__name__, odd_tables(seed=1)
+        standing_still = (WORKLIST, *STAGED) if job is stream_dispatch_commands else ()
+        for half in (0, 1):
+            for table in INPUTS:
+                records = tables[table.name]
+                if table in standing_still:
+                    records = [] if half else records
+                else:
+                    records = records[half::2]
+                (folder / f"{table.name}.parquet").mkdir(parents=True, exist_ok=True)
+                write_rows(folder / f"{table.name}.parquet" / f"{half}.parquet", table, records)
+            result = job(spark, folder, out_dir=folder / "out")
+        assert_matches_sql(result, sql_of(job), odd_dir)
+
+    side_by_side(spark, [lambda job=job: in_two_deliveries(job) for job in jobs_of("Streams").values()])
+
+
+def test_a_lone_file_that_has_changed_stops_the_stream(spark, tmp_path, out_dir):
+    write_rows(tmp_path / "worklist.parquet", WORKLIST, [listing(1)])
+    stream_route_contracts(spark, tmp_path, out_dir=out_dir)
+    write_rows(tmp_path / "worklist.parquet", WORKLIST, [listing(2)])
+    with pytest.raises(InputChangedError, match="worklist has changed"):
+        stream_route_contracts(spark, tmp_path, out_dir=out_dir)
+
+
+def test_a_batch_is_bounded_by_files_and_not_by_a_share(spark, arrive, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FILES_PER_BATCH", 2)
+    for entity_id in range(9):
+        arrive(WORKLIST, listing(entity_id))
+    assert stream_route_contracts(spark, tmp_path, out_dir=out_dir).count() == 9
+    assert len(RunStore(spark, out_dir).runs()) == 5
+
+
+def test_the_command_stream_narrows_its_tables_once_and_skips_what_has_run(spark, given, out_dir, monkeypatch):
+    narrowings, narrow = [], outboxes._narrow_for_commands
+    monkeypatch.setattr(outboxes, "_narrow_for_commands", lambda tables: narrowings.append(1) or narrow(tables))
+    commands = [command(command_id, 1, case="CASE-1") for command_id in range(3)]
+    dispatch_commands(spark, given(support_commands=commands[:1], worklist=[listing()]), out_dir=out_dir)
+    sent = stream_dispatch_commands(spark, given(support_commands=commands, worklist=[listing()]), out_dir=out_dir)
+    assert rows(sent, "command_id") == [(0,), (1,), (2,)] and len(narrowings) == 1

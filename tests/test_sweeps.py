@@ -9,13 +9,13 @@ from tests.support import CLOCK, PENDING, at, bag, cap, customer, establishment,
 from unstick import RetryPolicy, RunStore, Tables
 from unstick.functions.branches import BRANCHES, CUSTOMER_BRANCHES, CUSTOMER_CNPJ, ESTABLISHMENT
 from unstick.operators import ordered
-from unstick.operators.stamps import apply_stamps, stamped_ids
+from unstick.operators.stamps import apply_stamps
 from unstick.plans import sweep_run, sweeps
 from unstick.plans.sweep_run import OvertakenError, Sweep
 from unstick.plans.sweeps import run_sweeps
 from unstick.reports.queues import sweep_cap
-from unstick.sources.history import with_published_updates
 from unstick.sources.schemas import BUREAU_OUTBOX, CUSTOMERS, ESTABLISHMENTS, REJECTS, RUN_LOG, STAMPED_IDS
+from unstick.sources.updates import with_published_updates
 from unstick.stages.sweep_stages import join_backlog
 
 POLICY = RetryPolicy(CLOCK)
@@ -147,8 +147,16 @@ def test_an_id_goes_out_under_its_first_number_and_is_stamped_everywhere(spark,
     assert rows(sweep.run.read(STAMPED_IDS)) == [("CLIENTE", 10, 3, CLOCK)]
 
     later = POLICY.at(CLOCK + timedelta(hours=1))
-    assert bag(apply_stamps(snapshot, CUSTOMERS, sweep.requests(), later)) == bag(snapshot)
-    assert stamped_ids(snapshot, CUSTOMERS, sweep.requests(), later).isEmpty()
+    again = apply_stamps(snapshot, CUSTOMERS, sweep.requests(), later)
+    assert bag(again.drop("just_stamped")) == bag(snapshot)
+    assert again.where("just_stamped").isEmpty()
+
+
+def test_a_table_without_resends_gets_no_new_snapshot(spark, given):
+    staged = {"staged_customers": [customer()], "staged_establishments": [establishment("B")]}
+    sweep = run_sweeps(spark, given(request_tracking=[request()], worklist=[cap(5)], **staged))
+    assert sweep.run.parts(CUSTOMERS) and not sweep.run.parts(ESTABLISHMENTS)
+    assert rows(sweep.snapshot(ESTABLISHMENTS), "cnpj", "program_update_date") == [("B", None)]
 
 
 @pytest.fixture

@@ -8,18 +8,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from unstick.models import answer_delay, forecast, no_answer
-from unstick.plans import cycle, delivery, dispatch, history, intake, replays, sweeps
-from unstick.reports import blind_spots, bureau, cases, estimates, queues, registrations
+from unstick.plans import casework, cycle, delivery, dispatch, history, intake, replays, sweeps
+from unstick.reports import blind_spots, bureau, cases, estimates, queues, registrations, trails
 from unstick.stages import input_stages, replay_stages, sweep_stages
 from unstick.streaming import monitors, outboxes, state
 
 Job = Callable[..., DataFrame]
 
 SECTIONS = {
-    "Support": (dispatch, replays, delivery),
+    "Support": (dispatch, replays, casework, delivery),
     "Sweeps": (sweeps, cycle),
     "Loads": (intake, history),
-    "Reports": (queues, blind_spots, cases, registrations, bureau, estimates),
+    "Reports": (queues, blind_spots, cases, registrations, bureau, trails, estimates),
     "Streams": (outboxes, state, monitors),
     "Models": (no_answer, answer_delay, forecast),
     "Stages": (input_stages, replay_stages, sweep_stages),

@@ -1,6 +1,7 @@
 """The command line: `python -m unstick <job> <input folder> [options]`.
 
-A job's options are its function's keyword arguments, so the two cannot drift apart.
+A job's options are its function's keyword arguments, so the two cannot drift apart. The one command without
+input is `deliver <output folder>`, which hands over what jobs have published.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from unstick.catalog import Job, all_jobs
 from unstick.functions import codes
 from unstick.functions.policy import RetryPolicy
+from unstick.plans.delivery import default_endpoints, deliver, folder_endpoints
 from unstick.plans.dispatch import Call
 from unstick.session import build_session
-from unstick.sources.history import with_published_updates
 from unstick.sources.runs import RunStore
+from unstick.sources.schemas import OUTBOXES
 from unstick.sources.tables import Tables
+from unstick.sources.updates import with_published_updates
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -44,14 +47,23 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input", help="the folder that holds <table>.parquet")
-        command.add_argument("--updates-from", metavar="DIR", help="prefer the tables that jobs published there")
+        command.add_argument("--updates-from", metavar="DIR", help="add the updates that jobs published there")
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder, not the screen")
         for option, kind in _options(job):
             _add_option(command, option, kind)
+    command = commands.add_parser("deliver", help="Deliver the published outboxes, without running any job.")
+    command.add_argument("out_dir", help="the folder that jobs published in")
+    command.add_argument("--outbox", action="append", choices=[outbox.name for outbox in OUTBOXES])
+    command.add_argument("--to", metavar="DIR", help="where to drop the rows; by default <out_dir>/delivered")
+    command.add_argument("--save", metavar="DIR", help="write the receipts to this new folder, not the screen")
     return parser
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.job == "deliver":
+        store = RunStore(spark, arguments.out_dir)
+        endpoints = folder_endpoints(arguments.to) if arguments.to else default_endpoints(store)
+        return deliver(store, {name: endpoints[name] for name in arguments.outbox or endpoints})
     job = all_jobs()[arguments.job]
     tables = Tables(spark, arguments.input)
     if arguments.updates_from:

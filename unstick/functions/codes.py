@@ -38,8 +38,9 @@ REQUEST_TYPE = "C"
 THIRD_PARTY_ID = 1
 PLACEHOLDER_BIRTH_DATE = date(1969, 10, 29)
 
-# Error codes of a call without a route, of a missing sweep cap and of a repeated one.
+# Error codes of a call without a route, of one that meets an unreadable id, of a missing cap and of a repeated one.
 NO_ROUTE = "CASE_NOT_FOUND"
+UNREADABLE_ID = "INVALID_NUMBER"
 CAP_MISSING = "NO_DATA_FOUND"
 CAP_REPEATED = "TOO_MANY_ROWS"
 

@@ -29,3 +29,14 @@ def is_placeholder(number: str) -> Column:
 def number_core(number: str) -> Column:
     """The tax number's ASCII digits without leading zeros, which all its spellings share; null if none."""
     return F.expr(f"nullif(trim(LEADING '0' FROM regexp_replace({number}, '[^0-9]+', '')), '')")
+
+
+def number_from_text(text: str, kind: str) -> Column:
+    """The `bigint` or decimal that a text column spells between outer spaces, or null if it spells none that fits."""
+    digits = "[0-9]+" if kind == "bigint" else r"[0-9]+\.?[0-9]*|\.[0-9]+"
+    return F.when(matches_whole(F.trim(text), f"-?(?>{digits})"), F.trim(text).try_cast(kind))
+
+
+def unreadable_number(text: str, kind: str) -> Column:
+    """The text itself if it is neither blank nor a `number_from_text`, and otherwise null."""
+    return F.when((F.trim(text) != "") & number_from_text(text, kind).isNull(), F.col(text))

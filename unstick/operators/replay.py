@@ -23,7 +23,8 @@ from unstick.functions.routing import (
     picks_job,
     single_key_contract_route,
 )
-from unstick.operators.joins import lookup
+from unstick.operators.joins import fan_out, lookup
+from unstick.sources.workspace import materialize
 
 # What a bureau command asks for. Commands that ask for the same thing share one selection.
 SELECTION = ("case_tag", "key_id", "key_origin")
@@ -46,7 +47,7 @@ def single_keys(commands: DataFrame) -> DataFrame:
 def command_keys(commands: DataFrame, worklist: DataFrame) -> DataFrame:
     """The keys of each command, whichever its mode."""
     by_case = commands.selectExpr("command_id", "tipo", "chamado AS case_tag")
-    return single_keys(commands).unionByName(lookup(listed_keys(worklist), by_case, ["case_tag"], "inner"))
+    return single_keys(commands).unionByName(fan_out(listed_keys(worklist), by_case, ["case_tag"]))
 
 
 def route_messages(keys: DataFrame) -> DataFrame:
@@ -112,17 +113,18 @@ def requests_per_selection(commands: DataFrame, pending: DataFrame, worklist: Da
     """The bureau requests of each distinct `SELECTION`. Commands by key need no worklist."""
     selections = commands.select(*selection_columns())
     lists = selections.where(filled("key_id", "key_origin")).withColumn("entity_id", F.col("key_id"))
-    if worklist is not None:
-        called = lookup(listed_keys(worklist), selections.select("case_tag").distinct(), ["case_tag"], "semi")
-        lists = lists.unionByName(called.drop("origin"), allowMissingColumns=True)
-    return requests_per_list(pending, lists.distinct(), SELECTION)
+    if worklist is None:
+        return requests_per_list(pending, lists.distinct(), SELECTION)
+    called = lookup(listed_keys(worklist), selections.select("case_tag").distinct(), ["case_tag"], "semi")
+    lists = lists.unionByName(called.drop("origin"), allowMissingColumns=True)
+    return requests_per_list(pending, materialize(lists.distinct()), SELECTION)
 
 
 def command_requests(commands: DataFrame, pending: DataFrame, worklist: DataFrame | None = None) -> DataFrame:
     """The bureau requests of each command. Separate commands never merge."""
-    calls = commands.select("command_id", *selection_columns())
+    calls = commands.select("command_id", *selection_columns()).where(filled("case_tag") | filled(*SELECTION[1:]))
     requests = requests_per_selection(commands, pending, worklist)
-    return lookup(requests, calls, SELECTION, "inner", nulls_match=True).drop("key_id", "key_origin")
+    return fan_out(requests, calls, SELECTION, nulls_match=True).drop("key_id", "key_origin")
 
 
 def request_log(requests: DataFrame) -> DataFrame:
@@ -152,9 +154,35 @@ def route_rejects(commands: DataFrame, worklist: DataFrame | None = None, all_ro
     detail = F.when(picks_job("messages"), F.format_string("no queue for entity type %s", "tipo")).otherwise(
         F.format_string("no single-key contract handler for origin %s", "origem")
     )
-    return failed.select(
-        "command_id",
-        F.concat_ws("_", command_job(), command_mode()).alias("job"),
-        F.lit(codes.NO_ROUTE).alias("error_code"),
-        detail.alias("detail"),
+    return _rejects(failed, codes.NO_ROUTE, detail)
+
+
+def split_off_unreadable(commands: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The commands that meet no unreadable id in `Tables.listings`, and one reject for each of the others.
+
+    A command without a route fails on that first, and contracts never read the ids of the origins they skip.
+    """
+    unreadable = (
+        listings.where(filled("unreadable_id"))
+        .groupBy(F.col("comentario").alias("chamado"))
+        .agg(
+            F.min("unreadable_id").alias("any_id"),
+            F.min(F.when(contract_route("sistema_pedido").isNotNull(), F.col("unreadable_id"))).alias("routed_id"),
+        )
     )
+    met = F.when(picks_job("contracts"), F.col("routed_id")).when(
+        command_job().isNotNull() & ~lacks_route(), F.col("any_id")
+    )
+    checked = lookup(commands, unreadable, ["chamado"])
+    detail = F.format_string("the case lists the unreadable id '%s'", met)
+    rejects = _rejects(checked.where(met.isNotNull()), codes.UNREADABLE_ID, detail)
+    return checked.where(met.isNull()).select(*commands.columns), rejects
+
+
+def job_name() -> Column:
+    """A command's job and mode as one name, such as `bureau_by_case`."""
+    return F.concat_ws("_", command_job(), command_mode()).alias("job")
+
+
+def _rejects(commands: DataFrame, error_code: str, detail: Column) -> DataFrame:
+    return commands.select("command_id", job_name(), F.lit(error_code).alias("error_code"), detail.alias("detail"))

@@ -18,27 +18,36 @@ def sent_ids(requests: DataFrame, staged: StagedTable) -> DataFrame:
 
 
 def rows_to_stamp(rows: DataFrame, staged: StagedTable, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """The rows that `apply_stamps` changes."""
+    """The rows that `apply_stamps` changes, as they are before."""
     ids = sent_ids(requests, staged).toDF(staged.id_column)
     return lookup(rows.where(policy.retry_due()), ids, [staged.id_column], "semi")
 
 
-def stamped_ids(rows: DataFrame, staged: StagedTable, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """The ids that `apply_stamps` changes, for users who would rather MERGE than swap snapshots."""
-    return (
-        rows_to_stamp(rows, staged, requests, policy)
-        .groupBy(F.col(staged.id_column).alias("entity_id"))
-        .agg(F.count("*").alias("stamped_rows"))
-        .withColumns({"entity_type": F.lit(staged.entity_type), "program_update_date": policy.clock()})
-    )
-
-
 def apply_stamps(rows: DataFrame, staged: StagedTable, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """The whole table, with the run clock stamped on every due row of a sent id.
+    """The whole table, with the run clock stamped on every due row of a sent id. `just_stamped` marks those.
 
     Only id and stamp decide, so the id's rows under other numbers, origins and statuses are stamped too.
     A stamped row is no longer due, which is why applying the same requests twice changes nothing.
     """
-    ids = sent_ids(requests, staged).selectExpr(f"entity_id AS {staged.id_column}", "true AS was_sent")
-    stamp = F.coalesce(F.when(F.col("was_sent") & policy.retry_due(), policy.clock()), "program_update_date")
-    return lookup(rows, ids, [staged.id_column]).withColumn("program_update_date", stamp).drop("was_sent")
+    ids = sent_ids(requests, staged).selectExpr(f"entity_id AS {staged.id_column}", "true AS just_stamped")
+    is_stamped = (F.col("just_stamped") & policy.retry_due()).eqNullSafe(True)
+    stamp = F.when(is_stamped, policy.clock()).otherwise(F.col("program_update_date"))
+    return lookup(rows, ids, [staged.id_column]).withColumns({"program_update_date": stamp, "just_stamped": is_stamped})
+
+
+def restore_stamps(rows: DataFrame, staged: StagedTable, stamps: DataFrame) -> DataFrame:
+    """Put the stamps of earlier sweeps on a newer version of a staged table, which does not hold them.
+
+    Stamps are matched by registration (id, origin and organisation), so one that is new under a resent id starts
+    without. A row takes its registration's last stamp unless its own made it due on none of the days in between.
+    """
+    key = [staged.id_column, "sistema_origem", "org_id"]
+    spans = (
+        stamps.where(F.col("entity_type") == staged.entity_type)
+        .withColumnRenamed("entity_id", staged.id_column)
+        .groupBy(*key)
+        .agg(F.min("program_update_date").alias("first_stamp"), F.max("program_update_date").alias("last_stamp"))
+    )
+    was_due = "(to_date(program_update_date) + 1 BETWEEN to_date(first_stamp) AND to_date(last_stamp)) IS NOT FALSE"
+    stamp = F.expr(f"coalesce(if({was_due}, last_stamp, NULL), program_update_date)")
+    return lookup(rows, spans, key, nulls_match=True).withColumn("program_update_date", stamp).select(*rows.columns)

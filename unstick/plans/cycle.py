@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unstick import defaults
 from unstick.functions.policy import RetryPolicy
+from unstick.operators.stamps import restore_stamps
 from unstick.plans.history import enter_resends, merge_bureau_answers
 from unstick.plans.intake import upsert_customer_feed
 from unstick.plans.sweeps import run_sweeps
-from unstick.sources.history import HistoryStore, with_published_updates
-from unstick.sources.runs import RunStore
+from unstick.sources.history import HistoryStore
+from unstick.sources.runs import Run, RunStore
+from unstick.sources.schemas import CUSTOMERS, STAMPED_REGISTRATIONS
 from unstick.sources.tables import Source, open_tables
+from unstick.sources.updates import with_published_updates
 
 
 def refresh_and_sweep(
@@ -20,17 +23,25 @@ def refresh_and_sweep(
     """Apply the customer feed and the answers, sweep the fresh tables, and enter the resends in the history.
 
     Refreshing first keeps the cap from being spent on what was answered or settled overnight. The steps start
-    from the tables that earlier days left in `out_dir`, and are published as `feed-<date>`, `answers-<date>`
-    and `sweep-<date>`, so a second call on the same date only finishes what is missing. Returns the requests.
+    from today's inputs with the updates of earlier days in `out_dir`, and are published as `feed-<date>`,
+    `answers-<date>` and `sweep-<date>`, so a second call on the same date only finishes what is missing. Returns
+    the requests.
     """
-    inputs, store = open_tables(spark, source), RunStore(spark, out_dir)
+    store = RunStore(spark, out_dir)
+    tables, history = with_published_updates(open_tables(spark, source), store), HistoryStore(store)
     out_dir = store.folder.path
 
-    stale = with_published_updates(inputs, store)
-    upsert_customer_feed(spark, stale, out_dir=out_dir, run_id=f"feed-{policy.today}")
-    merge_bureau_answers(spark, stale, out_dir=out_dir, run_id=f"answers-{policy.today}")
+    customers = upsert_customer_feed(spark, tables, out_dir=out_dir, run_id=f"feed-{policy.today}")
+    merge_bureau_answers(spark, tables, out_dir=out_dir, run_id=f"answers-{policy.today}")
 
-    fresh = with_published_updates(inputs, store)
+    # After a stop, another sweep may have stamped customers since the feed was applied.
+    customers = restore_stamps(customers, CUSTOMERS, store.read(STAMPED_REGISTRATIONS, _runs_after_feed(store, policy)))
+    fresh = tables.replacing(staged_customers=customers, request_tracking=history.read(since=policy.lookback_start))
     sweep = run_sweeps(spark, fresh, policy=policy, out_dir=out_dir, run_id=f"sweep-{policy.today}")
-    enter_resends(HistoryStore(store), sweep)
+    enter_resends(history, sweep)
     return sweep.requests()
+
+
+def _runs_after_feed(store: RunStore, policy: RetryPolicy) -> list[Run]:
+    feed = store.run(f"feed-{policy.today}")
+    return [run for run in store.runs() if run.sequence > feed.sequence]

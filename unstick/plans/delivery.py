@@ -1,8 +1,8 @@
 """Handing published outbox rows to the queues, the contract handlers and the bureau client.
 
-Every row gets a `delivery_key` that is the same on every attempt. A run's outbox is offered to its endpoint
-until a receipt for it is published, and never after that. A stop or a retried task can offer a row a second
-time before then, so an endpoint must ignore the keys that it has already taken.
+Every row gets a `delivery_key` that is the same on every attempt. A row is offered to its endpoint until a receipt
+for it is published, and never after that. A stop or a retried task can offer a row a second time before then, so
+an endpoint must ignore the keys that it has already taken.
 """
 
 from __future__ import annotations
@@ -10,20 +10,30 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import partial
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from unstick import defaults
+from unstick.functions.policy import RetryPolicy
 from unstick.operators.ordered import count_copies, repeat_rows
-from unstick.plans.dispatch import dispatch
+from unstick.plans.dispatch import dispatch, not_taken
+from unstick.plans.sweeps import run_sweeps
 from unstick.sources.files import Folder
-from unstick.sources.runs import Outputs, Run, RunStore
-from unstick.sources.schemas import COMMANDS, OUTBOXES, STAGED, WORKLIST, Table
+from unstick.sources.runs import Run, RunStore
+from unstick.sources.schemas import BUREAU_OUTBOX, BUREAU_PAYLOAD, COMMANDS, OUTBOXES, STAGED, WORKLIST, Table
 from unstick.sources.tables import Source, open_tables
+from unstick.sources.updates import with_published_updates
 from unstick.sources.workspace import materialize, side_by_side
 
-# Takes the rows of one run and outbox, each with its `delivery_key` and `destination`, and returns once all are in.
-Endpoint = Callable[[DataFrame], None]
+# Takes rows of one run and outbox, each with its `delivery_key` and `destination`. It returns nothing once all
+# are in, or else (delivery_key, error) of those that are not. If it raises, none counts as delivered.
+Endpoint = Callable[[DataFrame], DataFrame | None]
+
+# Opens a connection, as a context manager that gives the function which sends one row.
+Client = Callable[[], AbstractContextManager[Callable[[Row], None]]]
 
 RECEIPTS = Table(
     "delivery_receipts",
@@ -38,6 +48,10 @@ RECEIPTS = Table(
 )
 
 
+class DeliveryError(RuntimeError):
+    """An endpoint took only some rows. Those have their receipts, and the next delivery offers only the others."""
+
+
 def folder_endpoint(path: str) -> Endpoint:
     """An endpoint that drops rows into a folder per run and destination, for a receiver that polls files."""
 
@@ -54,19 +68,25 @@ def folder_endpoint(path: str) -> Endpoint:
     return deliver_to_folder
 
 
-def client_endpoint(connect: Callable[[], AbstractContextManager[Callable[[Row], None]]]) -> Endpoint:
+def client_endpoint(connect: Client) -> Endpoint:
     """An endpoint that calls a client on the executors, with one connection per partition.
 
-    `connect()` is a context manager that gives the function which sends a row. That function should pass
-    the row's `delivery_key` on as the receiver's idempotency key.
+    The client should pass each row's `delivery_key` on as the receiver's idempotency key. After its first error,
+    the rest of the partition waits for the next delivery.
     """
 
-    def send_partition(rows: Iterator[Row]) -> None:
+    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with connect() as send:
-            for row in rows:
-                send(row)
+            for batch in batches:
+                for place, row in enumerate(batch.to_pylist()):
+                    try:
+                        send(Row(**row))
+                    except Exception as error:
+                        for rest in chain([batch[place:]], batches):
+                            yield rest.select(["delivery_key"]).append_column("error", [repr(error)] * len(rest))
+                        return
 
-    return lambda rows: rows.foreachPartition(send_partition)
+    return lambda rows: rows.mapInArrow(send_partition, "delivery_key string, error string")
 
 
 def addressed(run: Run, outbox: Table) -> DataFrame:
@@ -88,7 +108,7 @@ def addressed(run: Run, outbox: Table) -> DataFrame:
 
 
 def deliver(store: RunStore, endpoints: Mapping[str, Endpoint]) -> DataFrame:
-    """Deliver every published run that has no receipt yet, and return all the receipts.
+    """Deliver every published row that has no receipt yet, and return all the receipts. No job is run.
 
     `endpoints` maps "messages", "contracts" and "bureau" to their endpoints; an outbox left out waits. The
     outboxes are served at the same time, each in the order in which its runs were published.
@@ -98,41 +118,77 @@ def deliver(store: RunStore, endpoints: Mapping[str, Endpoint]) -> DataFrame:
         raise ValueError(f"there is no outbox named {', '.join(sorted(unknown))}")
     runs = store.runs()
 
-    def hand_over(run: Run, outbox: Table) -> Outputs:
-        rows = materialize(addressed(run, outbox))
-        endpoints[outbox.name](rows)
-        return {RECEIPTS: rows}
-
     def serve(outbox: Table) -> None:
         for run in runs:
             if run.parts(outbox):
-                receipt = store.run(f"delivered-{outbox.name}-{run.run_id}")
-                receipt.save("receipts", partial(hand_over, run, outbox)).publish()
+                _hand_over(run, outbox, endpoints[outbox.name])
 
     side_by_side(store.spark, [partial(serve, outbox) for outbox in OUTBOXES if outbox.name in endpoints])
     return store.read(RECEIPTS)
 
 
+def _hand_over(run: Run, outbox: Table, endpoint: Endpoint) -> None:
+    """Offer the rows without a receipt. Receipts of an attempt that left some over are published as a part."""
+    store, name = run.store, f"delivered-{outbox.name}-{run.run_id}"
+    if store.run(name).published:
+        return
+    parts = [earlier for earlier in store.runs() if earlier.run_id.startswith(f"{name}.part-")]
+    rows = materialize(addressed(run, outbox).join(store.read(RECEIPTS, parts), "delivery_key", "anti"))
+    refused = endpoint(rows)
+    if refused is not None and (failure := (refused := materialize(refused)).first()):
+        store.publish(f"{name}.part-{len(parts)}", {RECEIPTS: rows.join(refused, "delivery_key", "anti")})
+        raise DeliveryError(f"{refused.count()} {outbox.name} rows of run {run.run_id} wait: {failure.error}")
+    store.publish(name, {RECEIPTS: rows})
+
+
 def folder_endpoints(drop_dir: str) -> dict[str, Endpoint]:
     """A `folder_endpoint` for each outbox, under one folder."""
     return {outbox.name: folder_endpoint(f"{drop_dir}/{outbox.name}") for outbox in OUTBOXES}
 
 
+def default_endpoints(store: RunStore) -> dict[str, Endpoint]:
+    return folder_endpoints(f"{store.folder.path}/delivered")
+
+
 def deliver_outboxes(
     spark: SparkSession,
     source: Source,
     *,
     endpoints: Mapping[str, Endpoint] | None = None,
     out_dir: str | None = None,
-    run_id: str = "commands",
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run the support commands and deliver their outboxes, returning one receipt per row handed over.
+    """Run the support commands that have not run yet and deliver all outboxes, returning one receipt per row.
 
     Without `endpoints`, the rows are dropped into folders under `<out_dir>/delivered`.
     """
     tables = open_tables(spark, source, check=[COMMANDS, WORKLIST, *STAGED])
     store = RunStore(spark, out_dir)
-    dispatch(tables, tables.stored(COMMANDS), store.run(run_id))
-    if endpoints is None:
-        endpoints = folder_endpoints(f"{store.folder.path}/delivered")
-    return deliver(store, endpoints)
+    waiting = not_taken(tables.stored(COMMANDS), store)
+    if not waiting.isEmpty():
+        dispatch(tables, waiting, store.run(run_id))
+    return deliver(store, default_endpoints(store) if endpoints is None else endpoints)
+
+
+def deliver_sweep_requests(
+    spark: SparkSession,
+    source: Source,
+    *,
+    client: Client | None = None,
+    policy: RetryPolicy = defaults.POLICY,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Publish the day's sweeps, deliver the bureau outbox, and return each accepted request with its receipt.
+
+    The run id defaults to `sweep-<date>`, so a second call on that date only finishes the delivery. The sweeps see
+    the stamps published in `out_dir`. Without a `client`, the requests are recorded under `<out_dir>/delivered`.
+    """
+    store = RunStore(spark, out_dir)
+    tables = with_published_updates(open_tables(spark, source), store)
+    run_sweeps(spark, tables, policy=policy, out_dir=store.folder.path, run_id=run_id or f"sweep-{policy.today}")
+    endpoint = client_endpoint(client) if client else default_endpoints(store)[BUREAU_OUTBOX.name]
+    receipts = deliver(store, {BUREAU_OUTBOX.name: endpoint})
+    accepted = receipts.withColumn("request", F.from_json("payload", BUREAU_OUTBOX.ddl))
+    fields = (f"request.{name}" for name in (*BUREAU_PAYLOAD, "entity_id"))
+    return accepted.select("delivery_key", "source_run", *fields)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,11 +13,12 @@ from unstick import defaults
 from unstick.functions import codes
 from unstick.functions.branches import BRANCHES, payload_fields
 from unstick.functions.policy import RetryPolicy
-from unstick.functions.predicates import has_key
+from unstick.functions.predicates import has_key, in_case
 from unstick.functions.routing import picks_job
 from unstick.operators import replay
 from unstick.operators.backlog import gates, match_backlog, shut_gate_log
 from unstick.operators.cap import cap_rejects, cap_setting
+from unstick.operators.joins import lookup
 from unstick.sources.runs import Outputs, Run, RunStore
 from unstick.sources.schemas import (
     BUREAU_OUTBOX,
@@ -27,11 +29,13 @@ from unstick.sources.schemas import (
     REJECTS,
     RUN_LOG,
     STAGED,
+    TAKEN_COMMANDS,
     TRACKING,
     WORKLIST,
     Table,
 )
 from unstick.sources.tables import Source, Tables, one_row, open_tables
+from unstick.sources.workspace import side_by_side
 
 # The columns under which the three outboxes are shown together.
 _ALL_OUTBOXES = Table(
@@ -74,41 +78,65 @@ class Call:
         return COMMANDS.conform(command)
 
 
-def command_outputs(tables: Tables, commands: DataFrame | Call, all_routes: bool = False) -> Outputs:
-    """What the commands put in each outbox, and their rejects.
+def command_outputs(
+    tables: Tables, commands: DataFrame | Call, all_routes: bool = False, outboxes: Sequence[Table] = OUTBOXES
+) -> Outputs:
+    """What the commands put in each of the `outboxes`, and their rejects.
 
-    A command without a route is rejected and does not stop the others. An unknown option does nothing.
+    A command without a route, or whose case lists an unreadable id, is rejected and does not stop the others. An
+    unknown option does nothing.
     """
-    worklist, pending = tables.read(WORKLIST), tables.pending()
-    if isinstance(commands, Call):
-        # The arguments of a single call are constants, with which the scans can skip most of their files.
-        worklist = tables.listed(commands.case)
-        if not commands.case:
-            pending = pending.where(has_key(commands.entity_id, commands.origin))
-        commands = commands.as_commands(tables.spark)
-    commands = COMMANDS.empty_as_null(commands)
-    message_keys = replay.command_keys(commands.where(picks_job("messages")), worklist)
-    contract_keys = replay.command_keys(commands.where(picks_job("contracts")), worklist)
-    requests = replay.command_requests(commands.where(picks_job("bureau")), pending, worklist)
-    return {
-        MESSAGE_OUTBOX: replay.route_messages(message_keys),
-        CONTRACT_OUTBOX: replay.route_contracts(contract_keys, all_routes),
-        BUREAU_OUTBOX: requests.withColumns(payload_fields()),
-        REJECTS: replay.route_rejects(commands, worklist, all_routes),
+    call = commands if isinstance(commands, Call) else None
+    # The arguments of a single call are constants, with which the scans can skip most of their files.
+    worklist = tables.listings(in_case(call.case) if call else None)
+    commands = COMMANDS.empty_as_null(call.as_commands(tables.spark) if call else commands)
+    commands, unreadable = replay.split_off_unreadable(commands, worklist)
+
+    def keys_of(job: str) -> DataFrame:
+        return replay.command_keys(commands.where(picks_job(job)), worklist)
+
+    def bureau_requests() -> DataFrame:
+        pending = tables.pending()
+        if call and not call.case:
+            pending = pending.where(has_key(call.entity_id, call.origin))
+        requests = replay.command_requests(commands.where(picks_job("bureau")), pending, worklist)
+        return requests.withColumns(payload_fields())
+
+    builders = {
+        MESSAGE_OUTBOX: lambda: replay.route_messages(keys_of("messages")),
+        CONTRACT_OUTBOX: lambda: replay.route_contracts(keys_of("contracts"), all_routes),
+        BUREAU_OUTBOX: bureau_requests,
+        REJECTS: lambda: replay.route_rejects(commands, worklist, all_routes).union(unreadable),
     }
+    wanted = [*outboxes, REJECTS]
+    return dict(zip(wanted, side_by_side(tables.spark, [builders[table] for table in wanted])))
 
 
 def dispatch(tables: Tables, commands: DataFrame | Call, run: Run, all_routes: bool = False) -> Run:
-    """Run the commands, and publish their outbox rows, rejects and log lines together as `run`."""
-    return publish_with_log(run, command_outputs(tables, commands, all_routes))
+    """Run the commands, and publish their ids, outbox rows, rejects and log lines together as `run`."""
+    taken = commands.as_commands(tables.spark) if isinstance(commands, Call) else commands
+    run.save("commands", lambda: {**command_outputs(tables, commands, all_routes), TAKEN_COMMANDS: taken})
+    return publish_with_log(run)
 
 
-def publish_with_log(run: Run, outputs: Outputs) -> Run:
-    """Publish the outputs together with one log line per bureau request, made from the written outbox."""
-    run.write(outputs)
+def publish_with_log(run: Run) -> Run:
+    """Publish a run together with one log line per bureau request, made from its saved outbox."""
     return run.write({RUN_LOG: replay.request_log(run.read(BUREAU_OUTBOX))}).publish()
 
 
+def not_taken(commands: DataFrame, store: RunStore, runs: Sequence[Run] | None = None) -> DataFrame:
+    """The commands that none of the given runs, by default all published ones, has run.
+
+    A job for one kind of command keeps no list of ids, and has run those that it has outbox rows for.
+    """
+    runs = store.runs() if runs is None else runs
+    if not runs:
+        return commands
+    unlisted = [run for run in runs if not run.parts(TAKEN_COMMANDS)]
+    sent = (store.read(outbox, unlisted).select("command_id").distinct() for outbox in OUTBOXES)
+    return lookup(commands, reduce(DataFrame.union, sent, store.read(TAKEN_COMMANDS, runs)), ["command_id"], "anti")
+
+
 def all_outboxes(published: Run | RunStore) -> DataFrame:
     """The three outboxes as one table. A bureau request's branch is its route."""
     return reduce(
@@ -133,20 +161,23 @@ def dispatch_commands(
     out_dir: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Run every support command, or just `call`, and return what the three outboxes received."""
+    """Run every support command, or just `call`, and return what the three outboxes received.
+
+    A command of the table runs once: those that an earlier run in `out_dir` took are left out.
+    """
     tables = open_tables(spark, source, check=[WORKLIST, *STAGED] if call else [COMMANDS, WORKLIST, *STAGED])
-    run = RunStore(spark, out_dir).run(run_id)
-    return all_outboxes(dispatch(tables, call or tables.stored(COMMANDS), run, all_routes))
+    store = RunStore(spark, out_dir)
+    commands = call or not_taken(tables.stored(COMMANDS), store)
+    return all_outboxes(dispatch(tables, commands, store.run(run_id), all_routes))
 
 
 def rejected_calls(
     spark: SparkSession, source: Source, *, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Publish every call that would fail: commands without a route, and the sweeps if the cap is unusable."""
+    """Publish every call that would fail: commands without a route or readable ids, and sweeps without a cap."""
     tables = open_tables(spark, source, check=[COMMANDS, WORKLIST])
-    worklist = tables.read(WORKLIST)
-    rejects = replay.route_rejects(tables.read(COMMANDS), worklist).unionByName(
-        cap_rejects(cap_setting(worklist), BRANCHES)
+    rejects = command_outputs(tables, tables.stored(COMMANDS), outboxes=())[REJECTS].unionByName(
+        cap_rejects(cap_setting(tables.read(WORKLIST)), BRANCHES)
     )
     return RunStore(spark, out_dir).publish(run_id, {REJECTS: rejects}).read(REJECTS)
 
@@ -161,10 +192,9 @@ def run_log(
 ) -> DataFrame:
     """Publish only the log lines of the commands and sweeps: one per bureau request, one per shut gate."""
     tables = open_tables(spark, source, check=[COMMANDS, WORKLIST, TRACKING, *STAGED])
-    worklist = tables.read(WORKLIST)
-    commands = tables.read(COMMANDS, picks_job("bureau"))
-    lines = replay.request_log(replay.command_requests(commands, tables.pending(), worklist))
+    requests = command_outputs(tables, tables.stored(COMMANDS), outboxes=[BUREAU_OUTBOX])[BUREAU_OUTBOX]
+    lines = replay.request_log(requests)
     # A sweep with an unusable cap stops before it reaches its gate.
-    if cap_setting(worklist).first().error_code is None:
+    if cap_setting(tables.read(WORKLIST)).first().error_code is None:
         lines = lines.unionByName(shut_gate_log(gates(match_backlog(tables, policy, BRANCHES), BRANCHES)))
     return RunStore(spark, out_dir).publish(run_id, {RUN_LOG: lines}).read(RUN_LOG)

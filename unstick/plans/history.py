@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from unstick import defaults
 from unstick.functions.predicates import is_unanswered
-from unstick.operators.answers import merge_answers, unmatched_answers
 from unstick.plans.sweep_run import Sweep
 from unstick.plans.sweeps import SweepOptions, run_sweeps
-from unstick.sources.history import HISTORY, HistoryStore
+from unstick.sources.history import HistoryStore
 from unstick.sources.runs import RunStore
-from unstick.sources.schemas import ANSWERS, QUARANTINED_ANSWERS, TRACKING
+from unstick.sources.schemas import ANSWERS, TRACKING
 from unstick.sources.tables import Source, open_tables
+from unstick.sources.updates import without_published_updates
 
 
 def merge_bureau_answers(
@@ -24,14 +24,13 @@ def merge_bureau_answers(
 ) -> DataFrame:
     """Publish the history with the delivered answers merged in, so that sweeps stop resending them.
 
-    The result is stored by day, because the join scatters the dates that a sweep prunes by. Answers that
-    match no request go to quarantine.
+    The result is stored by day. After the first call, only the days with new answers or changed input are written.
+    Answers that match no request go to quarantine.
     """
-    tables = open_tables(spark, source, check=[TRACKING, ANSWERS])
-    tracking, answers = tables.read(TRACKING), tables.read(ANSWERS)
-    quarantine = {QUARANTINED_ANSWERS: unmatched_answers(tracking, answers)}
-    run = HistoryStore(RunStore(spark, out_dir)).replace_all(run_id, merge_answers(tracking, answers), quarantine)
-    return run.read(HISTORY).drop("request_day")
+    store = RunStore(spark, out_dir)
+    tables, history = without_published_updates(open_tables(spark, source), store), HistoryStore(store)
+    history.merge(run_id, tables.read(TRACKING), tables.read(ANSWERS))
+    return history.read().drop("request_day")
 
 
 def enter_resends(history: HistoryStore, sweep: Sweep) -> None:
@@ -39,17 +38,17 @@ def enter_resends(history: HistoryStore, sweep: Sweep) -> None:
     if not sweep.run.published:
         raise ValueError(f"run {sweep.run.run_id} is not published, so its requests have not gone out")
     rows = TRACKING.conform(sweep.requests().withColumn("request_date", sweep.policy.clock()))
-    history.append(f"history-of-{sweep.run.run_id}", rows)
+    history.add_resends(f"history-of-{sweep.run.run_id}", rows)
 
 
 def record_resends(spark: SparkSession, source: Source, **options: Unpack[SweepOptions]) -> DataFrame:
     """Run the day's sweeps, enter their requests in the stored history, and return that history.
 
-    With the id of a published run, it only enters that run.
+    The history first takes over whatever is new in the input. With the id of a published run, no sweep is run.
     """
     sweep = run_sweeps(spark, source, **options)
     history = HistoryStore(sweep.run.store)
-    history.start_from(sweep.tables.read(TRACKING))
+    history.load(without_published_updates(sweep.tables, sweep.run.store).read(TRACKING))
     enter_resends(history, sweep)
     return history.read().drop("request_day")
 
@@ -62,13 +61,15 @@ def store_tracking_by_day(
     out_dir: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Store the history by day if it is not stored yet, and load one day again to pick up its late rows.
+    """Store the days of the history that are new or have changed, and load one day again in any case.
 
-    Returns what the store then holds per day: rows, unanswered rows and distinct tax numbers.
+    Merged answers and entered resends stay. Returns what the store then holds per day: rows, unanswered rows and
+    distinct tax numbers.
     """
-    tracking = open_tables(spark, source, check=[TRACKING]).read(TRACKING)
-    history = HistoryStore(RunStore(spark, out_dir))
-    history.start_from(tracking)
+    store = RunStore(spark, out_dir)
+    tracking = without_published_updates(open_tables(spark, source), store).read(TRACKING)
+    history = HistoryStore(store)
+    history.load(tracking)
     history.replace_days(run_id, tracking, [reload_day])
     return (
         history.read()

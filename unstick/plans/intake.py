@@ -16,14 +16,24 @@ from unstick.operators.feed import apply_feed
 from unstick.operators.joins import lookup
 from unstick.operators.ordered import count_copies
 from unstick.sources.runs import Outputs, RunStore
-from unstick.sources.schemas import CUSTOMERS, FEED, STAGED, TRACKING, UPLOADS, WORKLIST, Table
+from unstick.sources.schemas import (
+    CUSTOMER_CHANGES,
+    CUSTOMERS,
+    FEED,
+    RECOVERY_ROWS,
+    STAGED,
+    TRACKING,
+    UPLOADED_WORKLIST,
+    UPLOADS,
+    WORKLIST,
+    Table,
+)
 from unstick.sources.tables import Source, open_tables
+from unstick.sources.updates import with_published_updates
 
 PARSED_LINES = Table("parsed_upload_lines", {**UPLOADS.columns, "outcome": "string", **WORKLIST.columns})
-UPLOADED_WORKLIST = Table("uploaded_worklist", WORKLIST.columns)
 QUARANTINED_LINES = Table("quarantined_upload_lines", {**UPLOADS.columns, "reason": "string"})
 QUARANTINED_CHANGES = Table("quarantined_changes", {**FEED.columns, "reason": "string"})
-RECOVERY_ROWS = Table("recovery_rows", WORKLIST.columns)
 VALIDATION_REPORT = Table(
     "validation_report",
     {"table_name": "string", "check_name": "string", "failing_rows": "bigint", "total_rows": "bigint"},
@@ -60,7 +70,8 @@ def load_worklist_uploads(
 ) -> DataFrame:
     """Turn uploaded lines into worklist rows, and quarantine the lines that cannot be read.
 
-    Lines that an earlier run in `out_dir` took are left out. Returns every line taken so far.
+    Lines that an earlier run in `out_dir` took are left out. Jobs see the loaded rows in the worklist of
+    `with_published_updates`. Returns every line taken so far.
     """
     uploads = open_tables(spark, source, check=[UPLOADS]).stored(UPLOADS)
     store = RunStore(spark, out_dir)
@@ -78,21 +89,29 @@ def load_worklist_uploads(
 def upsert_customer_feed(
     spark: SparkSession, source: Source, *, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Publish a customer snapshot with the change feed applied, and quarantine the invalid changes."""
-    tables = open_tables(spark, source, check=[CUSTOMERS, FEED])
+    """Publish a customer snapshot with the change feed applied, and quarantine the invalid changes.
+
+    The valid changes are kept too, so that `with_published_updates` can apply them to later inputs.
+    """
+    tables, store = open_tables(spark, source, check=[CUSTOMERS, FEED]), RunStore(spark, out_dir)
     feed = tables.read(FEED)
 
+    def new_to(table: Table, changes: DataFrame) -> DataFrame:
+        return lookup(changes, store.read(table).select("change_id"), ["change_id"], "anti").distinct()
+
     def build() -> Outputs:
         reason = F.expr(
             "CASE WHEN cliente_id IS NULL THEN 'no_id' WHEN last_update_date IS NULL THEN 'no_date'"
             " ELSE 'unknown_change_type' END"
         )
+        invalid = feed.where(~is_valid_change()).withColumn("reason", reason)
         return {
             CUSTOMERS: apply_feed(tables.read(CUSTOMERS), feed),
-            QUARANTINED_CHANGES: feed.where(~is_valid_change()).distinct().withColumn("reason", reason),
+            CUSTOMER_CHANGES: new_to(CUSTOMER_CHANGES, feed.where(is_valid_change())),
+            QUARANTINED_CHANGES: new_to(QUARANTINED_CHANGES, invalid),
         }
 
-    return RunStore(spark, out_dir).run(run_id).save("upsert", build).publish().read(CUSTOMERS)
+    return store.run(run_id).save("upsert", build).publish().read(CUSTOMERS)
 
 
 def build_recovery_case(
@@ -106,13 +125,13 @@ def build_recovery_case(
 ) -> DataFrame:
     """List under `case` the pending keys that no sweep will reach again and no case lists yet.
 
-    A key is out of reach when each of its rows is too old or has missed a retry. Publishes a worklist with
-    the new rows added, and returns those rows.
+    A key is out of reach when each of its rows is too old or has missed a retry. Cases published in `out_dir`
+    count as listed. Publishes a worklist with the new rows added, and returns those rows.
     """
     if not case:
         raise ValueError("a recovery case needs a name")
-    tables = open_tables(spark, source, check=[WORKLIST, *STAGED])
-    worklist = tables.read(WORKLIST)
+    tables, store = open_tables(spark, source, check=[WORKLIST, *STAGED]), RunStore(spark, out_dir)
+    worklist = with_published_updates(tables, store).read(WORKLIST)
     key = ["valor1", "sistema_pedido"]
     in_reach = policy.in_lookback("last_update_date") & (F.isnull("program_update_date") | ~policy.retry_missed())
     lost = (
@@ -124,7 +143,7 @@ def build_recovery_case(
     )
     listed = worklist.where(filled("comentario")).select(*key).distinct()
     unlisted = lookup(lost, listed, key, "anti").withColumn("comentario", F.lit(case))
-    run = RunStore(spark, out_dir).run(run_id).write({RECOVERY_ROWS: unlisted})
+    run = store.run(run_id).write({RECOVERY_ROWS: unlisted})
     added = run.read(RECOVERY_ROWS)
     run.write({WORKLIST: worklist.union(added)}).publish()
     return added

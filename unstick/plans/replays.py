@@ -146,4 +146,4 @@ def _single_key_commands(tables: Tables, job: str) -> DataFrame:
 
 
 def _publish_requests(run: Run, requests: DataFrame) -> DataFrame:
-    return publish_with_log(run, {BUREAU_OUTBOX: requests.withColumns(payload_fields())}).read(BUREAU_OUTBOX)
+    return publish_with_log(run.write({BUREAU_OUTBOX: requests.withColumns(payload_fields())})).read(BUREAU_OUTBOX)

@@ -18,7 +18,7 @@ from unstick.operators.cap import cap_rejects, cap_setting
 from unstick.operators.drain import split_into_runs
 from unstick.operators.joins import lookup
 from unstick.operators.ordered import first_rows
-from unstick.operators.stamps import apply_stamps, sent_ids, stamped_ids
+from unstick.operators.stamps import apply_stamps, sent_ids
 from unstick.sources.runs import Outputs, Run
 from unstick.sources.schemas import (
     BUREAU_OUTBOX,
@@ -27,6 +27,7 @@ from unstick.sources.schemas import (
     RUN_LOG,
     STAGED,
     STAMPED_IDS,
+    STAMPED_REGISTRATIONS,
     TRACKING,
     WORKLIST,
     StagedTable,
@@ -82,7 +83,7 @@ class Sweep:
     def finish(self) -> Sweep:
         """Do whatever is left of the run, and publish requests and stamps together."""
         self.save_requests()
-        self.run.save("stamps", self._stamps_and_rejects)
+        self.run.save("stamps", self._snapshots_and_rejects).save("changes", self._changes)
         if not self.run.published and (last := self._last_sweep()) != self._started_after:
             raise OvertakenError(f"run {last} was published since {self.run.run_id} began; start a new run instead")
         self.run.publish()
@@ -141,17 +142,38 @@ class Sweep:
     def _send(self, queue: DataFrame, max_sends: int) -> Outputs:
         return {BUREAU_OUTBOX: first_rows(queue, SENDING_ORDER, max_sends).withColumns(payload_fields())}
 
-    def _stamps_and_rejects(self) -> Outputs:
-        setting = one_row(self.tables.spark, cap_rows=self._cap["cap_rows"], error_code=self._cap["error_code"])
-        outputs = {REJECTS: cap_rejects(setting, self.branches)}
+    def _snapshots_and_rejects(self) -> Outputs:
+        """A table for which nothing was sent gets no new snapshot."""
         if self._cap["error_code"]:
-            return outputs
-        requests, changed = self.run.read(BUREAU_OUTBOX), []
-        for staged in self._staged:
-            rows = self.tables.read(staged)
-            outputs[staged] = apply_stamps(rows, staged, requests, self.policy)
-            changed.append(stamped_ids(rows, staged, requests, self.policy))
-        return {**outputs, STAMPED_IDS: reduce(DataFrame.union, changed)}
+            setting = one_row(self.tables.spark, cap_rows=self._cap["cap_rows"], error_code=self._cap["error_code"])
+            return {REJECTS: cap_rejects(setting, self.branches)}
+        requests = self.run.read(BUREAU_OUTBOX)
+        folders = {path.split("/")[-2] for path in requests.inputFiles()}
+        changed = dict.fromkeys(branch.staged for branch in self.branches if f"branch={branch.name}" in folders)
+        return {
+            _marked(staged): apply_stamps(self.tables.read(staged), staged, requests, self.policy) for staged in changed
+        }
+
+    def _changes(self) -> Outputs:
+        """What was stamped, read from the marks in the saved snapshots: by id, for a MERGE, and by registration."""
+        marked = [
+            self.run.read(_marked(staged))
+            .where("just_stamped")
+            .withColumns({"entity_type": F.lit(staged.entity_type), "entity_id": F.col(staged.id_column)})
+            .select(*STAMPED_REGISTRATIONS.columns)
+            for staged in self._staged
+            if self.run.parts(staged)
+        ]
+        if not marked:
+            return {}
+        stamped = reduce(DataFrame.union, marked)
+        ids = stamped.groupBy("entity_type", "entity_id", "program_update_date").agg(F.count("*").alias("stamped_rows"))
+        return {STAMPED_IDS: ids, STAMPED_REGISTRATIONS: stamped.distinct()}
+
+
+def _marked(staged: StagedTable) -> Table:
+    """A snapshot with one more column, which readers of the plain table do not see."""
+    return Table(staged.name, {**staged.columns, "just_stamped": "boolean"})
 
 
 class Drain(Sweep):

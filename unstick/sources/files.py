@@ -18,6 +18,16 @@ class Folder:
         self._file_system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._file_system.makeQualified(root).toString()
 
+    def is_folder(self) -> bool:
+        """False if the path turns out to be a lone file."""
+        return self._file_system.getFileStatus(self._hadoop_path(self.path)).isDirectory()
+
+    def version(self) -> tuple[int, int, int]:
+        """The time of the last change, and the files and bytes held."""
+        root = self._hadoop_path(self.path)
+        held = self._file_system.getContentSummary(root)
+        return self._file_system.getFileStatus(root).getModificationTime(), held.getFileCount(), held.getLength()
+
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._resolve(name))
 

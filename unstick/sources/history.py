@@ -3,88 +3,127 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unstick.functions import times
-from unstick.sources.runs import Outputs, Part, Run, RunStore
-from unstick.sources.schemas import STAGED, TRACKING, WORKLIST, Table
-from unstick.sources.tables import Tables
+from unstick.functions.digests import sum_of_hashes
+from unstick.operators.answers import merge_answers, unmatched_answers
+from unstick.operators.joins import lookup
+from unstick.sources.runs import Part, Run, RunStore
+from unstick.sources.schemas import ANSWERS, QUARANTINED_ANSWERS, TRACKING, Table
 
 HISTORY = Table("request_history", {**TRACKING.columns, "request_day": "date"}, ("request_day",))
+RESENDS = Table("resent_requests", TRACKING.columns)
+MERGED_ANSWERS = Table("merged_answers", ANSWERS.columns)
 
-# The folder in which Spark keeps the rows without a date.
-_UNDATED = "request_day=__HIVE_DEFAULT_PARTITION__"
+# Days are named as in their folders: by their ISO date, or by Spark's name for the rows without one.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_DAY_NAME = f"coalesce(string(to_date(request_date)), '{_UNDATED}')"
+
+# For some days, a digest of their input rows, or None if there are none.
+Digests = dict[str, str | None]
 
 
 class HistoryStore:
-    """A history made of published loads. A load adds rows, or takes over days from the earlier loads.
+    """A copy, split by day, of the input's requests plus the published resends, with the published answers merged.
 
-    Replaced files stay where they are, so a sweep that is reading a day is never disturbed. A load under a
-    run id that is already published does nothing.
+    Resends and answers are also kept on their own, so a day can be rebuilt from new input without losing them. A
+    load rebuilds only the days that are out of date. Replaced files stay where they are, so a sweep that is
+    reading a day is never disturbed. A load under a run id that is already published does nothing.
     """
 
     def __init__(self, store: RunStore):
         self._store = store
 
-    @property
-    def is_empty(self) -> bool:
-        return not any(run.parts(HISTORY) for run in self._store.runs())
+    def laid_over(self, tracking: DataFrame, loading: Run | None = None) -> DataFrame:
+        """`tracking` with the resends added and the answers merged, counting those that `loading` has saved."""
+        return self._answered(self._with_resends(tracking), loading)
 
-    def start_from(self, tracking: DataFrame) -> None:
-        """Store `tracking`, unless a history is stored already."""
-        if self.is_empty:
-            self.replace_all("history-first-load", tracking)
+    def load(self, tracking: DataFrame) -> None:
+        """Store the days on which `tracking` differs from what was loaded before."""
+        if changed := self._changed(_digests(tracking)):
+            self._rebuild(self._store.run(), tracking, lambda: changed)
 
-    def append(self, run_id: str | None, tracking: DataFrame) -> Run:
-        """Add rows without rewriting any."""
-        return self._load(run_id, tracking, {"all": False, "days": []})
+    def replace_days(self, run_id: str | None, tracking: DataFrame, days: Sequence[date]) -> None:
+        """Rebuild the given days from `tracking`, leaving all other days alone."""
+        names = dict.fromkeys(day.isoformat() for day in days)
+        self._rebuild(self._store.run(run_id), tracking, lambda: names | _digests(tracking.where(_on_days(names))))
 
-    def replace_days(self, run_id: str | None, tracking: DataFrame, days: Sequence[date]) -> Run:
-        """Make the given days hold exactly their rows of `tracking`, leaving all other days alone."""
-        # The range is what lets the scan skip files; the list then picks the days within it.
-        day = F.to_date("request_date")
-        wanted = day.between(times.day(min(days)), times.day(max(days))) & day.isin(*map(times.day, days))
-        return self._load(run_id, tracking.where(wanted), {"all": False, "days": list(map(_folder, days))})
+    def merge(self, run_id: str | None, tracking: DataFrame, answers: DataFrame) -> None:
+        """`load`, and take the answers that are new, rebuilding the days of their requests.
+
+        An answer without a request is quarantined, but also kept, and lands if its request turns up later.
+        """
+        known = self._store.read(MERGED_ANSWERS).select("answer_id")
+        run = self._store.run(run_id).write({MERGED_ANSWERS: lookup(answers, known, ["answer_id"], "anti").distinct()})
+        new, requests = run.read(MERGED_ANSWERS), self._with_resends(tracking)
+
+        def out_of_date() -> Digests:
+            digests, answered = _digests(tracking), []
+            if self._store.holds(HISTORY):
+                touched = lookup(requests, new.select("request_id").distinct(), ["request_id"], "semi")
+                answered = touched.selectExpr(_DAY_NAME).distinct().collect()
+            return self._changed(digests) | {day: digests.get(day) for (day,) in answered}
 
-    def replace_all(self, run_id: str | None, tracking: DataFrame, alongside: Outputs | None = None) -> Run:
-        """Make `tracking` the whole history, publishing the tables in `alongside` with it."""
-        return self._load(run_id, tracking, {"all": True, "days": []}, alongside)
+        self._rebuild(run.write({QUARANTINED_ANSWERS: unmatched_answers(requests, new)}), tracking, out_of_date)
+
+    def add_resends(self, run_id: str, resends: DataFrame) -> None:
+        """Add rows that are not in the input, without rewriting any."""
+        self._store.publish(run_id, {RESENDS: resends, HISTORY: _by_day(self._answered(resends))})
 
     def read(self, since: date | None = None) -> DataFrame:
         """The whole history with its `request_day`, or only the folders of the days from `since` on."""
         parts_by_day: dict[str, list[Part]] = defaultdict(list)
         for run in self._store.runs():
             for part in run.parts(HISTORY):
-                replaces = run.recall("replaces")
-                for day in list(parts_by_day) if replaces["all"] else replaces["days"]:
+                for day in run.recall("days") or ():
                     parts_by_day.pop(day, None)
-                for day in self._store.folder.children(part["path"]):
-                    parts_by_day[day].append({**part, "path": f"{part['path']}/{day}"})
-        wanted = [day for day in parts_by_day if since is None or (day != _UNDATED and day >= _folder(since))]
+                for folder in self._store.folder.children(part["path"]):
+                    parts_by_day[folder.partition("=")[2]].append({**part, "path": f"{part['path']}/{folder}"})
+        wanted = [day for day in parts_by_day if since is None or (day != _UNDATED and day >= since.isoformat())]
         return self._store.read_parts(HISTORY, [part for day in wanted for part in parts_by_day[day]])
 
-    def _load(self, run_id: str | None, tracking: DataFrame, replaces: dict, alongside: Outputs | None = None) -> Run:
-        # Rebalancing merges a day's late rows into few files, and still splits a heavy day over many tasks.
-        rows = tracking.withColumn("request_day", F.to_date("request_date")).hint("rebalance", "request_day")
-        run = self._store.run(run_id)
-        run.remember("replaces", lambda: replaces)
-        return run.write({HISTORY: rows, **(alongside or {})}).publish()
+    def _with_resends(self, tracking: DataFrame) -> DataFrame:
+        return tracking.unionByName(self._store.read(RESENDS))
 
+    def _answered(self, requests: DataFrame, loading: Run | None = None) -> DataFrame:
+        runs = self._store.runs() + ([loading] if loading else [])
+        return merge_answers(requests, self._store.read(MERGED_ANSWERS, runs))
 
-def with_published_updates(tables: Tables, store: RunStore) -> Tables:
-    """The inputs, each replaced by its newest version in the store where a job has published one.
+    def _changed(self, digests: Digests) -> Digests:
+        stored: Digests = {}
+        for run in self._store.runs():
+            if run.parts(HISTORY):
+                stored |= run.recall("days") or {}
+        return {day: digests.get(day) for day in stored | digests if digests.get(day) != stored.get(day)}
 
-    No job changes its input, so this is how tomorrow's sweep gets to see today's stamps and resends.
-    """
-    versions = {table.name: store.latest(table) for table in (*STAGED, WORKLIST)}
-    history = HistoryStore(store)
-    versions[TRACKING.name] = None if history.is_empty else history.read()
-    return tables.replacing(**{name: rows for name, rows in versions.items() if rows is not None})
+    def _rebuild(self, run: Run, tracking: DataFrame, choose_days: Callable[[], Digests]) -> None:
+        def build() -> dict[Table, DataFrame]:
+            return {HISTORY: _by_day(self.laid_over(tracking, run).where(_on_days(run.remember("days", choose_days))))}
+
+        run.save(HISTORY.name, build).publish()
+
+
+def _digests(tracking: DataFrame) -> Digests:
+    """One scan that shuffles, and returns, only a row per calendar day. The order of the rows does not matter."""
+    digest = F.expr(f"concat(count(*), '/', {sum_of_hashes(TRACKING.columns)})")
+    return dict(tracking.groupBy(F.expr(_DAY_NAME)).agg(digest).collect())
+
+
+def _on_days(days: Collection[str]) -> Column:
+    dated = [f"DATE '{day}'" for day in days if day != _UNDATED]
+    conditions = ["request_date IS NULL"] if _UNDATED in days else []
+    if dated:
+        # The range is what lets the scan skip files; the list then picks the days within it.
+        listed = ", ".join(dated)
+        in_range = f"BETWEEN array_min(array({listed})) AND array_max(array({listed}))"
+        conditions.append(f"to_date(request_date) {in_range} AND to_date(request_date) IN ({listed})")
+    return F.expr(" OR ".join(conditions) or "false")
 
 
-def _folder(day: date) -> str:
-    return f"request_day={day.isoformat()}"
+def _by_day(requests: DataFrame) -> DataFrame:
+    # Rebalancing merges a day's late rows into few files, and still splits a heavy day over many tasks.
+    return requests.withColumn("request_day", F.to_date("request_date")).hint("rebalance", "request_day")

@@ -5,6 +5,7 @@ Under an output folder:
     data/<table>/run_id=<id>/attempt=<random>/   Parquet files; every write goes to a new folder
     progress/<id>/<step>.json                    what a finished step wrote, for a restart to pick up
     published/<id>.json                          the folders that make up a finished run
+    index/<number>.json                          a copy of many of those, so that readers need not open each
 
 Readers follow `published/` only, so the one small file written last makes a run visible. That holds on
 object stores too, where renaming a folder is not atomic. Nothing is ever overwritten or removed.
@@ -30,6 +31,9 @@ Outputs = Mapping[Table, DataFrame]
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
+# A stream publishes a run per micro-batch. Every so many runs, their manifests are copied into one file.
+INDEX_EVERY = 256
+
 
 class RunOptions(TypedDict, total=False):
     """Where a job publishes, and under which id. Repeating a published id adds nothing."""
@@ -53,6 +57,7 @@ class RunStore:
         self.spark = spark
         self.folder = Folder(spark, new_output_dir(spark) if folder is None else os.fspath(folder))
         self._published: dict[str, Run] = {}
+        self._indexes: dict[str, dict] = {}
 
     def run(self, run_id: str | None = None) -> Run:
         """The run of that id, whether new, unfinished or published. Without an id, a new run."""
@@ -71,10 +76,24 @@ class RunStore:
 
     def runs(self) -> list[Run]:
         """The published runs, oldest first."""
+        for name in set(self.folder.children("index")) - set(self._indexes):
+            self._indexes[name] = index = self.folder.read(f"index/{name}")
+            self._published |= {run_id: Run(self, run_id, manifest) for run_id, manifest in index.items()}
         for run_id in self.run_ids():
             self._published[run_id] = self.run(run_id)
         return sorted(self._published.values(), key=lambda run: (run.sequence, run.run_id))
 
+    def write_index(self) -> None:
+        """Copy the manifests that no index holds yet into a new one."""
+        runs = self.runs()
+        indexed = set().union(*self._indexes.values())
+        manifests = {run.run_id: run.manifest for run in runs if run.run_id not in indexed}
+        self.folder.write_once(f"index/{len(runs)}.json", manifests)
+
+    def holds(self, table: Table) -> bool:
+        """Whether any published run wrote to a table."""
+        return any(run.parts(table) for run in self.runs())
+
     def read(self, table: Table, runs: Iterable[Run] | None = None, with_run_id: bool = False) -> DataFrame:
         """The rows that the given runs, by default all published ones, wrote to a table."""
         parts = [part for run in (self.runs() if runs is None else runs) for part in run.parts(table)]
@@ -104,15 +123,15 @@ class RunStore:
 class Run:
     """One run of a job: steps that are each saved once, and then published together."""
 
-    def __init__(self, store: RunStore, run_id: str):
+    def __init__(self, store: RunStore, run_id: str, manifest: dict | None = None):
         self.store = store
         self.run_id = run_id
         self._steps: dict[str, list[Part]] = {}
-        self._manifest = store.folder.read(f"published/{run_id}.json")
+        self.manifest = manifest or store.folder.read(f"published/{run_id}.json")
 
     @property
     def published(self) -> bool:
-        return self._manifest is not None
+        return self.manifest is not None
 
     @property
     def started(self) -> bool:
@@ -122,7 +141,7 @@ class Run:
     @property
     def sequence(self) -> int:
         """A published run's place among the others."""
-        return self._manifest["sequence"]
+        return self.manifest["sequence"]
 
     def remember(self, name: str, compute: Callable[[], Any]) -> Any:
         """A JSON value that is computed on the first attempt and stays the same on every restart."""
@@ -139,7 +158,7 @@ class Run:
         """Build and write the tables of a step, unless an earlier attempt did."""
         if not self.published:
             self._steps[step] = self.remember(step, lambda: self._write_all(build()))
-        elif step not in self._manifest["steps"]:
+        elif step not in self.manifest["steps"]:
             raise ValueError(f"run id {self.run_id} was already used for other work in {self.store.folder.path}")
         return self
 
@@ -151,11 +170,13 @@ class Run:
         """Make the saved steps visible to readers, all at once."""
         if not self.published:
             manifest = {"sequence": self.store.folder.count("published"), "steps": self._steps}
-            self._manifest = self.store.folder.write_once(f"published/{self.run_id}.json", manifest)
+            self.manifest = self.store.folder.write_once(f"published/{self.run_id}.json", manifest)
+            if (self.sequence + 1) % INDEX_EVERY == 0:
+                self.store.write_index()
         return self
 
     def parts(self, table: Table) -> list[Part]:
-        steps = self._manifest["steps"] if self.published else self._steps.copy()
+        steps = self.manifest["steps"] if self.published else self._steps.copy()
         return [part for parts in steps.values() for part in parts if part["table"] == table.name]
 
     def read(self, table: Table) -> DataFrame:

@@ -160,6 +160,14 @@ STAMPED_IDS = Table(
     {"entity_type": "string", "entity_id": "bigint", "stamped_rows": "bigint", **_STAMP},
     ("entity_type",),
 )
+STAMPED_REGISTRATIONS = Table(
+    "stamped_registrations",
+    {"entity_type": "string", "entity_id": "bigint", "sistema_origem": "string", "org_id": "bigint", **_STAMP},
+)
+CUSTOMER_CHANGES = Table("customer_changes", FEED.columns)
+UPLOADED_WORKLIST = Table("uploaded_worklist", WORKLIST.columns)
+RECOVERY_ROWS = Table("recovery_rows", WORKLIST.columns)
+TAKEN_COMMANDS = Table("taken_commands", {"command_id": "bigint"})
 QUARANTINED_ANSWERS = Table("quarantined_answers", {**ANSWERS.columns, "reason": "string"})
 
 OUTBOXES = (MESSAGE_OUTBOX, CONTRACT_OUTBOX, BUREAU_OUTBOX)

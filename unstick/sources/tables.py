@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import copy
 import os
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unstick.functions.policy import RetryPolicy
 from unstick.functions.predicates import in_case, is_pending
+from unstick.functions.text import number_from_text, unreadable_number
 from unstick.functions.times import day
+from unstick.sources.files import Folder
 from unstick.sources.schemas import INPUTS, STAGED, TRACKING, WORKLIST, StagedTable, Table
 from unstick.sources.workspace import side_by_side
 
@@ -26,37 +30,37 @@ class SchemaError(ValueError):
 class Tables:
     """The inputs of a job: `<folder>/<table name>.parquet`, or any DataFrame passed by table name.
 
-    Pass DataFrames to read from a catalog, over JDBC or in another format.
+    Pass DataFrames to read from a catalog, over JDBC or in another format. Spark reads a column that a file lacks
+    as null, which would make every request look unanswered, so each table's schema is checked at its first use.
     """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike | None = None, **frames: DataFrame):
-        declared = {table.name: table for table in INPUTS}
-        for name, frame in frames.items():
-            if name not in declared:
-                raise ValueError(f"unknown table {name}; the inputs are {', '.join(declared)}")
-            _check_schema(declared[name], frame, _MAY_BE_TEXT)
         self.spark = spark
         self._folder = None if folder is None else os.fspath(folder).rstrip("/")
-        self._frames = frames
+        self._frames = _checked(frames)
+        self._file_schemas: dict[str, str] = {}
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same inputs with some tables swapped, such as for the snapshots that a sweep wrote."""
-        return Tables(self.spark, self._folder, **{**self._frames, **frames})
+        swapped = copy.copy(self)
+        swapped._frames = {**self._frames, **_checked(frames)}
+        return swapped
 
     def check(self, *tables: Table) -> None:
-        """Raise `SchemaError` unless the files have the declared columns.
+        """Raise `SchemaError` now, and not halfway through a job, unless the tables have their declared columns."""
+        side_by_side(self.spark, [partial(self.raw, table) for table in tables])
 
-        Spark reads a column that a file lacks as null, which would make every request look unanswered.
-        Jobs that act on their inputs therefore check them first.
-        """
-        stored = [table for table in tables if table.name not in self._frames]
-        side_by_side(self.spark, [partial(self._check_files, table) for table in stored])
+    def raw(self, table: Table) -> DataFrame:
+        """The table as it was passed or lies in its files, with any numbers that are stored as text still text."""
+        if table.name in self._frames:
+            return self._frames[table.name]
+        if table.name not in self._file_schemas:
+            self._file_schemas[table.name] = self._check_files(table)
+        return self.spark.read.schema(self._file_schemas[table.name]).parquet(self.path(table))
 
     def stored(self, table: Table) -> DataFrame:
-        """The table's declared columns, with values as they are stored."""
-        if table.name in self._frames:
-            return table.conform(self._frames[table.name])
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        """The table's declared columns and types, with text as it is stored."""
+        return typed(table, self.raw(table))
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table with empty text as null.
@@ -70,6 +74,16 @@ class Tables:
         """The worklist rows of one support case."""
         return self.read(WORKLIST, in_case(case))
 
+    def listings(self, where: Column | None = None) -> DataFrame:
+        """The worklist's keys and cases. Text that is no id raises nothing here, but comes as `unreadable_id`."""
+        rows = self.raw(WORKLIST) if where is None else self.raw(WORKLIST).where(where)
+        is_text = "valor1" in _text_numbers(rows)
+        return rows.select(
+            (number_from_text("valor1", "bigint") if is_text else F.col("valor1")).alias("valor1"),
+            *(F.expr(f"nullif({name}, '') AS {name}") for name in ("sistema_pedido", "comentario")),
+            (unreadable_number("valor1", "bigint") if is_text else F.lit(None).cast("string")).alias("unreadable_id"),
+        )
+
     def lookback(self, policy: RetryPolicy) -> DataFrame:
         """The requests inside the look-back. Of a history split by `request_day`, only those days are opened.
 
@@ -105,33 +119,69 @@ class Tables:
             raise ValueError(f"this job reads {table.name}, but got neither a folder nor a DataFrame for it")
         return f"{self._folder}/{table.name}.parquet"
 
-    def _check_files(self, table: Table) -> None:
-        _check_schema(table, self.spark.read.parquet(self.path(table)))
+    def version(self, table: Table) -> object:
+        """A value that changes when the table's files do. A DataFrame is taken to stand still."""
+        path = self.path(table)
+        return path and Folder(self.spark, path).version()
+
+    def _check_files(self, table: Table) -> str:
+        try:
+            return _check_schema(table, self.spark.read.parquet(self.path(table)))
+        except AnalysisException as error:
+            # A folder that still waits for its first file is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return table.ddl
 
 
 Source = str | os.PathLike | Tables
 
 
 def open_tables(spark: SparkSession, source: Source, check: Sequence[Table] = ()) -> Tables:
-    """Accept either a folder or ready-made `Tables` as a job's input, checking the schemas of some."""
+    """Accept either a folder or ready-made `Tables` as a job's input, checking the schemas of some at once."""
     tables = source if isinstance(source, Tables) else Tables(spark, source)
     tables.check(*check)
     return tables
 
 
+def typed(table: Table, rows: DataFrame) -> DataFrame:
+    """Give raw rows the declared types. Text that is no number raises, but only in a row and column that is used."""
+    for name in _text_numbers(rows) if table is WORKLIST else ():
+        kind = table.columns[name]
+        unreadable = unreadable_number(name, kind)
+        failure = F.raise_error(F.concat(F.lit(f"{table.name}.{name} is not a number: "), unreadable))
+        rows = rows.withColumn(name, F.when(unreadable.isNull(), number_from_text(name, kind)).otherwise(failure))
+    return table.conform(rows)
+
+
 def one_row(spark: SparkSession, **values: str | float | None) -> DataFrame:
     """A single row of literals. Unlike `createDataFrame`, this starts no Python worker."""
     literals = (F.lit(value).alias(name) for name, value in values.items())
     return spark.range(1, numPartitions=1).select(*literals)
 
 
-def _check_schema(table: Table, rows: DataFrame, may_be_text: Collection[str] = ()) -> None:
+def _text_numbers(rows: DataFrame) -> list[str]:
+    return [name.lower() for name, kind in rows.dtypes if kind == "string" and name.lower() in _MAY_BE_TEXT]
+
+
+def _checked(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    declared = {table.name: table for table in INPUTS}
+    for name, frame in frames.items():
+        if name not in declared:
+            raise ValueError(f"unknown table {name}; the inputs are {', '.join(declared)}")
+        _check_schema(declared[name], frame)
+    return frames
+
+
+def _check_schema(table: Table, rows: DataFrame) -> str:
+    """The declared columns with the types that `rows` holds them under, if those are allowed."""
     found = {name.lower(): kind for name, kind in rows.dtypes}
     problems = []
     for name, kind in table.columns.items():
         if name not in found:
             problems.append(f"column {name} is missing")
-        elif found[name] != kind and not (found[name] == "string" and name in may_be_text):
+        elif found[name] != kind and not (found[name] == "string" and name in _MAY_BE_TEXT):
             problems.append(f"column {name} is {found[name]}, not {kind}")
     if problems:
         raise SchemaError(f"{table.name}: {'; '.join(problems)}")
+    return ", ".join(f"{name} {found[name]}" for name in table.columns)

@@ -12,8 +12,7 @@ from unstick.functions.branches import sweep_branch
 from unstick.functions.policy import RetryPolicy
 from unstick.functions.predicates import filled, is_unanswered
 from unstick.operators.replay import listed_keys
-from unstick.plans.intake import parse_upload_lines
-from unstick.sources.schemas import CUSTOMERS, ESTABLISHMENTS, STAGED, TRACKING, UPLOADS, WORKLIST, Table
+from unstick.sources.schemas import CUSTOMERS, ESTABLISHMENTS, STAGED, TRACKING, WORKLIST, Table
 from unstick.sources.tables import Source, open_tables
 
 
@@ -58,10 +57,8 @@ def empty_as_null(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def coerce_number(spark: SparkSession, source: Source) -> DataFrame:
-    """Uploaded lines with the id and cap that their text converts to, or the one that does not convert."""
-    lines = parse_upload_lines(open_tables(spark, source).stored(UPLOADS))
-    four_fields = lines.where("outcome NOT IN ('skipped', 'bad_fields')")
-    return four_fields.select("line_id", "line_text", "outcome", "valor1", "valor40")
+    """The worklist's keys with ids stored as text converted, and beside them any text that is no id."""
+    return open_tables(spark, source).listings()
 
 
 def project_keys(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,5 @@
 """What the input stages return, as DuckDB SQL for the tests."""
 
-from unstick.plans.intake_sql import LOAD_WORKLIST_UPLOADS
 from unstick.plans.sweeps_sql import TODAY, is_due
 from unstick.sources.tables_sql import (
     CUSTOMERS,
@@ -35,11 +34,7 @@ EMPTY_AS_NULL = " UNION ALL ".join(
     for column in columns.split()
 )
 
-COERCE_NUMBER = f"""
-SELECT line_id, line_text, outcome, valor1, valor40
-FROM ({LOAD_WORKLIST_UPLOADS}) JOIN worklist_uploads USING (line_id)
-WHERE outcome IN ('loaded', 'bad_id', 'bad_cap')
-"""
+COERCE_NUMBER = f"SELECT valor1, sistema_pedido, comentario, NULL::VARCHAR AS unreadable_id FROM {WORKLIST}"
 
 PROJECT_KEYS = f"""
 SELECT comentario AS case_tag, sistema_pedido AS origin, valor1 AS entity_id

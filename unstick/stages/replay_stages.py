@@ -136,5 +136,5 @@ def _of_branch(requests: DataFrame, branch: branches.Branch) -> DataFrame:
 
 
 def _publish_one(tables: Tables, outbox: Table, out_dir: str | None, run_id: str | None) -> DataFrame:
-    rows = command_outputs(tables, tables.stored(COMMANDS))[outbox]
+    rows = command_outputs(tables, tables.stored(COMMANDS), outboxes=[outbox])[outbox]
     return RunStore(tables.spark, out_dir).publish(run_id, {outbox: rows}).read(outbox)

@@ -7,6 +7,7 @@ table, waits for the end, and returns what the store then holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +15,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from unstick.functions.predicates import is_unanswered
+from unstick.functions.predicates import is_pending, is_unanswered
 from unstick.operators.replay import listed_keys, route_contracts
-from unstick.plans.dispatch import all_outboxes, dispatch
+from unstick.plans.dispatch import all_outboxes, dispatch, not_taken
 from unstick.sources.runs import Run, RunStore
-from unstick.sources.schemas import ANSWERS, COMMANDS, CONTRACT_OUTBOX, QUARANTINED_ANSWERS, STAGED, WORKLIST
+from unstick.sources.schemas import ANSWERS, COMMANDS, CONTRACT_OUTBOX, QUARANTINED_ANSWERS, STAGED, WORKLIST, Table
 from unstick.sources.tables import Source, Tables, open_tables
+from unstick.sources.workspace import materialize, side_by_side
 from unstick.streaming.runner import BACKFILL_BATCHES, BatchRuns, backfill
 
 
 def start_dispatch(
     commands: DataFrame, tables: Tables, store: RunStore, every: str | None = None
 ) -> StreamingQuery:
-    """Run commands as they arrive. All the rows and rejects of a command are published in one run."""
-    return BatchRuns(store, "dispatch").start(
-        commands, lambda rows, run, _: dispatch(tables, rows, run), every=every
-    )
+    """Run commands as they arrive. All the rows and rejects of a command are published in one run.
+
+    The worklist and the staged tables are narrowed once, and again only when their files have changed. Commands
+    that another job in the store has already run are left out.
+    """
+    batches = BatchRuns(store, "dispatch")
+    narrowed_at = lru_cache(maxsize=1)(lambda _versions: _narrow_for_commands(tables))
+
+    def run_batch(rows: DataFrame, run: Run, _: int) -> None:
+        narrowed = narrowed_at(tuple(map(tables.version, (WORKLIST, *STAGED))))
+        others = [other for other in store.runs() if not batches.owns(other)]
+        dispatch(narrowed, not_taken(rows, store, others), run)
+
+    return batches.start(commands, run_batch, every=every)
+
+
+def _narrow_for_commands(tables: Tables) -> Tables:
+    """Store only what a command can use: the rows of cases, and each pending registration's highest request."""
+
+    def narrow(table: Table) -> DataFrame:
+        if table is WORKLIST:
+            return materialize(tables.raw(WORKLIST).select(*WORKLIST.columns).where("comentario <> ''"))
+        pending = tables.read(table, is_pending()).drop("last_update_date", "program_update_date")
+        key = pending.drop("request_id").columns
+        return table.conform(materialize(pending.groupBy(*key).agg(F.max("request_id").alias("request_id"))))
+
+    static = (WORKLIST, *STAGED)
+    narrowed = side_by_side(tables.spark, [partial(narrow, table) for table in static])
+    return tables.replacing(**{table.name: rows for table, rows in zip(static, narrowed)})
 
 
 def stream_dispatch_commands(

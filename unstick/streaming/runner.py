@@ -12,36 +12,69 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from unstick.functions.digests import sum_of_hashes
+from unstick.sources.files import Folder
 from unstick.sources.runs import Run, RunStore
 from unstick.sources.schemas import Table
-from unstick.sources.tables import Tables
+from unstick.sources.tables import Tables, typed
 
 BACKFILL_BATCHES = 3
 
+# Whatever the size of a table, no micro-batch takes more files, and no file that is cut from it has more rows.
+MAX_FILES_PER_BATCH = 256
+_MAX_ROWS_PER_FILE = 2_000_000
 
-def read_inbox(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the table's declared schema and empty text as null."""
-    files = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return table.empty_as_null(files)
+# By default Spark ignores a file that is a week older than the newest, as one that was moved in late may be.
+_ANY_AGE = "36500d"
 
 
-def backfill(tables: Tables, table: Table, store: RunStore, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """An existing table as a stream of about `batches` micro-batches.
+class InputChangedError(RuntimeError):
+    """A stream was started on a table that it cannot follow, and that table is no longer the same."""
+
 
-    A folder with enough files is streamed where it lies, so files added later are picked up as well. Any
-    other table is first cut into files under the store, once, so that a restart finds the same files.
+def read_inbox(
+    spark: SparkSession,
+    table: Table,
+    folder: str,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
+    stored_as: StructType | None = None,
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, with the table's declared schema and empty text as null.
+
+    `stored_as` is the schema of files that hold their numbers as text.
     """
+    reader = spark.readStream.schema(stored_as or table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    return table.empty_as_null(typed(table, reader.option("maxFileAge", _ANY_AGE).parquet(folder)))
 
-    def find_inbox() -> dict:
-        rows, folder = tables.stored(table), tables.path(table)
-        if folder is None or len(rows.inputFiles()) < max(batches, 2):
-            folder = f"{store.folder.path}/inbox/{table.name}/{uuid.uuid4().hex}"
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-            rows = tables.spark.read.schema(table.ddl).parquet(folder)
-        return {"folder": folder, "files_per_batch": max(len(rows.inputFiles()) // batches, 1)}
 
-    return read_inbox(tables.spark, table, **store.run("backfill").remember(table.name, find_inbox))
+def backfill(tables: Tables, table: Table, store: RunStore, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """An existing table as a stream, of `batches` micro-batches or more if it has that many files or rows.
+
+    A folder is followed where it lies, whatever it holds, so files added later are picked up. A lone file or a
+    DataFrame cannot be followed. It is cut into files under the store, once, and a later start raises
+    `InputChangedError` if its rows have changed since.
+    """
+    rows, folder, notes = tables.raw(table).select(*table.columns), tables.path(table), store.run("backfill")
+    if folder is None or not Folder(tables.spark, folder).is_folder() or notes.recall(table.name):
+        count, checksum = rows.selectExpr("count(*)", f"string({sum_of_hashes(table.columns)})").first()
+
+        def cut_into_files() -> dict:
+            inbox = f"{store.folder.path}/inbox/{table.name}/{uuid.uuid4().hex}"
+            rows.write.option("maxRecordsPerFile", min(ceil(count / batches), _MAX_ROWS_PER_FILE)).parquet(inbox)
+            return {"folder": inbox, "content": [count, checksum]}
+
+        copy = notes.remember(table.name, cut_into_files)
+        if copy.get("content") != [count, checksum]:
+            raise InputChangedError(
+                f"{table.name} has changed since this stream first read it;"
+                " to follow a table that grows, keep it as a folder of files and use a new output folder"
+            )
+        folder = copy["folder"]
+    files = len(tables.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+    return read_inbox(tables.spark, table, folder, files_per_batch, rows.schema)
 
 
 @dataclass(frozen=True)
@@ -57,6 +90,9 @@ class BatchRuns:
     def run(self, batch_id: int) -> Run:
         return self.store.run(f"{self.name}.{batch_id:09d}")
 
+    def owns(self, run: Run) -> bool:
+        return run.run_id.rpartition(".")[0] == self.name
+
     def last_batch(self) -> int:
         """The number of the newest published batch, or -1."""
         ids = (run_id.rpartition(".") for run_id in self.store.run_ids())
