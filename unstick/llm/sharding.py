@@ -71,7 +71,7 @@ def assign_shards(
     listed = cells.select("cell", "size").collect()
     most = max(task_rows, sum(size for _, size in listed) / partitions)
     numbered = _number_within_cells(placed, crowded=[cell for cell, size in listed if size > most])
-    return numbered.join(F.broadcast(cells), "cell").selectExpr("row.*", "offset + position AS slot")
+    return numbered.join(F.broadcast(cells), "cell", "left").selectExpr("row.*", "offset + position AS slot")
 
 
 def _number_within_cells(placed: DataFrame, crowded: list[int]) -> DataFrame:
