@@ -45,6 +45,13 @@ def uniform(*parts: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / float(1 << 52)
 
 
+def bounded_sample(rows: DataFrame, salt: Column, limit: int) -> DataFrame:
+    """`limit` of the rows, or all if there are fewer, chosen by the hash `salt`. `rows` is read twice."""
+    # A generous draw comes first, so that the exact limit has few rows to merge however many partitions there are.
+    drawn = rows.where(F.pmod(salt, F.lit(max(rows.count(), 1))) < 2 * limit + 100)
+    return drawn.orderBy(salt).limit(limit)
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that is not even part of a column name of `rows`."""
     name = f"_{stem}"

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unstick.llm.chi_squared import chi_squared_quantile
+from unstick.llm.columns import bounded_sample
 from unstick.llm.kdtree import KdTree, box_distances
 from unstick.operators.joins import lookup
 from unstick.sources.workspace import materialize
@@ -125,9 +126,8 @@ class _Index:
         self._projection, self._task_queries = projection, settings.task_queries
         point, salt = _points(projection, projection.of_rows), F.xxhash64(F.monotonically_increasing_id())
         placed = materialize(rows.select("id", "vector", point.alias("point"), salt.alias("salt")))
-        # A generous draw comes first, so that the exact limit has few rows to merge.
-        drawn = placed.where(F.pmod("salt", F.lit(total)) < 2 * settings.sample_rows + 100)
-        sample = _matrix(drawn.orderBy("salt").limit(settings.sample_rows).select("point").toArrow()["point"])
+        drawn = bounded_sample(placed.select("point", "salt"), F.col("salt"), settings.sample_rows)
+        sample = _matrix(drawn.toArrow()["point"])
         per_cell = max(len(sample) * settings.block_rows / total, _MIN_SAMPLE_PER_CELL)
         self._cell = _cells(KdTree(sample, per_cell).locator())
 

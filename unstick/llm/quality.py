@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from unstick.llm.chi_squared import chi_squared_quantile
-from unstick.llm.columns import with_fields
+from unstick.llm.columns import bounded_sample, with_fields
 from unstick.llm.ordinal import fit_cumulative_link, tail_probabilities
 from unstick.llm.texts import map_texts, plain_words
 from unstick.sources.workspace import materialize
@@ -95,8 +95,8 @@ def train_quality_model(
     point order is used. Without any usable rating, the model has no grades.
     """
     usable = ratings.select("doc_id", F.col("grade").cast("int")).dropna().distinct()
-    present = usable.join(documents.select("doc_id").distinct(), "doc_id", "semi")
-    drawn = F.broadcast(present.orderBy(F.xxhash64("doc_id", "grade"), "doc_id", "grade").limit(max_ratings))
+    present = materialize(usable.join(documents.select("doc_id").distinct(), "doc_id", "semi"))
+    drawn = F.broadcast(bounded_sample(present, F.xxhash64("doc_id", "grade"), max_ratings))
     rated = documents.select("doc_id", F.col(text).alias("text")).join(drawn, "doc_id")
     features = map_texts(lambda texts: list(map(text_features, texts)), "hash array<int>, value array<float>", "text")
     examples = materialize(
