@@ -5,6 +5,7 @@ import importlib.util
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -127,8 +128,8 @@ def rows(frame, *columns):
 
 def run_sql(sql, folder):
     with duckdb.connect() as database:
-        for table in INPUTS:
-            database.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

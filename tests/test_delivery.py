@@ -16,6 +16,7 @@ from unstick.plans.delivery import (
 from unstick.plans.dispatch import dispatch_commands
 from unstick.plans.replays import contracts_by_key, messages_by_case
 from unstick.plans.sweeps_sql import DAILY_SWEEP_RUN
+from unstick.sources.runs import OvertakenError, Run
 
 
 @pytest.fixture
@@ -81,6 +82,15 @@ def test_a_command_is_sent_once_whichever_jobs_come_across_it(spark, given, out_
     assert spark.read.parquet(f"{out_dir}/delivered/contracts").count() == 3
 
 
+def test_a_stopped_dispatch_cannot_finish_after_another_took_its_commands(spark, folder, out_dir, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Run, "publish", lambda _: 1 / 0)
+        dispatch_commands(spark, folder, out_dir=out_dir, run_id="stopped")
+    dispatch_commands(spark, folder, out_dir=out_dir)
+    with pytest.raises(OvertakenError):
+        dispatch_commands(spark, folder, out_dir=out_dir, run_id="stopped")
+
+
 def test_each_request_of_a_sweep_gets_one_receipt_with_its_whole_payload(spark, odd_dir, out_dir):
     deliver_sweep_requests(spark, odd_dir, out_dir=out_dir)
     receipts = deliver_sweep_requests(spark, odd_dir, out_dir=out_dir)

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import command, customer, listing, request, rows
 from unstick import RunStore, Tables
+from unstick.catalog import all_jobs
 from unstick.models.forecast import forecast_unanswered_requests
 from unstick.plans.casework import run_cases_and_sweeps
 from unstick.plans.intake import validate_inputs
@@ -83,6 +85,19 @@ def test_a_wrong_schema_stops_a_job_with_a_clear_message(spark, given, tmp_path,
         job(spark, Tables(spark, tmp_path, **others))
 
 
+def test_a_missing_column_stops_every_job(spark, given):
+    folder = given()
+    for path in Path(folder).iterdir():
+        pq.write_table(pq.read_table(path).remove_column(1), path)
+
+    def assert_stopped(job):
+        with pytest.raises(SchemaError, match="is missing"):
+            job(spark, folder)
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(assert_stopped, all_jobs().values()))
+
+
 def test_worklist_ids_may_be_text_and_fail_only_the_case_that_holds_a_bad_one(spark, given):
     stored = spark.read.parquet(f"{given(worklist=[listing(), listing(case='CASE-2')])}/worklist.parquet")
     tables = Tables(spark, worklist=stored.withColumn("valor1", F.expr("if(comentario = 'CASE-1', '010', 'n/a')")))

@@ -11,9 +11,10 @@ from unstick.functions.branches import BRANCHES, CUSTOMER_BRANCHES, CUSTOMER_CNP
 from unstick.operators import ordered
 from unstick.operators.stamps import apply_stamps
 from unstick.plans import sweep_run, sweeps
-from unstick.plans.sweep_run import OvertakenError, Sweep
+from unstick.plans.sweep_run import Sweep
 from unstick.plans.sweeps import run_sweeps
 from unstick.reports.queues import sweep_cap
+from unstick.sources.runs import OvertakenError
 from unstick.sources.schemas import BUREAU_OUTBOX, CUSTOMERS, ESTABLISHMENTS, REJECTS, RUN_LOG, STAMPED_IDS
 from unstick.sources.updates import with_published_updates
 from unstick.stages.sweep_stages import join_backlog

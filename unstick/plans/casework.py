@@ -12,7 +12,7 @@ from unstick.functions.routing import command_job, is_by_key
 from unstick.operators.backlog import total_per_branch
 from unstick.operators.joins import lookup
 from unstick.operators.replay import job_name
-from unstick.plans.dispatch import all_outboxes, dispatch, not_taken
+from unstick.plans.dispatch import all_outboxes, dispatch, dispatch_once
 from unstick.plans.intake import load_worklist_uploads
 from unstick.plans.sweeps import run_sweeps
 from unstick.sources.runs import RunStore
@@ -60,7 +60,7 @@ def run_cases_and_sweeps(
     store = RunStore(spark, out_dir)
     tables = with_published_updates(open_tables(spark, source, check=[COMMANDS, WORKLIST, TRACKING, *STAGED]), store)
     by_case = tables.read(COMMANDS).where(~is_by_key() & command_job().isNotNull())
-    replays = dispatch(tables, not_taken(by_case, store), store.run(run_id))
+    replays = dispatch_once(tables, by_case, store.run(run_id))
     sweep = run_sweeps(spark, tables, policy=policy, out_dir=store.folder.path, run_id=f"sweep-{policy.today}")
 
     calls = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from unstick import defaults
 from unstick.functions.policy import RetryPolicy
 from unstick.operators.ordered import count_copies, repeat_rows
-from unstick.plans.dispatch import dispatch, not_taken
+from unstick.plans.dispatch import dispatch_once, waiting_commands
 from unstick.plans.sweeps import run_sweeps
 from unstick.sources.files import Folder
 from unstick.sources.runs import Run, RunStore
@@ -164,9 +164,8 @@ def deliver_outboxes(
     """
     tables = open_tables(spark, source, check=[COMMANDS, WORKLIST, *STAGED])
     store = RunStore(spark, out_dir)
-    waiting = not_taken(tables.stored(COMMANDS), store)
-    if not waiting.isEmpty():
-        dispatch(tables, waiting, store.run(run_id))
+    if not waiting_commands(tables.stored(COMMANDS), store).isEmpty():
+        dispatch_once(tables, tables.stored(COMMANDS), store.run(run_id))
     return deliver(store, default_endpoints(store) if endpoints is None else endpoints)
 
 

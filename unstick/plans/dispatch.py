@@ -19,7 +19,7 @@ from unstick.operators import replay
 from unstick.operators.backlog import gates, match_backlog, shut_gate_log
 from unstick.operators.cap import cap_rejects, cap_setting
 from unstick.operators.joins import lookup
-from unstick.sources.runs import Outputs, Run, RunStore
+from unstick.sources.runs import Outputs, OvertakenError, Run, RunStore
 from unstick.sources.schemas import (
     BUREAU_OUTBOX,
     COMMANDS,
@@ -114,17 +114,29 @@ def command_outputs(
 
 def dispatch(tables: Tables, commands: DataFrame | Call, run: Run, all_routes: bool = False) -> Run:
     """Run the commands, and publish their ids, outbox rows, rejects and log lines together as `run`."""
-    taken = commands.as_commands(tables.spark) if isinstance(commands, Call) else commands
-    run.save("commands", lambda: {**command_outputs(tables, commands, all_routes), TAKEN_COMMANDS: taken})
+    return publish_with_log(_save_commands(tables, commands, run, all_routes))
+
+
+def dispatch_once(tables: Tables, commands: DataFrame, run: Run, all_routes: bool = False) -> Run:
+    """`dispatch` those of the commands that no published run has taken."""
+    is_restart = run.started and not run.published
+    _save_commands(tables, waiting_commands(commands, run.store), run, all_routes)
+    if is_restart and waiting_commands(taken := run.read(TAKEN_COMMANDS), run.store).count() < taken.count():
+        raise OvertakenError(f"another run took commands of {run.run_id} since it stopped; start a new run instead")
     return publish_with_log(run)
 
 
+def _save_commands(tables: Tables, commands: DataFrame | Call, run: Run, all_routes: bool) -> Run:
+    taken = commands.as_commands(tables.spark) if isinstance(commands, Call) else commands
+    return run.save("commands", lambda: {**command_outputs(tables, commands, all_routes), TAKEN_COMMANDS: taken})
+
+
 def publish_with_log(run: Run) -> Run:
     """Publish a run together with one log line per bureau request, made from its saved outbox."""
     return run.write({RUN_LOG: replay.request_log(run.read(BUREAU_OUTBOX))}).publish()
 
 
-def not_taken(commands: DataFrame, store: RunStore, runs: Sequence[Run] | None = None) -> DataFrame:
+def waiting_commands(commands: DataFrame, store: RunStore, runs: Sequence[Run] | None = None) -> DataFrame:
     """The commands that none of the given runs, by default all published ones, has run.
 
     A job for one kind of command keeps no list of ids, and has run those that it has outbox rows for.
@@ -166,9 +178,10 @@ def dispatch_commands(
     A command of the table runs once: those that an earlier run in `out_dir` took are left out.
     """
     tables = open_tables(spark, source, check=[WORKLIST, *STAGED] if call else [COMMANDS, WORKLIST, *STAGED])
-    store = RunStore(spark, out_dir)
-    commands = call or not_taken(tables.stored(COMMANDS), store)
-    return all_outboxes(dispatch(tables, commands, store.run(run_id), all_routes))
+    run = RunStore(spark, out_dir).run(run_id)
+    if call:
+        return all_outboxes(dispatch(tables, call, run, all_routes))
+    return all_outboxes(dispatch_once(tables, tables.stored(COMMANDS), run, all_routes))
 
 
 def rejected_calls(

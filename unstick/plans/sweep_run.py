@@ -19,7 +19,7 @@ from unstick.operators.drain import split_into_runs
 from unstick.operators.joins import lookup
 from unstick.operators.ordered import first_rows
 from unstick.operators.stamps import apply_stamps, sent_ids
-from unstick.sources.runs import Outputs, Run
+from unstick.sources.runs import Outputs, OvertakenError, Run
 from unstick.sources.schemas import (
     BUREAU_OUTBOX,
     BUREAU_PAYLOAD,
@@ -42,10 +42,6 @@ BUREAU_OUTBOX_BY_RUN = Table(
 )
 
 
-class OvertakenError(RuntimeError):
-    """Another sweep of the same table was published after this run began, and may have sent the same ids."""
-
-
 @dataclass
 class Sweep:
     """The sweeps of some branches, in order, as one run that can be restarted at any point.

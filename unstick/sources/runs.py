@@ -35,6 +35,10 @@ _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 INDEX_EVERY = 256
 
 
+class OvertakenError(RuntimeError):
+    """Another run was published after this one began, and may have sent the same things."""
+
+
 class RunOptions(TypedDict, total=False):
     """Where a job publishes, and under which id. Repeating a published id adds nothing."""
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from unstick.functions.predicates import is_pending, is_unanswered
 from unstick.operators.replay import listed_keys, route_contracts
-from unstick.plans.dispatch import all_outboxes, dispatch, not_taken
+from unstick.plans.dispatch import all_outboxes, dispatch, waiting_commands
 from unstick.sources.runs import Run, RunStore
 from unstick.sources.schemas import ANSWERS, COMMANDS, CONTRACT_OUTBOX, QUARANTINED_ANSWERS, STAGED, WORKLIST, Table
 from unstick.sources.tables import Source, Tables, open_tables
@@ -39,7 +39,7 @@ def start_dispatch(
     def run_batch(rows: DataFrame, run: Run, _: int) -> None:
         narrowed = narrowed_at(tuple(map(tables.version, (WORKLIST, *STAGED))))
         others = [other for other in store.runs() if not batches.owns(other)]
-        dispatch(narrowed, not_taken(rows, store, others), run)
+        dispatch(narrowed, waiting_commands(rows, store, others), run)
 
     return batches.start(commands, run_batch, every=every)
 
