@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unstick.llm.decontamination import drop_contaminated
 from unstick.llm.mixing import mix_sources
-from unstick.llm.queries import MIXTURE, SHARDS, SIMHASH, read_table, with_quality
+from unstick.llm.quality import grade_documents
+from unstick.llm.queries import CLEAN, MIXTURE, SHARDS, SIMHASH, labelled_quality_model, read_table
 from unstick.llm.sharding import assign_shards
 from unstick.llm.simhash import drop_near_duplicates
-from unstick.sources.workspace import materialize
+from unstick.sources.files import Folder
+from unstick.sources.workspace import new_scratch_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier takes for junk or toxic, and texts without words. Without labels, all stay."""
-    graded = with_quality(_packed(docs, "doc_id", "text"), read_table(spark, sf_dir, "labels"))
+    graded = grade_documents(_packed(docs, "text"), labelled_quality_model(spark, sf_dir), min_grade=CLEAN)
     return graded.where("keep").select("row.*")
 
 
@@ -48,14 +52,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the `documents` of a folder that also holds `labels` and `benchmark`.
 
-    Every stage reads whole texts, passes further columns through unchanged, and gives no rows for no rows.
+    Every stage reads whole texts, passes further columns through unchanged, and gives no rows for no rows. The
+    stages are written under `out_dir`, by default in scratch space. There, `<stage>.json` names the folder of a
+    finished stage, and a second call carries on after the last of those.
     """
+    folder = Folder(spark, out_dir or new_scratch_dir(spark))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        written = folder.read(f"{name}.json")
+        if written is None:
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{attempt}")
+            written = folder.write_once(f"{name}.json", attempt)
+        docs = spark.read.parquet(f"{folder.path}/{written}")
     return docs
 
 

@@ -2,14 +2,11 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from tests.support import bag
-
 DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for their own work, and names that need quoting.
@@ -40,11 +37,3 @@ def prose(seed, count):
     draw = random.Random(seed)
     syllables = [start + vowel for start in "bdfgklmnprst" for vowel in "aeiou"]
     return ["".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(count)]
-
-
-def assert_matches_sql(frame, sql, folder, name):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = database.sql(sql)
-        assert frame.columns == expected.columns
-        assert bag(frame) == dict.fromkeys(expected.fetchall(), 1)

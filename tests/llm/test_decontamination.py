@@ -35,7 +35,8 @@ def test_the_bit_parallel_distance_equals_the_full_matrix(item, text):
 def test_the_pieces_lose_no_match_within_the_budget(items, text):
     matcher = ItemMatcher([(n, " ".join(item).encode()) for n, item in enumerate(items)], 0.25)
     closest = [(n, *closest_by_brute_force(item, text)) for n, item in enumerate(items)]
-    assert sorted(matcher([" ".join(text).encode()])[0]) == [hit for hit in closest if hit[1] <= len(items[hit[0]]) // 4]
+    (found,) = matcher([" ".join(text).encode()])
+    assert sorted(found) == [(n, distance, end) for n, distance, end in closest if distance <= len(items[n]) // 4]
 
 
 def test_words_are_compared_without_case_or_punctuation():

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,6 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
 
 
 def test_odd_rows_pass_through_every_stage(spark, stored):
+    stored("documents", DOCUMENTS, [])
     stored("labels", "doc_id long, quality int, toxic int", [(None, None, None)])
     folder = stored("benchmark", "item_id long, text string", [(None, None)])
     texts = [None, "", "a twin", "a twin", " ".join(prose(0, 100_000))]
@@ -57,3 +59,15 @@ def test_odd_rows_pass_through_every_stage(spark, stored):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_rows(spark, sample, stage):
     assert rows(stage(spark, table(spark, DOCUMENTS, []), sample)) == []
+
+
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, sample, out_dir, monkeypatch):
+    def failing(spark, docs, folder):
+        return docs.where(F.assert_true(F.col("doc_id") < 0).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mix", corpus_pipeline.mix_to_weights), ("shard", failing)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, sample, out_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mix", failing), ("shard", corpus_pipeline.place_in_shards)])
+    mixed = queries.source_mixture(spark, sample).agg(F.sum("copies")).first()[0]
+    assert corpus_pipeline.run(spark, sample, out_dir).count() == mixed

@@ -56,7 +56,7 @@ def test_held_out_documents_of_the_sample(spark, data_dir):
     ratings = queries.label_grades(queries.read_table(spark, folder, "labels"))
     model = train_quality_model(corpus, ratings.where("doc_id % 4 > 0"))
     outcomes = bag(grade_documents(corpus.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model), "grade", "keep")
-    junk, toxic, clean = (outcomes[grade, True] / (outcomes[grade, True] + outcomes[grade, False]) for grade in range(3))
+    junk, toxic, clean = (outcomes[n, True] / (outcomes[n, True] + outcomes[n, False]) for n in range(3))
     assert junk <= 0.02 and toxic <= 0.15 and clean >= 0.99
 
 

@@ -7,16 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import (
-    DOCUMENTS,
-    assert_clashing_columns_kept,
-    assert_matches_sql,
-    documents,
-    prose,
-    table,
-    with_clashing_columns,
-)
-from tests.support import bag, rows
+from tests.llm.support import DOCUMENTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
+from tests.support import assert_matches_sql, bag, rows
 from unstick.llm import queries, queries_sql, substrings
 from unstick.llm.lempel_ziv import ReferenceBlock, cut_passages, duplicate_spans
 from unstick.llm.substrings import remove_repeated_passages
@@ -41,7 +33,7 @@ def assert_equals_brute_force(result, records, window):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(st.text("ab", min_size=6, max_size=24), min_size=1, max_size=5, unique=True), window=st.integers(1, 6))
+@given(st.lists(st.text("ab", min_size=6, max_size=24), min_size=1, max_size=5, unique=True), st.integers(1, 6))
 def test_a_greedy_parse_with_boundary_checks_finds_every_repeated_window(texts, window):
     block = ReferenceBlock(pa.array([" ".join(text).encode() for text in texts]), np.zeros(len(texts), bool))
     found = [set() for _ in texts]
@@ -104,4 +96,4 @@ def test_no_rows(spark):
 
 def test_the_query_matches_its_sql(spark, data_dir):
     folder = data_dir / "sf0.001"
-    assert_matches_sql(queries.substring_dedup(spark, folder), queries_sql.SUBSTRING_DEDUP, folder, "documents")
+    assert_matches_sql(queries.substring_dedup(spark, folder), queries_sql.SUBSTRING_DEDUP, folder)

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.llm.support import assert_matches_sql, table, with_clashing_columns
-from tests.support import bag, rows
+from tests.llm.support import table, with_clashing_columns
+from tests.support import assert_matches_sql, bag, rows
 from unstick.llm import queries, queries_sql
 from unstick.llm.warc import archive_pages, archive_records, read_archive
 from unstick.llm.warc_files import read_warc_files, write_warc_files
@@ -39,7 +39,7 @@ def parse(record):
 
 def test_the_query_matches_its_sql(spark, sample, stored):
     for folder in (sample, stored("pages", PAGES, ODD_PAGES)):
-        assert_matches_sql(queries.archived_pages(spark, folder), queries_sql.ARCHIVED_PAGES, folder, "pages")
+        assert_matches_sql(queries.archived_pages(spark, folder), queries_sql.ARCHIVED_PAGES, folder)
 
 
 def test_records_are_well_formed_and_each_payload_is_stored_once(spark, out_dir, many_partitions):

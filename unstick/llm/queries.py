@@ -21,7 +21,7 @@ from unstick.llm.columns import utf8, word_count
 from unstick.llm.decontamination import find_contamination
 from unstick.llm.mixing import Mixture, plan_mixture
 from unstick.llm.neighbours import nearest_neighbours
-from unstick.llm.quality import grade_documents, train_quality_model
+from unstick.llm.quality import QualityModel, grade_documents, train_quality_model
 from unstick.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, find_secrets
 from unstick.llm.sharding import assign_shards, rendezvous_shard
 from unstick.llm.simhash import SimHash, near_duplicate_groups
@@ -123,14 +123,15 @@ def label_grades(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the labelled documents, grade all, and mark those as kept that are more likely clean than not."""
-    return grade_documents(documents, train_quality_model(documents, label_grades(labels)), min_grade=CLEAN)
+def labelled_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """A model of the grades of the folder's labelled documents."""
+    ratings = label_grades(read_table(spark, folder, "labels"))
+    return train_quality_model(read_table(spark, folder, "documents"), ratings)
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's expected grade, its probability of being clean, and whether it is kept."""
-    graded = with_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    """Each document's expected grade and its probability of being clean. It is kept if that is a half or more."""
+    graded = grade_documents(read_table(spark, folder, "documents"), labelled_quality_model(spark, folder), CLEAN)
     return graded.select("doc_id", "expected_grade", "tail_probability", "keep")
 
 

@@ -23,6 +23,6 @@ ARCHIVED_PAGES = """
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM (
     SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) refers_to
-    FROM (SELECT page_id, strlen(coalesce(html, '')) payload_bytes, sha256(coalesce(html, '')) payload_digest FROM pages)
+    FROM (SELECT page_id, coalesce(html, '') body, strlen(body) payload_bytes, sha256(body) payload_digest FROM pages)
 )
 """
