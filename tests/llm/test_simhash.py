@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.support import DOCUMENTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
 from tests.support import bag, rows
-from unstick.llm import queries
+from unstick.llm import queries, simhash
 from unstick.llm.components import component_labels
 from unstick.llm.simhash import SimHash, close_fingerprints, drop_near_duplicates, near_duplicate_groups
 
@@ -29,7 +29,7 @@ def groups_by_hand(nodes, links):
     return groups
 
 
-@pytest.mark.parametrize(("distance", "segment_bits"), [(2, 2), (2, 4), (1, 2), (3, 8), (4, 16)])
+@pytest.mark.parametrize(("distance", "segment_bits"), [(2, 1), (2, 2), (2, 4), (1, 2), (3, 8), (4, 16)])
 def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     draw = random.Random(distance)
     values = [0, 2**64 - 1, 2**63, draw.getrandbits(64), draw.getrandbits(64)]
@@ -43,6 +43,15 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     assert {frozenset(value % 2**64 for value in pair) for pair in found} == close
 
 
+def test_a_crowded_cell_makes_the_grid_finer(spark):
+    # Each segment of two bits holds one set bit, so all these fingerprints have the same embedding.
+    crowd = [sum(1 << 2 * segment + (number >> segment & 1) for segment in range(12)) for number in range(4096)]
+    fingerprints = table(spark, "bits long", [(value,) for value in crowd])
+    assert simhash._uncrowded_width(fingerprints, SimHash()) == 1
+    assert simhash._uncrowded_width(fingerprints.limit(32), SimHash()) == 4
+    assert len(set(map(frozenset, bag(close_fingerprints(fingerprints))))) == 4096 * 12 // 2
+
+
 @pytest.mark.parametrize("task_links", [40, 10_000])
 def test_components_of_a_chain_a_hub_and_scattered_links(spark, task_links):
     draw = random.Random(0)

@@ -3,6 +3,9 @@
 A fingerprint is embedded as the number of set bits in each of its segments. Flipping one bit changes one count by
 one, so the Manhattan distance of two embeddings never exceeds the Hamming distance of the fingerprints. A range join
 on the grid of embeddings therefore loses no link, and each candidate is then verified bit by bit.
+
+Equal fingerprints enter the grid once, and the grid is made finer until no cell is crowded. That bounds the
+candidates of every fingerprint, however large the corpus or a group of near copies.
 """
 
 from __future__ import annotations
@@ -30,21 +33,21 @@ _SHINGLES_AT_ONCE = 1 << 15
 class SimHash:
     """Texts link if their fingerprints, over shingles of `shingle_words`, differ in at most `max_distance` bits.
 
-    The rest affects only the cost. Two unrelated fingerprints are compared with a chance of about 1e-10 under
-    segments of 2 bits, which suits tens of billions of texts; 4 bits make a third fewer grid rows and about 1e-6.
-    The grid rows per fingerprint grow with the number of segments to the power of half the distance.
-    `task_links` is the most links that one task may resolve in memory.
+    The rest affects only the cost. Segments start at `segment_bits`, and are halved while any cell of the grid
+    holds more than `cell_limit` fingerprints. The grid rows per fingerprint grow with the number of segments to the
+    power of half the distance. `task_links` is the most links that one task may resolve in memory.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     seed: int = 42
-    segment_bits: int = 2
+    segment_bits: int = 4
+    cell_limit: int = 32
     task_links: int = 250_000
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.max_distance < 0 or self.segment_bits not in (2, 4, 8, 16):
-            raise ValueError("shingle_words must be positive, max_distance not negative, segment_bits 2, 4, 8 or 16")
+        if self.shingle_words < 1 or self.max_distance < 0 or self.segment_bits not in (1, 2, 4, 8, 16):
+            raise ValueError("shingle_words must be positive, max_distance not negative, segment_bits a factor of 16")
 
 
 def fingerprint(text: Column | str, settings: SimHash = SimHash()) -> Column:
@@ -95,12 +98,13 @@ def close_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -
     Two embeddings within the distance meet halfway. The one with more bits has at least half of the steps to take
     downwards, so it need only look down.
     """
+    width = _uncrowded_width(fingerprints, settings)
     # The rows multiply after this point, which partition sizes chosen by bytes would not foresee.
     spread = fingerprints.select("bits").repartition(shuffle_partitions(fingerprints), "bits")
-    embedded = spread.withColumn("cell", _embedding(settings.segment_bits))
+    embedded = spread.withColumn("cell", _embedding(width))
     half = settings.max_distance // 2
-    higher = _nearby_cells(embedded, settings.segment_bits, settings.max_distance - half, upwards=False)
-    lower = _nearby_cells(embedded, settings.segment_bits, half, upwards=True)
+    higher = _nearby_cells(embedded, width, settings.max_distance - half, upwards=False)
+    lower = _nearby_cells(embedded, width, half, upwards=True)
     candidates = higher.withColumnRenamed("bits", "a").join(lower.withColumnRenamed("bits", "b"), "cell")
     return candidates.where(f"bit_count(a ^ b) BETWEEN 1 AND {settings.max_distance}").select("a", "b")
 
@@ -113,6 +117,14 @@ def _lowest_of_groups(printed: DataFrame, value: str, settings: SimHash) -> Data
     return lookup(grouped, grouped.groupBy("family").agg(F.min("own").alias("lowest")), ["family"])
 
 
+def _uncrowded_width(fingerprints: DataFrame, settings: SimHash) -> int:
+    """The widest segments that leave no cell over the limit. With single bits, each fingerprint has its own cell."""
+    width, is_crowded = settings.segment_bits, F.col("count") > settings.cell_limit
+    while width > 1 and not fingerprints.groupBy(_embedding(width).alias("cell")).count().where(is_crowded).isEmpty():
+        width //= 2
+    return width
+
+
 def _embedding(width: int) -> Column:
     """The counts of all segments in one long: a count of c is written as the segment's lowest c bits."""
     counts = {low: f"bit_count(shiftrightunsigned(bits, {low}) & {(1 << width) - 1})" for low in range(0, _BITS, width)}
@@ -121,10 +133,10 @@ def _embedding(width: int) -> Column:
 
 def _nearby_cells(embedded: DataFrame, width: int, steps: int, upwards: bool) -> DataFrame:
     """Repeat each fingerprint in every cell within `steps`. A step clears a count's top bit or sets the next."""
-    floors = sum(1 << low for low in range(0, _BITS, width))
-    movable = f"cell & ~shiftrightunsigned(cell & ~{floors}L, 1)"
+    floors = " | ".join(f"shiftleft(1L, {low})" for low in range(0, _BITS, width))
+    movable = f"cell & ~shiftrightunsigned(cell & ~({floors}), 1)"
     if upwards:
-        movable += f" | ~cell & (shiftleft(cell, 1) | {floors}L)"
+        movable += f" | ~cell & (shiftleft(cell, 1) | ({floors}))"
     moves = ", ".join(["0L", *(f"shiftleft(1L, {bit})" for bit in range(_BITS))])
     for step in range(steps):
         moved = embedded.selectExpr("*", f"explode(array({moves})) AS move").where(f"move & ({movable}) = move")
