@@ -62,10 +62,8 @@ def _find_spans(texts: DataFrame, window: int, anchor_words: int, block_words: i
     shared = everywhere.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1")
     places = materialize(lookup(everywhere, shared, ["anchor"], "semi").drop("sightings"))
     passages = materialize(_distinct_passages(places, texts))
-    if anchor_words < window:
-        spans = _parse_around_crowds(passages, window, block_words)
-    else:
-        spans = _parse(passages, window, block_words)
+    parse = _parse_around_crowds if anchor_words < window else _parse
+    spans = materialize(parse(passages, window, block_words))
     located = lookup(places.withColumnRenamed("start", "origin"), spans, ["anchor", "digest"], "inner")
     return located.selectExpr("key", "origin + start AS start", "origin + end AS end")
 
