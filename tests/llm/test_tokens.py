@@ -1,8 +1,10 @@
 import os
+from base64 import b64decode
 from collections import Counter
 from pathlib import Path
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -50,6 +52,15 @@ def test_odd_rows(spark, model, library):
     assert_clashing_columns_kept(result.drop("n_tokens", "over_limit"))
 
 
+def test_a_file_of_byte_ranks_counts_as_its_library_does(spark, model, sample):
+    path, pattern = model.with_name("byte_bpe_50k.tiktoken"), r"'s| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, path.read_bytes().splitlines())}
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = queries.read_table(spark, sample, "documents").select("doc_id", "text")
+    counted = count_tokens(texts.union(documents(spark, [None, "it's  😀\n\n"])), path, split_pattern=pattern)
+    assert all(tokens == len(library.encode_ordinary(text or "")) for text, tokens in bag(counted, "text", "n_tokens"))
+
+
 def test_no_rows(spark, model):
     assert rows(count_tokens(documents(spark, []), model)) == []
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from collections.abc import Callable
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -18,31 +21,36 @@ from unstick.llm.columns import utf8
 from unstick.llm.texts import map_texts
 
 # A task remembers the counts of this many segments, if they are no longer than that.
-_REMEMBERED_SEGMENTS = 1 << 18
+_REMEMBERED_SEGMENTS = 1 << 19
 _REMEMBERED_LENGTH = 64
 
 _POSITION_BITS = 32
 
 
 def count_tokens(
-    documents: DataFrame, model_path: str | os.PathLike, limit: int = 4096, text: str = "text"
+    documents: DataFrame,
+    model_path: str | os.PathLike,
+    limit: int = 4096,
+    split_pattern: str | None = None,
+    text: str = "text",
 ) -> DataFrame:
     """Add `n_bytes`, `n_tokens` and `over_limit` (more than `limit` tokens), without any shuffle.
 
-    `model_path` is a SentencePiece BPE model with byte fallback. It is read where the job is submitted and travels
-    with the tasks. The counts equal that library's, without begin or end tokens; strings such as `<s>` in a text
-    are ordinary text.
+    `model_path` is a SentencePiece BPE model with byte fallback or, given its `split_pattern`, a tiktoken file of
+    ranks. It is read where the job is submitted and travels with the tasks. The counts equal those libraries',
+    without begin or end tokens; strings such as `<s>` in a text are ordinary text.
 
     A null or empty text has no bytes and no tokens. Texts of any length are counted whole. Of pairs with equal
     rank, the leftmost merges first. Every row is counted, repeated or not, and no rows give no rows.
     """
-    counter = PieceCounter(Path(model_path).read_bytes())
+    model = Path(model_path).read_bytes()
+    counter = ByteCounter(model, split_pattern) if split_pattern else PieceCounter(model)
     sizes = {"n_bytes": F.length(utf8(text)).cast("long"), "n_tokens": map_texts(counter, "long", text)}
     return documents.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def count_merges(segment: str, rank_of: Callable[[str], int | None]) -> int:
-    """How often the adjacent pair of lowest rank can be merged, starting from single characters. Ranks are positive.
+def count_merges(segment: AnyStr, rank_of: Callable[[AnyStr], int | None]) -> int:
+    """How often the adjacent pair of lowest rank can be merged, from single characters or bytes. Ranks are positive.
 
     A symbol is known by the position of its first character, and `following` and `preceding` link the live ones.
     `offer[i]` is the heap entry for the pair that now begins at i; any other entry for i is stale.
@@ -90,9 +98,10 @@ class PieceCounter:
         scores = library.get_score(ordinary)
         rank_of_score = {score: rank for rank, score in enumerate(sorted(set(scores), reverse=True), 1)}
         self._ranks = {piece: rank_of_score[score] for piece, score in zip(library.id_to_piece(ordinary), scores)}
+        self._counts = _SegmentCounts(partial(_piece_tokens, self._ranks))
 
         probe = "".join(list(self._ranks)[::50]) + "\U0010fffd"
-        if _segment_tokens(self._ranks, library.normalize(probe)) != len(library.encode(probe)):
+        if self._counts[library.normalize(probe)] != len(library.encode(probe)):
             raise ValueError("the model must be a SentencePiece BPE model with byte fallback")
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
@@ -108,11 +117,8 @@ class PieceCounter:
         edges = np.flatnonzero(begins)
 
         segments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(joined))
-        encoded, remembered = segments.dictionary_encode(), self._remembered
-        counts = [
-            remembered(segment) if len(segment) <= _REMEMBERED_LENGTH else _segment_tokens(self._ranks, segment)
-            for segment in encoded.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        encoded = segments.dictionary_encode()
+        counts = list(map(self._counts.__getitem__, encoded.dictionary.to_numpy(zero_copy_only=False)))
         running = np.r_[0, np.cumsum(np.array(counts, np.int64)[encoded.indices.to_numpy()])]
         return np.diff(running[np.searchsorted(edges, text_edges)])
 
@@ -120,10 +126,6 @@ class PieceCounter:
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
-    @cached_property
-    def _remembered(self) -> Callable[[str], int]:
-        return lru_cache(_REMEMBERED_SEGMENTS)(partial(_segment_tokens, self._ranks))
-
     @cached_property
     def _adjacency(self) -> tuple[np.ndarray, np.ndarray]:
         """A number for each code point (0 outside the vocabulary), and which pairs of numbers some piece holds."""
@@ -136,7 +138,41 @@ class PieceCounter:
         return letter_of, joinable
 
 
-def _segment_tokens(ranks: dict[str, int], segment: str) -> int:
+class ByteCounter:
+    """Counts the tokens of a byte-level vocabulary, whose pattern cuts texts into segments."""
+
+    def __init__(self, rank_file: bytes, split_pattern: str):
+        ranks = {b64decode(piece): int(rank) + 1 for piece, rank in map(bytes.split, rank_file.splitlines())}
+        self._counts = _SegmentCounts(partial(_byte_tokens, ranks))
+        self._pattern = regex.compile(split_pattern)
+
+    def __call__(self, texts: list[bytes]) -> list[int]:
+        found = (self._pattern.finditer(text.decode(errors="replace")) for text in texts)
+        return [sum(self._counts[segment[0]] for segment in segments) for segments in found]
+
+
+class _SegmentCounts(dict):
+    """The tokens of each segment. Short ones are remembered, until they become too many."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, segment: str) -> int:
+        tokens = self._count(segment)
+        if len(self) >= _REMEMBERED_SEGMENTS:
+            self.clear()
+        if len(segment) <= _REMEMBERED_LENGTH:
+            self[segment] = tokens
+        return tokens
+
+
+def _byte_tokens(ranks: dict[bytes, int], segment: str) -> int:
+    """A segment that is itself in the vocabulary is one token, whether or not merges lead to it."""
+    symbols = segment.encode()
+    return 1 if symbols in ranks else len(symbols) - count_merges(symbols, ranks.get)
+
+
+def _piece_tokens(ranks: dict[str, int], segment: str) -> int:
     """A character outside the vocabulary starts as its UTF-8 bytes, which never merge."""
     symbols = len(segment) + sum([len(letter.encode()) - 1 for letter in segment if letter not in ranks])
     return symbols - count_merges(segment, ranks.get)
