@@ -5,7 +5,7 @@ from tests.llm.support import table, with_clashing_columns
 from tests.support import rows
 from unstick.llm import neighbours, queries
 from unstick.llm.kdtree import KdTree
-from unstick.llm.neighbours import SearchSettings, nearest_neighbours
+from unstick.llm.neighbours import SearchSettings, measure_recall, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -41,7 +41,10 @@ def test_recall_of_the_query_on_the_sample(spark, data_dir):
     stored = queries.read_table(spark, folder, "embeddings").toArrow().sort_by("vec_id")
     vectors = np.array(stored["embedding"].to_pylist())
     result = queries.embedding_neighbours(spark, folder)
-    assert recall_against_brute_force(result, vectors, range(0, len(vectors), 20), 20) >= 0.95
+    recall = recall_against_brute_force(result, vectors, range(0, len(vectors), 20), 20)
+    assert recall >= 0.95
+    embeddings = queries.read_table(spark, folder, "embeddings")
+    assert measure_recall(embeddings, embeddings.where("vec_id % 20 = 0")) == pytest.approx(recall)
 
 
 def test_recall_with_unequal_lengths_and_a_third_of_the_rows_equal(spark, many_partitions):

@@ -14,5 +14,7 @@ def chi_squared_cdf(value: float, degrees: float, noncentrality: float = 0.0) ->
 
 
 def chi_squared_quantile(probability: float, degrees: float) -> float:
+    if probability == 1:
+        return math.inf
     variance = 2 / (9 * degrees)
     return degrees * NormalDist(1 - variance, math.sqrt(variance)).inv_cdf(probability) ** 3

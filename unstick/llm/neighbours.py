@@ -12,7 +12,7 @@ a block of its own cell first, and then only those blocks that the stopping test
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,9 @@ _ROUNDING_SLACK = 1e-9
 class SearchSettings:
     """Each true neighbour is found with a probability of at least `confidence`, whatever the data.
 
-    The rest affects the cost. `sample_rows` bounds the sample that the top of the tree is fitted on; every row is
-    indexed. A task holds about `block_rows` vectors and `task_queries` queries.
+    A confidence of 1 never stops early, and so is brute force. The rest affects the cost. `sample_rows` bounds the
+    sample that the top of the tree is fitted on; every row is indexed. A task holds about `block_rows` vectors and
+    `task_queries` queries.
     """
 
     confidence: float = 0.98
@@ -50,8 +51,8 @@ class SearchSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0.5 <= self.confidence < 1:
-            raise ValueError("confidence must be at least 0.5 and below 1")
+        if not 0.5 <= self.confidence <= 1:
+            raise ValueError("confidence must lie between 0.5 and 1")
         if min(self.dimensions, self.sample_rows, self.block_rows, self.task_queries) < 1:
             raise ValueError("dimensions, sample_rows, block_rows and task_queries must be positive")
 
@@ -79,7 +80,7 @@ class _Projection:
 
     def reach(self, score: float, query_length: float) -> float:
         """The squared projected distance beyond which a row that scores this much is unlikely to lie."""
-        return self.quantile * (2 - 2 * score / (query_length * self.longest)) + _ROUNDING_SLACK
+        return self.quantile * (2 - 2 * score / (query_length * self.longest) + _ROUNDING_SLACK)
 
 
 def nearest_neighbours(
@@ -113,6 +114,19 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= count)
 
 
+def measure_recall(
+    rows: DataFrame, queries: DataFrame, count: int = 20, settings: SearchSettings = SearchSettings(), **columns: str
+) -> float | None:
+    """The share of the brute-force neighbours that `nearest_neighbours` finds, or None if there are none."""
+    exact, found = (
+        nearest_neighbours(rows, queries, count, chosen, **columns).drop("score")
+        for chosen in (replace(settings, confidence=1), settings)
+    )
+    hits = found.drop("rank").distinct()
+    judged = exact.join(hits.withColumn("is_found", F.lit(1)), hits.columns, "left")
+    return judged.agg(F.avg(F.zeroifnull("is_found"))).first()[0]
+
+
 def _usable(table: DataFrame, id_column: str, vector: str) -> DataFrame:
     squares = F.expr("aggregate(vector, 0D, (total, part) -> total + double(part) * double(part))")
     named = table.select(F.col(id_column).alias("id"), F.col(vector).alias("vector")).withColumn("squares", squares)
