@@ -45,8 +45,8 @@ def ordinary_p_value(token: str, encoding: str) -> float:
     however even it looks. The result is 1 if any single test rejects randomness.
     """
     alphabet, effective_symbols = ENCODINGS[encoding]
-    middle = (len(alphabet) - 1) / 2
-    centred = [alphabet.index(symbol) - middle for symbol in token]
+    places = {symbol: alphabet.index(symbol) - (len(alphabet) - 1) / 2 for symbol in set(token)}
+    centred = [places[symbol] for symbol in token]
     halves, kinds = [place > 0 for place in centred], _kinds(token)
     battery = [_uniformity(token, alphabet), _runs(halves), _runs(kinds), _serial_correlation(centred, len(alphabet))]
     # Most symbols of a short token occur once or never; pooled by kind they still show a word for what it is.
