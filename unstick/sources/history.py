@@ -14,6 +14,7 @@ from unstick.operators.answers import merge_answers, unmatched_answers
 from unstick.operators.joins import lookup
 from unstick.sources.runs import Part, Run, RunStore
 from unstick.sources.schemas import ANSWERS, QUARANTINED_ANSWERS, TRACKING, Table
+from unstick.sources.workspace import materialize
 
 HISTORY = Table("request_history", {**TRACKING.columns, "request_day": "date"}, ("request_day",))
 RESENDS = Table("resent_requests", TRACKING.columns)
@@ -38,9 +39,9 @@ class HistoryStore:
     def __init__(self, store: RunStore):
         self._store = store
 
-    def laid_over(self, tracking: DataFrame, loading: Run | None = None) -> DataFrame:
-        """`tracking` with the resends added and the answers merged, counting those that `loading` has saved."""
-        return self._answered(self._with_resends(tracking), loading)
+    def laid_over(self, tracking: DataFrame) -> DataFrame:
+        """What the history would be after a `load` of `tracking`, without storing anything."""
+        return merge_answers(self._with_resends(tracking), self._store.read(MERGED_ANSWERS))
 
     def load(self, tracking: DataFrame) -> None:
         """Store the days on which `tracking` differs from what was loaded before."""
@@ -57,22 +58,24 @@ class HistoryStore:
 
         An answer without a request is quarantined, but also kept, and lands if its request turns up later.
         """
+        run = self._store.run(run_id)
         known = self._store.read(MERGED_ANSWERS).select("answer_id")
-        run = self._store.run(run_id).write({MERGED_ANSWERS: lookup(answers, known, ["answer_id"], "anti").distinct()})
-        new, requests = run.read(MERGED_ANSWERS), self._with_resends(tracking)
+        new = run.write({MERGED_ANSWERS: lookup(answers, known, ["answer_id"], "anti").distinct()}).read(MERGED_ANSWERS)
+        if run.published:
+            return
+        matching = lookup(self._with_resends(tracking), new.select("request_id").distinct(), ["request_id"], "semi")
+        answered = materialize(matching.selectExpr("request_id", f"{_DAY_NAME} AS day"))
 
         def out_of_date() -> Digests:
-            digests, answered = _digests(tracking), []
-            if self._store.holds(HISTORY):
-                touched = lookup(requests, new.select("request_id").distinct(), ["request_id"], "semi")
-                answered = touched.selectExpr(_DAY_NAME).distinct().collect()
-            return self._changed(digests) | {day: digests.get(day) for (day,) in answered}
+            digests, days = _digests(tracking), answered.select("day").distinct().collect()
+            return self._changed(digests) | {day: digests.get(day) for (day,) in days}
 
-        self._rebuild(run.write({QUARANTINED_ANSWERS: unmatched_answers(requests, new)}), tracking, out_of_date)
+        self._rebuild(run.write({QUARANTINED_ANSWERS: unmatched_answers(answered, new)}), tracking, out_of_date)
 
     def add_resends(self, run_id: str, resends: DataFrame) -> None:
         """Add rows that are not in the input, without rewriting any."""
-        self._store.publish(run_id, {RESENDS: resends, HISTORY: _by_day(self._answered(resends))})
+        run = self._store.run(run_id)
+        run.save(RESENDS.name, lambda: {RESENDS: resends, HISTORY: self._stored_form(resends, run)}).publish()
 
     def read(self, since: date | None = None) -> DataFrame:
         """The whole history with its `request_day`, or only the folders of the days from `since` on."""
@@ -89,9 +92,15 @@ class HistoryStore:
     def _with_resends(self, tracking: DataFrame) -> DataFrame:
         return tracking.unionByName(self._store.read(RESENDS))
 
-    def _answered(self, requests: DataFrame, loading: Run | None = None) -> DataFrame:
-        runs = self._store.runs() + ([loading] if loading else [])
-        return merge_answers(requests, self._store.read(MERGED_ANSWERS, runs))
+    def _stored_form(self, requests: DataFrame, run: Run) -> DataFrame:
+        """The requests by day, with the answers of `run` merged, and those earlier ones that concern them."""
+        answers = run.read(MERGED_ANSWERS)
+        if self._store.holds(MERGED_ANSWERS):
+            ids = materialize(requests.select("request_id").distinct())
+            answers = answers.union(lookup(self._store.read(MERGED_ANSWERS), ids, ["request_id"], "semi"))
+        dated = merge_answers(requests, answers).withColumn("request_day", F.to_date("request_date"))
+        # Rebalancing merges a day's late rows into few files, and still splits a heavy day over many tasks.
+        return dated.hint("rebalance", "request_day")
 
     def _changed(self, digests: Digests) -> Digests:
         stored: Digests = {}
@@ -102,7 +111,8 @@ class HistoryStore:
 
     def _rebuild(self, run: Run, tracking: DataFrame, choose_days: Callable[[], Digests]) -> None:
         def build() -> dict[Table, DataFrame]:
-            return {HISTORY: _by_day(self.laid_over(tracking, run).where(_on_days(run.remember("days", choose_days))))}
+            requests = self._with_resends(tracking).where(_on_days(run.remember("days", choose_days)))
+            return {HISTORY: self._stored_form(requests, run)}
 
         run.save(HISTORY.name, build).publish()
 
@@ -122,8 +132,3 @@ def _on_days(days: Collection[str]) -> Column:
         in_range = f"BETWEEN array_min(array({listed})) AND array_max(array({listed}))"
         conditions.append(f"to_date(request_date) {in_range} AND to_date(request_date) IN ({listed})")
     return F.expr(" OR ".join(conditions) or "false")
-
-
-def _by_day(requests: DataFrame) -> DataFrame:
-    # Rebalancing merges a day's late rows into few files, and still splits a heavy day over many tasks.
-    return requests.withColumn("request_day", F.to_date("request_date")).hint("rebalance", "request_day")
