@@ -37,7 +37,7 @@ def row_key(rows: DataFrame) -> Column:
         value = F.col(f"`{name.replace('`', '``')}`")
         hashable = "map<" not in kind and "variant" not in kind
         parts += [value.isNull(), value if hashable else value.cast("string")]
-    return F.struct(F.xxhash64(F.lit(0), *parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in (0, 1))))
 
 
 def uniform(*parts: Column | str) -> Column:

@@ -69,10 +69,10 @@ def near_duplicate_groups(
     columns are ignored, and no rows give no rows.
     """
     printed = materialize(documents.select(F.col(id_column).alias("id"), fingerprint(text, settings).alias("bits")))
-    return lookup(printed, _lowest_of_groups(printed, "id", settings), ["bits"]).select(
-        F.col("id").alias(id_column),
-        F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.col("lowest").alias("component_id"),
+    members = _group_fingerprints(printed, "id", settings)
+    named = lookup(members, members.groupBy("family").agg(F.min("id").alias("component_id")), ["family"])
+    return lookup(printed, named.select("bits", "component_id"), ["bits"]).select(
+        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
@@ -86,7 +86,7 @@ def drop_near_duplicates(
     rank = F.struct(F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"), row_key(documents).alias("row"))
     printed = materialize(documents.select(rank.alias("rank"), fingerprint(text, settings).alias("bits")))
     key = spare_name(documents, "row")
-    keepers = _lowest_of_groups(printed, "rank", settings).where("own = lowest").select(F.col("own.row").alias(key))
+    keepers = _group_fingerprints(printed, "rank", settings).groupBy("family").agg(F.min("rank")["row"].alias(key))
     # Repeated rows merge before the shuffle, which the join then shares.
     distinct = documents.withColumn(key, row_key(documents)).dropDuplicates([key])
     return distinct.join(keepers, key, "semi").drop(key)
@@ -109,12 +109,11 @@ def close_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -
     return candidates.where(f"bit_count(a ^ b) BETWEEN 1 AND {settings.max_distance}").select("a", "b")
 
 
-def _lowest_of_groups(printed: DataFrame, value: str, settings: SimHash) -> DataFrame:
-    """Each distinct fingerprint with the least `value` of its `own` rows, and the `lowest` of its whole group."""
-    distinct = materialize(printed.groupBy("bits").agg(F.min(value).alias("own")))
+def _group_fingerprints(printed: DataFrame, value: str, settings: SimHash) -> DataFrame:
+    """Each distinct fingerprint with the least `value` of its rows, and a `family` that its whole group shares."""
+    distinct = materialize(printed.groupBy("bits").agg(F.min(value).alias(value)))
     labels = component_labels(close_fingerprints(distinct, settings), settings.task_links)
-    grouped = relabel(distinct.withColumn("family", F.col("bits")), "family", labels)
-    return lookup(grouped, grouped.groupBy("family").agg(F.min("own").alias("lowest")), ["family"])
+    return relabel(distinct.withColumn("family", F.col("bits")), "family", labels)
 
 
 def _uncrowded_width(fingerprints: DataFrame, settings: SimHash) -> int:
