@@ -66,7 +66,7 @@ def bureau_plans(plan_of, monkeypatch):
 
     def explain(tables, commands):
         steps.clear()
-        steps.append(command_outputs(tables, commands)[BUREAU_OUTBOX])
+        steps.append(command_outputs(tables, commands)[BUREAU_OUTBOX]())
         return "".join(map(plan_of, steps))
 
     return explain
@@ -82,8 +82,8 @@ def test_a_single_call_pushes_its_arguments_into_the_scans(spark, odd_dir, burea
 
 def test_sweeps_and_commands_force_no_broadcast_loop_or_single_task(spark, odd_dir, plan_of, many_partitions):
     tables = Tables(spark, odd_dir)
-    outputs = command_outputs(tables, tables.stored(COMMANDS))
-    for frame in (match_backlog(tables, RetryPolicy(CLOCK), BRANCHES), *outputs.values()):
+    outputs = [build() for build in command_outputs(tables, tables.stored(COMMANDS)).values()]
+    for frame in (match_backlog(tables, RetryPolicy(CLOCK), BRANCHES), *outputs):
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(frame))
 
 
@@ -149,7 +149,7 @@ def test_a_large_case_named_by_many_commands_is_spread_over_tasks(spark, given,
         staged_customers=[customer(str(number), number) for number in range(200)],
     )
     tables = Tables(spark, folder)
-    sizes = rows_per_task(command_outputs(tables, tables.stored(COMMANDS), outboxes=[outbox])[outbox])
+    sizes = rows_per_task(command_outputs(tables, tables.stored(COMMANDS))[outbox]())
     assert sum(sizes) == 3_000_000 and max(sizes) < 750_000
 
 

@@ -19,7 +19,7 @@ from unstick.operators import replay
 from unstick.operators.backlog import gates, match_backlog, shut_gate_log
 from unstick.operators.cap import cap_rejects, cap_setting
 from unstick.operators.joins import lookup
-from unstick.sources.runs import Outputs, OvertakenError, Run, RunStore
+from unstick.sources.runs import OvertakenError, Run, RunStore
 from unstick.sources.schemas import (
     BUREAU_OUTBOX,
     COMMANDS,
@@ -35,7 +35,6 @@ from unstick.sources.schemas import (
     Table,
 )
 from unstick.sources.tables import Source, Tables, one_row, open_tables
-from unstick.sources.workspace import side_by_side
 
 # The columns under which the three outboxes are shown together.
 _ALL_OUTBOXES = Table(
@@ -79,9 +78,9 @@ class Call:
 
 
 def command_outputs(
-    tables: Tables, commands: DataFrame | Call, all_routes: bool = False, outboxes: Sequence[Table] = OUTBOXES
-) -> Outputs:
-    """What the commands put in each of the `outboxes`, and their rejects.
+    tables: Tables, commands: DataFrame | Call, all_routes: bool = False
+) -> dict[Table, Callable[[], DataFrame]]:
+    """For each outbox and for the rejects, a function that gives what the commands put there.
 
     A command without a route, or whose case lists an unreadable id, is rejected and does not stop the others. An
     unknown option does nothing.
@@ -102,14 +101,12 @@ def command_outputs(
         requests = replay.command_requests(commands.where(picks_job("bureau")), pending, worklist)
         return requests.withColumns(payload_fields())
 
-    builders = {
+    return {
         MESSAGE_OUTBOX: lambda: replay.route_messages(keys_of("messages")),
         CONTRACT_OUTBOX: lambda: replay.route_contracts(keys_of("contracts"), all_routes),
         BUREAU_OUTBOX: bureau_requests,
         REJECTS: lambda: replay.route_rejects(commands, worklist, all_routes).union(unreadable),
     }
-    wanted = [*outboxes, REJECTS]
-    return dict(zip(wanted, side_by_side(tables.spark, [builders[table] for table in wanted])))
 
 
 def dispatch(tables: Tables, commands: DataFrame | Call, run: Run, all_routes: bool = False) -> Run:
@@ -189,7 +186,7 @@ def rejected_calls(
 ) -> DataFrame:
     """Publish every call that would fail: commands without a route or readable ids, and sweeps without a cap."""
     tables = open_tables(spark, source, check=[COMMANDS, WORKLIST])
-    rejects = command_outputs(tables, tables.stored(COMMANDS), outboxes=())[REJECTS].unionByName(
+    rejects = command_outputs(tables, tables.stored(COMMANDS))[REJECTS]().unionByName(
         cap_rejects(cap_setting(tables.read(WORKLIST)), BRANCHES)
     )
     return RunStore(spark, out_dir).publish(run_id, {REJECTS: rejects}).read(REJECTS)
@@ -205,8 +202,7 @@ def run_log(
 ) -> DataFrame:
     """Publish only the log lines of the commands and sweeps: one per bureau request, one per shut gate."""
     tables = open_tables(spark, source, check=[COMMANDS, WORKLIST, TRACKING, *STAGED])
-    requests = command_outputs(tables, tables.stored(COMMANDS), outboxes=[BUREAU_OUTBOX])[BUREAU_OUTBOX]
-    lines = replay.request_log(requests)
+    lines = replay.request_log(command_outputs(tables, tables.stored(COMMANDS))[BUREAU_OUTBOX]())
     # A sweep with an unusable cap stops before it reaches its gate.
     if cap_setting(tables.read(WORKLIST)).first().error_code is None:
         lines = lines.unionByName(shut_gate_log(gates(match_backlog(tables, policy, BRANCHES), BRANCHES)))

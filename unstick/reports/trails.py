@@ -39,7 +39,7 @@ def follow_up_replays(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     commands = tables.read(COMMANDS)
     requests = materialize(
-        command_outputs(tables, commands, outboxes=[BUREAU_OUTBOX])[BUREAU_OUTBOX]
+        command_outputs(tables, commands)[BUREAU_OUTBOX]()
         .select("command_id", "branch", "third_party_number", "org_id", "request_id")
         .transform(lookup, commands.selectExpr("command_id", "submitted_at AS request_date"), ["command_id"])
     )

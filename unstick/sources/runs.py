@@ -27,7 +27,8 @@ from unstick.sources.files import Folder
 from unstick.sources.schemas import Table
 from unstick.sources.workspace import new_output_dir, side_by_side
 
-Outputs = Mapping[Table, DataFrame]
+# The rows for each table. Rows that are costly even to plan come as a function, so that the others need not wait.
+Outputs = Mapping[Table, DataFrame | Callable[[], DataFrame]]
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
@@ -190,7 +191,8 @@ class Run:
     def _write_all(self, outputs: Outputs) -> list[Part]:
         return side_by_side(self.store.spark, [partial(self._write_table, *output) for output in outputs.items()])
 
-    def _write_table(self, table: Table, rows: DataFrame) -> Part:
+    def _write_table(self, table: Table, rows: DataFrame | Callable[[], DataFrame]) -> Part:
+        rows = rows() if callable(rows) else rows
         path = f"data/{table.name}/run_id={self.run_id}/attempt=a{uuid.uuid4().hex}"
         table.conform(rows).write.partitionBy(*table.split_by).parquet(f"{self.store.folder.path}/{path}")
         return Part(table=table.name, path=path, split_by=list(table.split_by))
