@@ -224,6 +224,12 @@ def test_establishments_of_one_number_all_go_unless_deduplicated(spark, given, d
     assert rows(sent, "entity_id") == expected
 
 
+def test_establishments_without_a_covered_origin_are_left_alone(spark, given):
+    staged = [establishment(entity_id=n, sistema_origem=origin) for n, origin in enumerate(["", None, "REPOM", " "])]
+    folder = given(request_tracking=[request()], staged_establishments=staged, worklist=[cap(9)])
+    assert rows(sweeps.sweep_establishment(spark, folder), "entity_id") == [(3,)]
+
+
 def test_a_settled_highest_id_shuts_the_establishment_gate(spark, given):
     settled = establishment(entity_id=11, status_processamento="PROCESSADO")
     folder = given(request_tracking=[request()], staged_establishments=[establishment(), settled], worklist=[cap(9)])

@@ -67,9 +67,9 @@ class RetryPolicy:
         return F.expr(f"program_update_date < TIMESTAMP_NTZ '{self.days_ago(1)}'")
 
     def covers(self, source_column: str) -> Column:
-        """The origin or sender is known and is not the excluded one. Never null."""
+        """The origin or sender is known and is not the excluded one. Never null, and right on stored text too."""
         source = F.col(source_column)
-        return source.isNotNull() & (source != self.excluded_source)
+        return source.isNotNull() & (source != "") & (source != self.excluded_source)
 
     def resendable(self) -> Column:
         """The request has a known type, a covered sender and no answer, whatever its age."""
