@@ -64,7 +64,8 @@ def _find_spans(texts: DataFrame, window: int, anchor_words: int, block_words: i
     passages = materialize(_distinct_passages(places, texts))
     parse = _parse_around_crowds if anchor_words < window else _parse
     spans = materialize(parse(passages, window, block_words))
-    located = lookup(places.withColumnRenamed("start", "origin"), spans, ["anchor", "digest"], "inner")
+    # Spark splits a passage with very many places over tasks only as long as this stays a merge join.
+    located = lookup(places.withColumnRenamed("start", "origin"), spans.hint("merge"), ["anchor", "digest"], "inner")
     return located.selectExpr("key", "origin + start AS start", "origin + end AS end")
 
 
