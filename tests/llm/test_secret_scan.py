@@ -59,6 +59,11 @@ def test_counting_alternating_and_lopsided_tokens_are_not_random(token):
     assert ordinary_p_value(token, "hex") == 1
 
 
+def test_too_few_and_too_many_changes_of_kind_are_not_random():
+    assert ordinary_p_value("valuebuilderconfigstream2024", "base36") == 1
+    assert ordinary_p_value("q7Lm2Xa9RtBb4Kx7Zw2Pc5Hd0Ue8Wf", "base62") == 1
+
+
 def test_longer_tokens_give_stronger_evidence():
     draw = random.Random(0)
     short, long = ([ordinary_p_value(generated(draw, "base62", n), "base62") for _ in range(99)] for n in (20, 60))
@@ -75,7 +80,8 @@ def test_generated_tokens_are_found_among_many_identifiers(spark):
 
 
 def test_a_weak_finding_does_not_survive_many_tests_of_its_kind(spark):
-    draw, weak = random.Random(0), "q7Lm2Xq9RtLb4Kx7Zw2P"
+    draw = random.Random(0)
+    weak = generated(draw, "base62", 20)
     assert random_tokens(spark, [weak]) == {weak}
     crowd = ["".join(map(str.title, draw.sample(WORDS, 5)))[:19] + "2" for _ in range(3_000)]
     assert weak not in random_tokens(spark, [weak, *crowd])
