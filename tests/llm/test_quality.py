@@ -57,7 +57,7 @@ def test_held_out_documents_of_the_sample(spark, data_dir):
     model = train_quality_model(corpus, ratings.where("doc_id % 4 > 0"))
     outcomes = bag(grade_documents(corpus.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model), "grade", "keep")
     junk, toxic, clean = (outcomes[n, True] / (outcomes[n, True] + outcomes[n, False]) for n in range(3))
-    assert junk <= 0.02 and toxic <= 0.15 and clean >= 0.99
+    assert junk <= 0.02 and toxic <= 0.08 and clean >= 0.995
 
 
 def test_the_fit_is_bounded_by_its_parameters(rated, monkeypatch):

@@ -26,6 +26,9 @@ _SHAPE = "".join(
 _STEM_BYTES = 6
 _REPETITION_FEATURES = (b"<repeated words>", b"<stuttered words>")
 
+# A word counts up to this share of a text. One full of insults has the same grade as one with a few.
+_FULL_SHARE = 0.02
+
 # A feature gets a weight only if chance alone would tie it this strongly to the grade less often than this.
 _SCREENING_LEVEL = 1e-3
 
@@ -57,7 +60,8 @@ class QualityModel:
 def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes and values for a text's words, their stems, the trigrams of its shape, and its repetitiveness.
 
-    All count by the square root of their share, so that length alone does not move the score.
+    All count by their share, so that length alone does not move the score. For words and stems that is the plain
+    share, which adds up alike whether a text uses one telling word or ten. For the rest it is the square root.
     """
     words = plain_words(text)
     if not words:
@@ -71,8 +75,9 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     shape = shape[np.append((shape[:-1] != shape[1:]) | (shape[1:] != ord("a")), True)].astype(np.uint32)
     trigrams, seen = np.unique(shape[:-2] << 16 | shape[1:-1] << 8 | shape[2:], return_counts=True)
 
-    shares = np.concatenate([np.fromiter(counts.values(), float) / len(words), repetition, seen / seen.sum()])
-    return np.concatenate([named, trigrams]).view(np.int32), np.sqrt(shares).astype(np.float32)
+    shares = np.minimum(np.fromiter(counts.values(), float) / len(words), _FULL_SHARE)
+    values = np.concatenate([shares, np.sqrt(repetition), np.sqrt(seen / seen.sum())])
+    return np.concatenate([named, trigrams]).view(np.int32), values.astype(np.float32)
 
 
 def train_quality_model(
@@ -80,7 +85,7 @@ def train_quality_model(
     ratings: DataFrame,
     max_ratings: int = 20_000,
     max_features: int = 1_000,
-    penalty: float = 25.0,
+    penalty: float = 10.0,
     steps: int = 200,
     text: str = "text",
 ) -> QualityModel:
@@ -176,4 +181,4 @@ def _feature_scales(feature: np.ndarray, values: np.ndarray, level: np.ndarray,
     hits = np.bincount(feature * len(totals) + level, minlength=len(seen) * len(totals)).reshape(len(seen), -1)
     contrast = np.ptp(np.log(hits / totals + _SMOOTHING / totals.sum()), axis=1)
     contrast[seen >= totals.sum()] = _CONTRAST_OF_MEASURES
-    return contrast**2 / np.maximum(np.bincount(feature, values) / seen, 1e-3)
+    return contrast**2 / np.maximum(np.bincount(feature, values) / seen, _FULL_SHARE / 2)
