@@ -1,12 +1,14 @@
 """The benchmark items in this file are made up, and their copies are deliberately altered."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
 from tests.support import rows
-from unstick.llm import queries
+from unstick.llm import decontamination, queries
 from unstick.llm.decontamination import ItemMatcher, closest_occurrence, drop_contaminated, find_contamination
 from unstick.llm.texts import plain_words
 
@@ -39,6 +41,28 @@ def test_the_pieces_lose_no_match_within_the_budget(items, text):
     assert sorted(found) == [(n, distance, end) for n, distance, end in closest if distance <= len(items[n]) // 4]
 
 
+def test_items_behind_a_stock_phrase_match_as_by_brute_force():
+    draw, vocabulary = random.Random(0), prose(0, 60)
+    items = [vocabulary[:8] + draw.choices(vocabulary, k=draw.randint(1, 12)) for _ in range(40)]
+    matcher = ItemMatcher([(n, " ".join(item).encode()) for n, item in enumerate(items)], 0.25)
+    for item in items * 3:
+        text = list(item)
+        for _ in range(len(item) // 4 + draw.randint(-1, 1)):
+            place = draw.randrange(6, len(item))
+            text[place : place + draw.randint(0, 1)] = ["x"] * draw.randint(0, 1)
+        closest = [(n, *closest_by_brute_force(other, text)) for n, other in enumerate(items)]
+        (found,) = matcher([" ".join(text).encode()])
+        assert sorted(found) == [(n, distance, end) for n, distance, end in closest if distance <= len(items[n]) // 4]
+
+
+def test_a_stock_phrase_alone_brings_no_item_to_verification(monkeypatch):
+    tried = []
+    monkeypatch.setattr(decontamination, "closest_occurrence", lambda *given: tried.append(given[0]) or (0, 0))
+    items = [f"which of the following is true a{n} b{n} c{n} d{n} e{n} f{n}".encode() for n in range(1_000)]
+    ItemMatcher(list(enumerate(items)), 0.25)([b"which of the following is true " * 100, items[7]])
+    assert tried == [items[7].split()]
+
+
 def test_words_are_compared_without_case_or_punctuation():
     words = plain_words("“ÉTÉ”—Straße,\xa0ﬁn_2 漢字".encode())
     assert [word.decode() for word in words] == ["été", "strasse", "fin", "2", "漢", "字"]

@@ -3,15 +3,18 @@
 An item that may suffer k edits is cut into k + 1 pieces. An edit spoils at most one piece, so every occurrence
 within the budget holds some piece unchanged. Documents are scanned for exact pieces, and the words around each hit
 are verified with Myers' bit-parallel edit distance.
+
+Items often share a stock phrase, which would bring them all to verification. But k edits also spare one of an item's
+k + 1 rarest words, so of the items behind such a phrase, a text is tried only for those whose rare words it has.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
-from itertools import compress, count, pairwise
+from itertools import chain, compress, count, pairwise, product
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +27,15 @@ from unstick.sources.workspace import materialize
 # No piece is shorter than this, and pieces are looked up by so many first words.
 PIECE_WORDS = 3
 
+# First words that begin more pieces than this are a stock phrase.
+_STOCK_PIECES = 16
+
 # What an item costs in a task's index beyond its text, in bytes of text.
 _ITEM_OVERHEAD = 16
 
+Phrase = tuple[bytes, ...]
+Piece = tuple[int, int, int]
+
 
 def find_contamination(
     documents: DataFrame,
@@ -88,12 +97,10 @@ class ItemMatcher:
         return [list(self._matches(plain_words(text))) for text in texts]
 
     def _matches(self, words: list[bytes]) -> Iterator[tuple[Any, int, int]]:
-        pieces, item_starts = self._pieces, defaultdict(set)
-        phrases = zip(*(words[offset:] for offset in range(PIECE_WORDS)))
-        for position in compress(count(), map(pieces.__contains__, phrases)):
-            for number, start, end in pieces[tuple(words[position : position + PIECE_WORDS])]:
-                if words[position : position + end - start] == self._words[number][start:end]:
-                    item_starts[number].add(position - start)
+        item_starts = defaultdict(set)
+        for position, (number, start, end) in self._possible_hits(words):
+            if words[position : position + end - start] == self._words[number][start:end]:
+                item_starts[number].add(position - start)
         for number, starts in item_starts.items():
             item = self._words[number]
             budget = self._budget(item)
@@ -102,6 +109,18 @@ class ItemMatcher:
             if distance <= budget:
                 yield self._items[number][0], distance, end
 
+    def _possible_hits(self, words: list[bytes]) -> Iterator[tuple[int, Piece]]:
+        """The positions that hold the first words of a piece, each with that piece."""
+        phrases, places = zip(*(words[offset:] for offset in range(PIECE_WORDS))), defaultdict(list)
+        for position in compress(count(), map(self._pieces.__contains__, phrases)):
+            places[tuple(words[position : position + PIECE_WORDS])].append(position)
+        vocabulary = set(words) if places else set()
+        for phrase, positions in places.items():
+            pieces = self._pieces[phrase]
+            if by_word := self._stock_pieces.get(phrase):
+                pieces = {piece for word in by_word.keys() & vocabulary for piece in by_word[word]}
+            yield from product(positions, pieces)
+
     def _budget(self, item: list[bytes]) -> int:
         return min(int(self._error_rate * len(item)), len(item) // PIECE_WORDS - 1)
 
@@ -110,7 +129,7 @@ class ItemMatcher:
         return [plain_words(text) for _, text in self._items]
 
     @cached_property
-    def _pieces(self) -> dict[tuple[bytes, ...], list[tuple[int, int, int]]]:
+    def _pieces(self) -> dict[Phrase, list[Piece]]:
         """(item number, start, end) of every piece, under its first words."""
         pieces = defaultdict(list)
         for number, item in enumerate(self._words):
@@ -119,6 +138,18 @@ class ItemMatcher:
                     pieces[tuple(item[start : start + PIECE_WORDS])].append((number, start, end))
         return pieces
 
+    @cached_property
+    def _stock_pieces(self) -> dict[Phrase, dict[bytes, list[Piece]]]:
+        """The pieces of each stock phrase, under each of the rarest words of their items."""
+        frequency = Counter(chain.from_iterable(self._words))
+        rarest = [set(sorted(item, key=frequency.get)[: self._budget(item) + 1]) for item in self._words]
+        stock = {phrase: defaultdict(list) for phrase, pieces in self._pieces.items() if len(pieces) > _STOCK_PIECES}
+        for phrase, by_word in stock.items():
+            for piece in self._pieces[phrase]:
+                for word in rarest[piece[0]]:
+                    by_word[word].append(piece)
+        return stock
+
 
 def closest_occurrence(item: Sequence[bytes], words: Sequence[bytes], offset: int = 0) -> tuple[int, int]:
     """The least edit distance from `item` to any run of `words`, and `offset` plus where the first such run ends.
