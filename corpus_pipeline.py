@@ -56,10 +56,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the `documents` of a folder that also holds `labels` and `benchmark`.
 
     Every stage reads whole texts, passes further columns through unchanged, and gives no rows for no rows. The
-    stages are written under `out_dir`, by default in scratch space. There, `<stage>.json` names the folder of a
-    finished stage, and a second call carries on after the last of those.
+    stages are written under `out_dir`, by default in scratch space, in one folder for each version of the inputs.
+    There, `<stage>.json` names the files of a finished stage. A second call carries on after the last of those, or
+    starts afresh if an input has changed.
     """
-    folder = Folder(spark, out_dir or new_scratch_dir(spark))
+    folder = Folder(spark, f"{out_dir}/{_version_of_inputs(spark, sf_dir)}" if out_dir else new_scratch_dir(spark))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         written = folder.read(f"{name}.json")
@@ -71,6 +72,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def _version_of_inputs(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files. None of them is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")])
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and the whole `row`, where the operator's results cannot replace any."""
     return docs.select(*needed, F.struct("*").alias("row"))

@@ -71,3 +71,15 @@ def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, sample, o
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("mix", failing), ("shard", corpus_pipeline.place_in_shards)])
     mixed = queries.source_mixture(spark, sample).agg(F.sum("copies")).first()[0]
     assert corpus_pipeline.run(spark, sample, out_dir).count() == mixed
+
+
+def test_a_second_run_sees_documents_that_were_added_since(spark, stored, out_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    stored("labels", "doc_id long, quality int, toxic int", [])
+    stored("benchmark", "item_id long, text string", [])
+    folder = stored("documents", DOCUMENTS, [(1, "early")])
+    first, again = (corpus_pipeline.run(spark, folder, out_dir) for _ in range(2))
+    assert again.inputFiles() == first.inputFiles()
+    table(spark, DOCUMENTS, [(2, "late")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert ids(corpus_pipeline.run(spark, folder, out_dir)) == {1, 2}
+    assert ids(first) == {1}
