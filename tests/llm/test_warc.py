@@ -104,3 +104,14 @@ def test_a_bad_payload_fails_the_read(spark, tmp_path, payloads, problem):
 
 def test_no_rows(spark, stored):
     assert rows(queries.archived_pages(spark, stored("pages", PAGES, []))) == []
+
+
+def test_a_later_crawl_adds_its_records_but_only_new_payloads(spark, out_dir):
+    for day, contents in enumerate([["same", "old", None], ["same", "new", ""], []], 1):
+        pages = [(page_id, "url", html) for page_id, html in enumerate(contents)]
+        archive_pages(table(spark, PAGES, pages), out_dir, datetime(2024, 1, day, tzinfo=UTC), append=True)
+    payloads = read_archive(spark, out_dir).selectExpr("string(payload)")
+    assert bag(payloads) == {("same",): 2, ("",): 2, ("old",): 1, ("new",): 1}
+    assert spark.read.parquet(f"{out_dir}/payloads").count() == 4
+    with pytest.raises(PySparkException, match="already exists"):
+        archive_pages(table(spark, PAGES, []), out_dir, datetime(2024, 1, 4, tzinfo=UTC))

@@ -7,6 +7,9 @@ An archive is a folder of two Parquet tables:
 
 A record is its head, then the payload if it carries one, then two line ends. A revisit record names a payload
 without carrying it.
+
+Writing to an existing archive fails unless `append` is set. Then all the records are added, even those it has, but
+only the payloads that it lacks. Run such writes one at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from unstick.llm.columns import releasing_shuffles, utf8
 from unstick.operators.joins import lookup
 from unstick.operators.ordered import count_copies, repeat_rows
+from unstick.sources.files import Folder
 from unstick.sources.workspace import materialize
 
 RECORD_END = b"\r\n\r\n"
@@ -34,10 +38,12 @@ PAGE_FIELD = "Page-ID"
 ORIGINAL_PAGE_FIELD = "Refers-To-Page-ID"
 
 
-def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 100) -> None:
-    """Write a new archive with one record for each row of (page_id, url, html).
+def archive_pages(
+    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 100, append: bool = False
+) -> None:
+    """Archive one record for each row of (page_id, url, html).
 
-    Of the pages with equal html of at least `min_revisit_bytes`, that with the lowest id is a response and the
+    Of the given pages with equal html of at least `min_revisit_bytes`, that with the lowest id is a response and the
     others revisit it. Smaller pages are all responses. Null ids come last, and even of repeated rows only one is
     the response. Null html is an empty payload, and html of any length is stored whole. A null url is written as
     `about:blank`, and line ends in a url are percent-encoded. Other columns are ignored, and no rows give an
@@ -45,15 +51,15 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, min_revi
     """
     captures = pages.select("page_id", "url", utf8("html").alias("payload"))
     with releasing_shuffles(pages.sparkSession):
-        _write(_page_heads(captures, captured_at, min_revisit_bytes), captures.select("payload"), folder)
+        _write(_page_heads(captures, captured_at, min_revisit_bytes), captures.select("payload"), folder, append)
 
 
-def archive_records(records: DataFrame, folder: str) -> None:
-    """Write a new archive of existing records, given as binary (head, payload). A null part counts as empty."""
+def archive_records(records: DataFrame, folder: str, append: bool = False) -> None:
+    """Archive existing records, given as binary (head, payload). A null part counts as empty."""
     head, payload = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("head", "payload"))
     heads = records.select(head, F.sha2(payload, 256).alias("digest"), F.lit(True).alias("carries_payload"))
     with releasing_shuffles(records.sparkSession):
-        _write(heads, records.select(payload), folder)
+        _write(heads, records.select(payload), folder, append)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,14 +88,18 @@ def header_field(header: Column | str, name: str) -> Column:
     return F.get(F.regexp_extract_all(header, F.lit(rf"(?i)\r\n\Q{name}\E:[ \t]*([^\r\n]*)"), 1), 0)
 
 
-def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
+def _write(heads: DataFrame, payloads: DataFrame, folder: str, append: bool) -> None:
     """Payloads merge by their bytes, and only then is the digest trusted to tell them apart. Heads go last."""
-    distinct = payloads.distinct().select(F.sha2("payload", 256).alias("digest"), "payload")
-    distinct.write.parquet(f"{folder}/payloads", compression="zstd")
-    clash = _stored_payloads(payloads.sparkSession, folder).groupBy("digest").count().where("count > 1").first()
+    spark, digest = payloads.sparkSession, F.sha2("payload", 256).alias("digest")
+    distinct, mode = payloads.distinct(), "append" if append else "error"
+    if append and Folder(spark, folder).exists("payloads"):
+        held = lookup(_stored_payloads(spark, folder), payloads.select(digest).distinct(), ["digest"], "semi")
+        distinct = distinct.join(held, "payload", "anti")
+    distinct.select(digest, "payload").write.parquet(f"{folder}/payloads", mode, compression="zstd")
+    clash = _stored_payloads(spark, folder).groupBy("digest").count().where("count > 1").first()
     if clash:
         raise ValueError(f"different payloads share the digest {clash.digest}")
-    heads.write.parquet(f"{folder}/heads", compression="zstd")
+    heads.write.parquet(f"{folder}/heads", mode, compression="zstd")
 
 
 def _stored_payloads(spark: SparkSession, folder: str) -> DataFrame:
