@@ -31,7 +31,7 @@ def human_made(draw):
 
 def pattern_spans_by_hand(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
@@ -104,10 +104,17 @@ def test_the_query_keeps_every_pattern_span(spark, sample, stored):
             assert re.findall(r"(?:assign|access|hex):\d+:\d+", found[5]) == spans
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, stored):
+    folder = stored("documents", DOCUMENTS, [(1, f"é Api_Key = '{'0a' * 16}' password=1234567")])
+    spans = "assign:2:45,hex:13:45"
+    (found,) = rows(queries.secret_spans(spark, folder))
+    assert found[:6] == (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_odd_rows(spark):
     records = [(None, None), *[(1, "token=abcdefgh")] * 2]
     result = find_secrets(with_clashing_columns(table(spark, DOCUMENTS, records), "secrets", "tokens"))
-    assert sorted(row.secrets for row in result.collect()) == [[], [("assign", 6, 14)], [("assign", 6, 14)]]
+    assert sorted(row.secrets for row in result.collect()) == [[], [("assign", 0, 14)], [("assign", 0, 14)]]
     assert_clashing_columns_kept(result)
 
 
