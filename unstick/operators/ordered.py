@@ -3,12 +3,15 @@
 A window partitioned by tax number hands the placeholder number's whole history to a single task. Here only
 the ordinary keys get such a window. The rows of hot keys are cut into slices of equal size by range, each
 slice is scanned alone, and one summary row per slice carries the result across the cuts.
+
+The number of tasks follows the number of rows, so that a task's memory does not grow with the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +23,10 @@ from unstick.sources.workspace import materialize, shuffle_partitions
 # A top-k ends in one task that merges k rows from every partition. It is used only up to this many in all.
 TOP_K_LIMIT = 200_000
 
+# A task holds its rows once for each aggregate and sort that it runs, at some twenty times their shuffled size in
+# all. Adaptive execution sees only the shuffled size, so these tasks are sized by rows instead.
+ROWS_PER_TASK = 250_000
+
 # A row is repeated where it lies up to the first count, and otherwise in chunks of the second.
 _COPIES_IN_PLACE = 100
 _COPIES_PER_CHUNK = 10_000
@@ -70,39 +77,53 @@ def with_running(
 
     No two rows may be equal in key and order. If some are, pass the aggregation that merges them as
     `collapse`; it then shares the window's shuffle. Nulls in the key group like values. `rows` is read up to
-    three times, so it should be little more than a scan.
+    four times, so it should be little more than a scan.
     """
+    size = rows.count()
+    is_hot, hot_size = _hot_keys(rows, key, size)
 
     def in_one_window(ordinary: DataFrame) -> DataFrame:
         values = {name: running.over(running.value, key, order) for name, running in columns.items()}
-        return collapse(ordinary.repartition(*key)).withColumns(values)
+        return collapse(ordinary.repartition(*tasks_for(rows, size), *key)).withColumns(values)
 
-    is_hot = _hot_key_test(rows, key)
     if is_hot is None:
         return in_one_window(rows)
-    hot = with_running_in_slices(collapse(rows.where(is_hot)), key, order, **columns)
+    hot = with_running_in_slices(collapse(rows.where(is_hot)), key, order, hot_size, **columns)
     return in_one_window(rows.where(~is_hot)).unionByName(hot)
 
 
-def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition for the keys that would overfill a shuffle partition, or None if there are none.
+def tasks_for(rows: DataFrame, size: int) -> list[int]:
+    """The partition count to pass when repartitioning `size` rows; left out while a task per core is enough."""
+    tasks = ceil(size / ROWS_PER_TASK)
+    return [tasks] if tasks > min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism) else []
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], size: int) -> tuple[Column | None, int]:
+    """A condition for the keys that would overfill a partition, None if there are none, and their estimated rows.
 
     They number at most twice the partitions. The sample only chooses between two exact methods.
     """
     key_hash = f"xxhash64({', '.join(key)})"
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
-    frequent = frequent_values(sample, "key_hash", max(1 / shuffle_partitions(rows), SMALLEST_SHARE))
+    partitions = max([shuffle_partitions(rows), *tasks_for(rows, size)])
+    frequent = frequent_values(sample, "key_hash", max(1 / partitions, SMALLEST_SHARE))
     hot = frequent.where(F.col("estimate") >= _MIN_SIGHTINGS).collect()
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.value}L' for row in hot)})") if hot else None
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{row.value}L' for row in hot)})") if hot else None
+    return is_hot, round(sum(row.estimate for row in hot) / _SAMPLE_SHARE)
 
 
 def with_running_in_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], expected_rows: int = 0, **columns: Running
 ) -> DataFrame:
-    """`with_running` for a table whose keys are known to be few. An empty key makes it all one sequence."""
+    """`with_running` for a table whose keys are known to be few. An empty key makes it all one sequence.
+
+    `expected_rows` sets the number of slices. Without it, Spark chooses.
+    """
     if not key:
-        return with_running_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
-    sliced = _in_slices(rows, [*key, *order])
+        keyed = rows.withColumn("_all", F.lit(0))
+        return with_running_in_slices(keyed, ["_all"], order, expected_rows, **columns).drop("_all")
+    tasks = tasks_for(rows, expected_rows)
+    sliced = _in_slices(rows, [*key, *order], tasks)
     slice_key = [*key, "_slice"]
 
     # A cut splits at most one key, so there are no more summary rows to broadcast than keys plus slices.
@@ -113,7 +134,8 @@ def with_running_in_slices(
         *slice_key,
         *(running.over(name, key, ["_slice"]).alias(f"_carried_{name}") for name, running in columns.items()),
     )
-    return lookup(sliced, F.broadcast(carried), slice_key, nulls_match=True).select(
+    spread = sliced.repartitionById(*tasks, "_slice") if tasks else sliced
+    return lookup(spread, F.broadcast(carried), slice_key, nulls_match=True).select(
         *rows.columns,
         *(
             _MERGE[running.aggregate](
@@ -172,7 +194,8 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return repeat_rows(sliced).select(*rows.columns)
 
 
-def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut rows into one range per shuffle partition, numbered in `_slice`."""
+def _in_slices(rows: DataFrame, order: Sequence[str], tasks: Sequence[int] = ()) -> DataFrame:
+    """Cut rows into one range per partition, numbered in `_slice`."""
+    ranges = rows.repartitionByRange(*tasks, *map(F.expr, order))
     # Range bounds are sampled anew on every evaluation, so the slices are fixed before they are read twice.
-    return materialize(rows.repartitionByRange(*map(F.expr, order)).withColumn("_slice", F.spark_partition_id()))
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
