@@ -5,9 +5,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLOCK, answer, assert_matches_sql, customer, request, sql_of, write_tables
-from unstick.operators import ordered
-from unstick.reports import registrations
+from tests.support import CLOCK, answer, assert_matches_sql, customer, request, rows, sql_of, write_tables
+from unstick.operators import answers, ordered
+from unstick.reports import estimates, registrations
 
 ROWS_PER_TASK = 1_000
 REQUESTS = 24_000
@@ -16,17 +16,17 @@ REQUESTS = 24_000
 @pytest.fixture(scope="module")
 def history(tmp_path_factory):
     """A request a second, a third of them for one number. Every seventh is answered after a minute."""
-    requests, answers, customers = [], [], []
+    requests, replies, customers = [], [], []
     for step in range(REQUESTS):
         number, sent = str(step % 2_000) if step % 3 else "hot", CLOCK + timedelta(seconds=step)
         status = None if step % 7 else "OK"
         requests.append(request(number, step, request_date=sent, status_higienizacao=status))
         if status:
-            answers.append(answer(step, step, answered_at=sent + timedelta(minutes=1)))
+            replies.append(answer(step, step, answered_at=sent + timedelta(minutes=1)))
         if step % 11 == 0:
             customers.append(customer(number, step, last_update_date=sent, program_update_date=sent))
     folder = tmp_path_factory.mktemp("history")
-    return write_tables(folder, request_tracking=requests, bureau_answers=answers, staged_customers=customers)
+    return write_tables(folder, request_tracking=requests, bureau_answers=replies, staged_customers=customers)
 
 
 @pytest.fixture
@@ -55,3 +55,8 @@ def run_in_small_tasks(spark, history, monkeypatch, configure):
 def test_requests_around_updates_are_found_in_small_tasks(run_in_small_tasks, history):
     job = registrations.requests_around_update
     assert_matches_sql(run_in_small_tasks(job, registrations), sql_of(job), history)
+
+
+def test_answer_delays_are_found_in_small_tasks(run_in_small_tasks):
+    found = rows(run_in_small_tasks(estimates.approx_answer_delays, answers))
+    assert found == [("STAGING-CUSTOMERS", len(range(0, REQUESTS, 7)), 60, 60, 60)]
