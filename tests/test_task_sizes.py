@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import CLOCK, answer, assert_matches_sql, customer, request, rows, sql_of, write_tables
 from unstick.operators import answers, ordered
-from unstick.reports import estimates, registrations
+from unstick.reports import bureau, estimates, registrations
 
 ROWS_PER_TASK = 1_000
 REQUESTS = 24_000
@@ -60,3 +60,8 @@ def test_requests_around_updates_are_found_in_small_tasks(run_in_small_tasks, hi
 def test_answer_delays_are_found_in_small_tasks(run_in_small_tasks):
     found = rows(run_in_small_tasks(estimates.approx_answer_delays, answers))
     assert found == [("STAGING-CUSTOMERS", len(range(0, REQUESTS, 7)), 60, 60, 60)]
+
+
+def test_streaks_are_found_in_small_tasks(run_in_small_tasks, history):
+    job = bureau.unanswered_streaks
+    assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)
