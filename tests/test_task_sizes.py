@@ -65,3 +65,8 @@ def test_answer_delays_are_found_in_small_tasks(run_in_small_tasks):
 def test_streaks_are_found_in_small_tasks(run_in_small_tasks, history):
     job = bureau.unanswered_streaks
     assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)
+
+
+def test_resend_success_is_counted_in_small_tasks(run_in_small_tasks, history):
+    job = bureau.resend_success_by_attempt
+    assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)
