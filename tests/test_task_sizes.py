@@ -1,13 +1,15 @@
 """The rows that one task sorts stay few as a table grows, however few shuffle partitions the session has."""
 
 from datetime import timedelta
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import CLOCK, answer, assert_matches_sql, customer, request, rows, sql_of, write_tables
 from unstick.operators import answers, ordered
-from unstick.reports import bureau, estimates, registrations
+from unstick.reports import bureau, estimates, registrations, trails
 
 ROWS_PER_TASK = 1_000
 REQUESTS = 24_000
@@ -70,3 +72,22 @@ def test_streaks_are_found_in_small_tasks(run_in_small_tasks, history):
 def test_resend_success_is_counted_in_small_tasks(run_in_small_tasks, history):
     job = bureau.resend_success_by_attempt
     assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)
+
+
+def test_the_timeline_is_written_in_sorted_ranges_and_only_hot_numbers_are_joined(spark, history, monkeypatch):
+    joined, lookup = set(), trails.lookup
+
+    def noted(trail, *arguments, **options):
+        joined.update(rows(trail, "tax_number"))
+        return lookup(trail, *arguments, **options)
+
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    monkeypatch.setattr(trails, "lookup", noted)
+    timeline = trails.tax_number_timeline(spark, history)
+    assert joined == {("hot",)}
+    assert_matches_sql(timeline, sql_of(trails.tax_number_timeline), history)
+
+    files = [pq.read_table(path).to_pydict() for path in timeline.inputFiles()]
+    ranges = sorted(list(zip(file["tax_number"], file["place"])) for file in files if file["place"])
+    assert len(ranges) > 10
+    assert all(left < right for left, right in pairwise(key for keys in ranges for key in keys))

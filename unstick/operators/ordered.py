@@ -71,6 +71,10 @@ def with_running(
     key: Sequence[str],
     order: Sequence[str],
     collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    *,
+    in_key_ranges: bool = False,
+    finish_ordinary: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    finish_hot: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per `key`, along the ascending SQL expressions in `order`.
@@ -78,18 +82,23 @@ def with_running(
     No two rows may be equal in key and order. If some are, pass the aggregation that merges them as
     `collapse`; it then shares the window's shuffle. Nulls in the key group like values. `rows` is read up to
     four times, so it should be little more than a scan.
+
+    `finish_ordinary` goes on with the rows of ordinary keys while each key still lies in one task, so its windows
+    need no shuffle. With `in_key_ranges`, which reads `rows` once more, each of those tasks holds a range of keys.
+    `finish_hot` must give the same columns for the hot keys, without gathering a key in one task.
     """
     size = rows.count()
     is_hot, hot_size = _hot_keys(rows, key, size)
 
     def in_one_window(ordinary: DataFrame) -> DataFrame:
         values = {name: running.over(running.value, key, order) for name, running in columns.items()}
-        return collapse(ordinary.repartition(*tasks_for(rows, size), *key)).withColumns(values)
+        repartition = ordinary.repartitionByRange if in_key_ranges else ordinary.repartition
+        return finish_ordinary(collapse(repartition(*tasks_for(rows, size), *key)).withColumns(values))
 
     if is_hot is None:
         return in_one_window(rows)
     hot = with_running_in_slices(collapse(rows.where(is_hot)), key, order, hot_size, **columns)
-    return in_one_window(rows.where(~is_hot)).unionByName(hot)
+    return in_one_window(rows.where(~is_hot)).unionByName(finish_hot(hot))
 
 
 def tasks_for(rows: DataFrame, size: int) -> list[int]:

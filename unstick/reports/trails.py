@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unstick.functions.predicates import filled, is_answered
@@ -29,6 +29,9 @@ TIMELINE = Table(
     },
 )
 
+# The events of a tax number from after one answer up to and including the next.
+_SPELL = ("tax_number", "answers_ahead")
+
 
 def follow_up_replays(spark: SparkSession, source: Source) -> DataFrame:
     """Each bureau request of the support commands, with its first answer since the command and an outcome.
@@ -68,28 +71,48 @@ def tax_number_timeline(
     """
 
     def build() -> Outputs:
-        scanned = with_running(
+        trail = with_running(
             _events(open_tables(spark, source)),
             ["tax_number"],
             ["happened_at", "kind_order", "source_id IS NULL", "source_id"],
             collapse=DataFrame.distinct,
             ahead=before(F.sum, F.lit(1)),
             answers_ahead=before(F.sum, F.expr("if(kind = 'answer', 1, NULL)")),
+            in_key_ranges=True,
+            finish_ordinary=_waits_by_window,
+            finish_hot=_waits_by_lookup,
         )
-        trail = materialize(scanned.withColumn("place", F.zeroifnull("ahead") + 1))
-        spell = ["tax_number", "answers_ahead"]
-        waits = (
-            trail.where("kind = 'request'")
-            .groupBy(*spell)
-            .agg(F.min("place").alias("first_place"), F.min("happened_at").alias("first_time"))
-        )
-        waiting_since = F.expr("if(kind <> 'answer' AND first_place <= place, first_time, NULL)")
-        rows = lookup(trail, waits, spell, nulls_match=True).withColumn("waiting_since", waiting_since)
-        return {TIMELINE: rows.orderBy("tax_number", "place")}
+        return {TIMELINE: trail}
 
     return RunStore(spark, out_dir).run(run_id).save(TIMELINE.name, build).publish().read(TIMELINE)
 
 
+def _with_place(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("place", F.zeroifnull("ahead") + 1).drop("ahead")
+
+
+def _waits_by_window(scanned: DataFrame) -> DataFrame:
+    """The sorted trails of numbers that each lie in one task, made without moving a row."""
+    so_far = Window.partitionBy(*_SPELL).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_time = F.min(F.expr("if(kind = 'request', happened_at, NULL)")).over(so_far)
+    rows = _with_place(scanned).withColumn("waiting_since", F.when(F.col("kind") != "answer", first_time))
+    # Spells follow each other by place, so the window's own order serves and nothing is sorted again.
+    return rows.sortWithinPartitions(*_SPELL, "place")
+
+
+def _waits_by_lookup(scanned: DataFrame) -> DataFrame:
+    """The sorted trails of hot numbers, of which even one spell may be too long for a task."""
+    trail = materialize(_with_place(scanned))
+    waits = (
+        trail.where("kind = 'request'")
+        .groupBy(*_SPELL)
+        .agg(F.min("place").alias("first_place"), F.min("happened_at").alias("first_time"))
+    )
+    waiting_since = F.expr("if(kind <> 'answer' AND first_place <= place, first_time, NULL)")
+    rows = lookup(trail, waits, _SPELL, nulls_match=True).withColumn("waiting_since", waiting_since)
+    return rows.drop("first_place", "first_time").orderBy("tax_number", "place")
+
+
 def _events(tables: Tables) -> DataFrame:
     tracking = tables.read(TRACKING)
     numbers = materialize(tracking.select("request_id", "third_party_number").where(filled("request_id")).distinct())
