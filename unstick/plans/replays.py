@@ -29,6 +29,7 @@ from unstick.sources.schemas import (
     WORKLIST,
 )
 from unstick.sources.tables import Source, Tables, open_tables
+from unstick.sources.workspace import materialize
 
 
 def messages_by_case(
@@ -115,7 +116,10 @@ def bureau_by_case(
 ) -> DataFrame:
     """Ask the bureau again about the pending registrations whose id a case lists, whatever the origin."""
     tables = open_tables(spark, source, check=[WORKLIST, *STAGED])
-    listed = replay.with_listed_id(tables.pending(), replay.listed_keys(tables.listed(case)))
+    # Both staged tables are joined to the ids. Were an unreadable id to fail both joins at once, Spark would raise
+    # an error of its own that wraps the two, so the ids are read first.
+    ids = materialize(replay.listed_keys(tables.listed(case)).select("entity_id").distinct())
+    listed = replay.with_listed_id(tables.pending(), ids)
     requests = replay.highest_requests(replay.replayable(listed)).withColumn("case_tag", F.lit(case))
     return _publish_requests(RunStore(spark, out_dir).run(run_id), requests).select(*BUREAU_PAYLOAD)
 
