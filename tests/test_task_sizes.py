@@ -64,6 +64,23 @@ def test_answer_delays_are_found_in_small_tasks(run_in_small_tasks):
     assert found == [("STAGING-CUSTOMERS", len(range(0, REQUESTS, 7)), 60, 60, 60)]
 
 
+def test_requests_and_answers_are_shuffled_with_one_time_each(spark, given, monkeypatch):
+    shuffled = []
+
+    def noted(timeline, *arguments, **columns):
+        shuffled.extend(kind for _, kind in timeline.dtypes)
+        return ordered.with_running(timeline, *arguments, **columns)
+
+    monkeypatch.setattr(answers, "with_running", noted)
+    times = [CLOCK + timedelta(seconds=step) for step in range(6)]
+    folder = given(
+        request_tracking=[request("1", 7, request_date=at) for at in (times[1], times[2], times[2], times[5], None)],
+        bureau_answers=[answer(step, 7, answered_at=times[step]) for step in (0, 1, 4)],
+    )
+    assert rows(estimates.approx_answer_delays(spark, folder)) == [("STAGING-CUSTOMERS", 2, 0, 2, 2)]
+    assert shuffled.count("timestamp_ntz") == 1
+
+
 def test_streaks_are_found_in_small_tasks(run_in_small_tasks, history):
     job = bureau.unanswered_streaks
     assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)

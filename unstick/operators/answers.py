@@ -48,16 +48,17 @@ def with_later_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
     there is none. Resends reuse request ids, so a join on the id would pair every send with every answer.
     Both are laid on one timeline per id instead, and each request looks ahead along it.
     """
-    sends = requests.selectExpr("*", "request_date AS moment", "false AS is_answer")
-    replies = answers.selectExpr("request_id", "answered_at AS moment", "true AS is_answer")
-    timeline = sends.unionByName(replies, allowMissingColumns=True).where(filled("request_id", "moment"))
+    # A scan task buffers all the rows of its file split for the shuffle, so both kinds share one time column.
+    sends = requests.selectExpr("*", "false AS is_answer")
+    replies = answers.selectExpr("request_id", "answered_at AS request_date", "true AS is_answer")
+    timeline = sends.unionByName(replies, allowMissingColumns=True).where(filled("request_id", "request_date"))
     tie_breakers = [column for column in requests.columns if column not in ("request_id", "request_date")]
     scanned = with_running(
         timeline,
         ["request_id"],
-        ["moment", "is_answer", *tie_breakers],
+        ["request_date", "is_answer", *tie_breakers],
         collapse=count_copies,
-        first_answered_at=after(F.min, F.expr("if(is_answer, moment, NULL)")),
+        first_answered_at=after(F.min, F.expr("if(is_answer, request_date, NULL)")),
         answers=after(F.sum, F.expr("if(is_answer, copies, NULL)")),
     )
-    return scanned.where("NOT is_answer").drop("moment", "is_answer", "copies")
+    return scanned.where("NOT is_answer").drop("is_answer", "copies")
