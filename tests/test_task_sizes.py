@@ -31,6 +31,11 @@ def history(tmp_path_factory):
     return write_tables(folder, request_tracking=requests, bureau_answers=replies, staged_customers=customers)
 
 
+def task_sizes(frame):
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.value_counts().field("counts").to_pylist()
+
+
 @pytest.fixture
 def run_in_small_tasks(spark, history, monkeypatch, configure):
     """Run a job, checking the size of every task in which `module` computes running aggregates."""
@@ -40,11 +45,10 @@ def run_in_small_tasks(spark, history, monkeypatch, configure):
     def run(job, module):
         sizes = []
 
-        def measured(*arguments, **columns):
+        def measured(*arguments, totals=None, **columns):
             scanned = ordered.with_running(*arguments, **columns)
-            tasks = scanned.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-            sizes.extend(tasks.value_counts().field("counts").to_pylist())
-            return scanned
+            sizes.extend(task_sizes(scanned))
+            return ordered.with_running(*arguments, totals=totals, **columns) if totals else scanned
 
         monkeypatch.setattr(module, "with_running", measured)
         result = job(spark, history)
@@ -86,6 +90,23 @@ def test_streaks_are_found_in_small_tasks(run_in_small_tasks, history):
     assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)
 
 
+def in_runs_of_four(number_of):
+    """A request a second, of which every fourth is answered."""
+    for step in range(REQUESTS):
+        sent, status = CLOCK + timedelta(seconds=step), "OK" if step % 4 == 3 else None
+        yield request(number_of(step), step, request_date=sent, status_higienizacao=status)
+
+
+def test_attempts_are_grouped_into_streaks_in_small_tasks(spark, given, monkeypatch, configure):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", ROWS_PER_TASK)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    folder = given(request_tracking=in_runs_of_four(lambda step: str(step // 8)))
+    streaks = bureau.unanswered_streaks(spark, folder)
+    sizes = task_sizes(streaks)
+    assert 4 * sum(sizes) == REQUESTS and 4 * max(sizes) < 2 * ROWS_PER_TASK
+    assert_matches_sql(streaks, sql_of(bureau.unanswered_streaks), folder)
+
+
 def test_resend_success_is_counted_in_small_tasks(run_in_small_tasks, history):
     job = bureau.resend_success_by_attempt
     assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)

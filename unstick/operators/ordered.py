@@ -9,7 +9,7 @@ The number of tasks follows the number of rows, so that a task's memory does not
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -66,12 +66,25 @@ def after(aggregate: Callable[[Column | str], Column], value: Column | str) -> R
     return Running(aggregate, value, F.desc)
 
 
+@dataclass(frozen=True, eq=False)
+class Totals:
+    """One row per key and value of the columns in `by`, with the `F.min`, `F.max` or `F.sum` of each value in `of`."""
+
+    by: Mapping[str, Column]
+    of: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]]
+
+    def within(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        groups = rows.groupBy(*key, *(value.alias(name) for name, value in self.by.items()))
+        return groups.agg(*(aggregate(value).alias(name) for name, (aggregate, value) in self.of.items()))
+
+
 def with_running(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     *,
+    totals: Totals | None = None,
     in_key_ranges: bool = False,
     finish_ordinary: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     finish_hot: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -83,6 +96,9 @@ def with_running(
     `collapse`; it then shares the window's shuffle. Nulls in the key group like values. `rows` is read up to
     four times, so it should be little more than a scan.
 
+    With `totals`, those are returned instead of the rows. They may use the running aggregates, and are taken in the
+    tasks that compute these, whereas grouping the result would shuffle it into tasks that grow with the table.
+
     `finish_ordinary` goes on with the rows of ordinary keys while each key still lies in one task, so its windows
     need no shuffle. With `in_key_ranges`, which reads `rows` once more, each of those tasks holds a range of keys.
     `finish_hot` must give the same columns for the hot keys, without gathering a key in one task.
@@ -93,12 +109,13 @@ def with_running(
     def in_one_window(ordinary: DataFrame) -> DataFrame:
         values = {name: running.over(running.value, key, order) for name, running in columns.items()}
         repartition = ordinary.repartitionByRange if in_key_ranges else ordinary.repartition
-        return finish_ordinary(collapse(repartition(*tasks_for(rows, size), *key)).withColumns(values))
+        scanned = collapse(repartition(*tasks_for(rows, size), *key)).withColumns(values)
+        return finish_ordinary(totals.within(scanned, key) if totals else scanned)
 
     if is_hot is None:
         return in_one_window(rows)
     hot = with_running_in_slices(collapse(rows.where(is_hot)), key, order, hot_size, **columns)
-    return in_one_window(rows.where(~is_hot)).unionByName(finish_hot(hot))
+    return in_one_window(rows.where(~is_hot)).unionByName(finish_hot(totals.within(hot, key) if totals else hot))
 
 
 def tasks_for(rows: DataFrame, size: int) -> list[int]:

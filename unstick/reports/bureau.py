@@ -13,7 +13,7 @@ from unstick.functions.policy import RetryPolicy
 from unstick.functions.predicates import filled, is_answered, is_unanswered
 from unstick.functions.times import day, each_day, hour_start
 from unstick.operators.joins import lookup
-from unstick.operators.ordered import after, with_running
+from unstick.operators.ordered import Totals, after, with_running
 from unstick.operators.requests import NUMBER_AND_DATE, dated
 from unstick.sources.schemas import ANSWERS, TRACKING
 from unstick.sources.tables import Source, one_row, open_tables
@@ -94,20 +94,22 @@ def _unanswered_runs(tracking: DataFrame) -> DataFrame:
     """
     answered_date = F.expr("if(answered, request_date, NULL)")
     failed_date = F.expr("if(answered, NULL, request_date)")
-    scanned = with_running(
+    runs = Totals(
+        by={"resolved_date": F.coalesce(answered_date, "next_answer")},
+        of={
+            "first_date": (F.min, failed_date),
+            "last_date": (F.max, failed_date),
+            "failures": (F.sum, F.expr("if(answered, 0, 1)")),
+        },
+    )
+    return with_running(
         dated(tracking).select(*NUMBER_AND_DATE, is_answered().alias("answered")),
         ["third_party_number"],
         ["request_date"],
         collapse=lambda rows: rows.groupBy(*NUMBER_AND_DATE).agg(F.bool_or("answered").alias("answered")),
+        totals=runs,
         next_answer=after(F.min, answered_date),
     )
-    return scanned.groupBy(
-        "third_party_number", F.coalesce(answered_date, "next_answer").alias("resolved_date")
-    ).agg(
-        F.min(failed_date).alias("first_date"),
-        F.max(failed_date).alias("last_date"),
-        F.count(failed_date).alias("failures"),
-    )
 
 
 def unanswered_streaks(spark: SparkSession, source: Source, *, min_attempts: int = 3) -> DataFrame:
