@@ -112,6 +112,26 @@ def test_resend_success_is_counted_in_small_tasks(run_in_small_tasks, history):
     assert_matches_sql(run_in_small_tasks(job, bureau), sql_of(job), history)
 
 
+def test_the_runs_of_a_hot_number_are_merged_across_slices_in_small_tasks(spark, given, monkeypatch, configure):
+    sizes = []
+
+    def measured(tracking, find_runs=bureau._unanswered_runs):
+        runs = find_runs(tracking)
+        sizes.extend(task_sizes(runs))
+        return runs
+
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(bureau, "_unanswered_runs", measured)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    # The first and the last run each span several slices, and no answer ends the last.
+    steps = [*range(-3 * ROWS_PER_TASK, 0), *range(REQUESTS, REQUESTS + 3 * ROWS_PER_TASK)]
+    unanswered = [request("hot", request_date=CLOCK + timedelta(seconds=step)) for step in steps]
+    folder = given(request_tracking=[*in_runs_of_four(lambda step: "hot"), *unanswered])
+    job = bureau.resend_success_by_attempt
+    assert_matches_sql(job(spark, folder), sql_of(job), folder)
+    assert sum(sizes) == REQUESTS // 4 + 1 and max(sizes) < ROWS_PER_TASK
+
+
 def test_the_timeline_is_written_in_sorted_ranges_and_only_hot_numbers_are_joined(spark, history, monkeypatch):
     joined, lookup = set(), trails.lookup
 

@@ -77,6 +77,12 @@ class Totals:
         groups = rows.groupBy(*key, *(value.alias(name) for name, value in self.by.items()))
         return groups.agg(*(aggregate(value).alias(name) for name, (aggregate, value) in self.of.items()))
 
+    def across_slices(self, rows: DataFrame, key: Sequence[str], tasks: Sequence[int]) -> DataFrame:
+        # Each slice is totalled first, so that however long a group is, it sends on only a row per slice.
+        parts, group = self.within(rows, [*key, "_slice"]), [*key, *self.by]
+        merged = (aggregate(name).alias(name) for name, (aggregate, _) in self.of.items())
+        return parts.repartition(*tasks, *group).groupBy(*group).agg(*merged)
+
 
 def with_running(
     rows: DataFrame,
@@ -114,8 +120,8 @@ def with_running(
 
     if is_hot is None:
         return in_one_window(rows)
-    hot = with_running_in_slices(collapse(rows.where(is_hot)), key, order, hot_size, **columns)
-    return in_one_window(rows.where(~is_hot)).unionByName(finish_hot(totals.within(hot, key) if totals else hot))
+    hot = with_running_in_slices(collapse(rows.where(is_hot)), key, order, hot_size, totals=totals, **columns)
+    return in_one_window(rows.where(~is_hot)).unionByName(finish_hot(hot))
 
 
 def tasks_for(rows: DataFrame, size: int) -> list[int]:
@@ -139,7 +145,13 @@ def _hot_keys(rows: DataFrame, key: Sequence[str], size: int) -> tuple[Column |
 
 
 def with_running_in_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], expected_rows: int = 0, **columns: Running
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    expected_rows: int = 0,
+    *,
+    totals: Totals | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """`with_running` for a table whose keys are known to be few. An empty key makes it all one sequence.
 
@@ -147,7 +159,7 @@ def with_running_in_slices(
     """
     if not key:
         keyed = rows.withColumn("_all", F.lit(0))
-        return with_running_in_slices(keyed, ["_all"], order, expected_rows, **columns).drop("_all")
+        return with_running_in_slices(keyed, ["_all"], order, expected_rows, totals=totals, **columns).drop("_all")
     tasks = tasks_for(rows, expected_rows)
     sliced = _in_slices(rows, [*key, *order], tasks)
     slice_key = [*key, "_slice"]
@@ -161,8 +173,8 @@ def with_running_in_slices(
         *(running.over(name, key, ["_slice"]).alias(f"_carried_{name}") for name, running in columns.items()),
     )
     spread = sliced.repartitionById(*tasks, "_slice") if tasks else sliced
-    return lookup(spread, F.broadcast(carried), slice_key, nulls_match=True).select(
-        *rows.columns,
+    scanned = lookup(spread, F.broadcast(carried), slice_key, nulls_match=True).select(
+        *sliced.columns,
         *(
             _MERGE[running.aggregate](
                 F.col(f"_carried_{name}"), running.over(running.value, slice_key, order)
@@ -170,6 +182,7 @@ def with_running_in_slices(
             for name, running in columns.items()
         ),
     )
+    return totals.across_slices(scanned, key, tasks) if totals else scanned.drop("_slice")
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
