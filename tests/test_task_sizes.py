@@ -100,7 +100,10 @@ def in_runs_of_four(number_of):
 def test_attempts_are_grouped_into_streaks_in_small_tasks(spark, given, monkeypatch, configure):
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", ROWS_PER_TASK)
     configure({"spark.sql.shuffle.partitions": "2"})
-    folder = given(request_tracking=in_runs_of_four(lambda step: str(step // 8)))
+    # A hot number, always answered, makes the history take both the ordinary and the sliced path.
+    times = (CLOCK + timedelta(seconds=step) for step in range(4 * ROWS_PER_TASK))
+    hot = [request("hot", request_date=sent, status_higienizacao="OK") for sent in times]
+    folder = given(request_tracking=[*in_runs_of_four(lambda step: str(step // 8)), *hot])
     streaks = bureau.unanswered_streaks(spark, folder)
     sizes = task_sizes(streaks)
     assert 4 * sum(sizes) == REQUESTS and 4 * max(sizes) < 2 * ROWS_PER_TASK
